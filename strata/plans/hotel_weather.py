@@ -52,14 +52,6 @@ def clean_reports(df: DataFrame) -> DataFrame:
     )
 
 
-def is_complete() -> F.Column:
-    cond = None
-    for c in REQUIRED:
-        part = F.col(c).isNotNull()
-        cond = part if cond is None else cond & part
-    return cond
-
-
 def drop_incomplete(df: DataFrame) -> DataFrame:
     return df.dropna(subset=list(REQUIRED))
 
@@ -69,17 +61,6 @@ def with_rescued_precip(raw: DataFrame) -> DataFrame:
     return rescued_fields(raw, extra)
 
 
-def first_arrivals(df: DataFrame, keys: list[str] | tuple[str, ...], order_first: str = "received_at") -> DataFrame:
-    """One row per key: the one with the smallest ``order_first`` (ties by the other columns).
-
-    An aggregation of ``min(struct(...))``: map-side partial aggregation collapses a
-    hot key before the shuffle, so no task receives all rows of one key.
-    """
-    payload = [order_first] + [c for c in df.columns if c != order_first]
-    winners = df.groupBy(*[F.col(k).alias(f"_dk_{k}") for k in keys]).agg(F.min(F.struct(*payload)).alias("_w"))
-    return winners.select(*[F.col(f"_w.{c}").alias(c) for c in payload]).select(*df.columns)
-
-
 def _cleaning_keys(raw: DataFrame) -> DataFrame:
     """Raw rows plus the cleaned dedup key and completeness flag."""
     key_id = trim_spaces(F.col("id"))
@@ -291,7 +272,12 @@ WITH tagged AS (
   WHERE k_id IS NOT NULL AND k_date IS NOT NULL AND c_name IS NOT NULL AND c_address IS NOT NULL
     AND c_city IS NOT NULL AND c_country IS NOT NULL
 ), ranked AS (
-  SELECT *, row_number() OVER (PARTITION BY k_id, k_date ORDER BY received_at) AS rn FROM complete
+  SELECT *, row_number() OVER (
+    PARTITION BY k_id, k_date
+    ORDER BY received_at, id NULLS FIRST, name NULLS FIRST, address NULLS FIRST, city NULLS FIRST,
+             country NULLS FIRST, "geoHash" NULLS FIRST, wthr_date NULLS FIRST, avg_tmpr_c NULLS FIRST,
+             avg_tmpr_f NULLS FIRST, precip_mm NULLS FIRST) AS rn
+  FROM complete
 )
 SELECT k_id AS id, c_name AS name, c_address AS address, c_city AS city, c_country AS country,
        c_geohash AS "geoHash", k_date AS wthr_date, avg_tmpr_c, avg_tmpr_f, received_at
