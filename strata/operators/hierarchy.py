@@ -18,7 +18,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from strata.session import checkpoint_root
+from strata.session import materialize
 
 BROADCAST_FRONTIER_ROWS = 2_000_000
 
@@ -30,9 +30,9 @@ def hierarchy_levels(
     level_col: str = "level",
     broadcast_rows: int = BROADCAST_FRONTIER_ROWS,
 ) -> DataFrame:
-    checkpoint_root(df.sparkSession)
     columns = df.columns
-    frontier = df.filter(F.col(parent_col).isNull()).withColumn(level_col, F.lit(1)).checkpoint()
+    frontier = df.filter(F.col(parent_col).isNull()).withColumn(level_col, F.lit(1))
+    frontier = materialize(frontier)
     levels = [frontier]
     size = frontier.count()
     edges = df.filter(F.col(parent_col).isNotNull())
@@ -43,7 +43,7 @@ def hierarchy_levels(
         nxt = edges.join(parents, edges[parent_col] == parents["_parent_id"]).select(
             *columns, (F.col("_parent_level") + 1).alias(level_col)
         )
-        nxt = nxt.checkpoint()
+        nxt = materialize(nxt)
         size = nxt.count()
         if size == 0:
             break

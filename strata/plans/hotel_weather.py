@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from strata.functions.text import blank_to_null, iso_date, trim_spaces
+from strata.session import materialize
 from strata.sources.tables import read_table
 
 #: The declared contract of a landed report.  Anything else is rescued.
@@ -225,7 +226,9 @@ def gold_approx_from_dir(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def top_city_daily_series(spark: SparkSession, data_dir: str) -> DataFrame:
-    gold = gold_exact_from_dir(spark, data_dir)
+    # Gold feeds both the ranking and the series; it is materialized once (reliable
+    # checkpoint, one row per city and day) instead of being derived twice from raw.
+    gold = materialize(gold_exact_from_dir(spark, data_dir))
     series = top_city_series(gold, 5)
     register_city_views(series)
     return series
@@ -248,7 +251,9 @@ def approx_hotels_per_city_from_dir(spark: SparkSession, data_dir: str) -> DataF
 
 
 def hotel_city_weather_join(spark: SparkSession, data_dir: str) -> DataFrame:
-    return hotel_city_weather(_silver(spark, data_dir))
+    # Silver feeds both sides of the join; it is materialized once rather than
+    # deduplicated twice from raw.
+    return hotel_city_weather(materialize(_silver(spark, data_dir)))
 
 
 def city_weather_day_numbers(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from strata.operators.ordering import global_row_number
 from strata.plans.staff import EMPLOYEE_COLUMNS, apply_raise, bonus_factor, overflowing_raises
 from strata.sources.catalog import append_table, commit_table, copy_table, run_namespace
+from strata.session import materialize
 from strata.sources.tables import read_table
 
 PRODUCT_COLUMNS = ("product_id", "product_name", "price", "stock")
@@ -157,7 +158,7 @@ def product_insert_new(spark: SparkSession, data_dir: str) -> DataFrame:
     rows = new_products(spark.table(table), read_table(spark, data_dir, "product_updates"))
     # The new ids depend on the table being appended to, so they are materialized
     # (reliable checkpoint) before the append adds files to it.
-    append_table(rows.checkpoint(), table)
+    append_table(materialize(rows), table)
     return spark.table(table)
 
 

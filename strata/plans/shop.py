@@ -59,18 +59,19 @@ def customers_without_orders(customers: DataFrame, orders: DataFrame) -> DataFra
     """``customer_id NOT IN (SELECT customer_id FROM orders)`` with SQL NULL rules.
 
     Rather than the null-aware anti join (which broadcasts the whole subquery), two
-    scalar facts are computed once: whether the subquery has any row and whether it
-    has a NULL.  Then: empty -> all customers; a NULL -> none; else a plain
-    ``left_anti`` join on non-NULL ids, planned by size like any join.
+    facts are computed first by one aggregate over one column: whether the
+    subquery has any row and whether it holds a NULL.  Then: empty -> all
+    customers; a NULL -> none; otherwise a plain ``left_anti`` join on non-NULL
+    ids, planned by size like any join.
     """
-    facts = orders.agg(F.count(F.lit(1)).alias("n"), F.count_if(F.col("customer_id").isNull()).alias("nulls"))
-    n = facts.select("n").scalar()
-    nulls = facts.select("nulls").scalar()
+    facts = orders.agg(F.count(F.lit(1)).alias("n"), F.count_if(F.col("customer_id").isNull()).alias("nulls")).first()
+    out = customers.select("customer_id", "customer_name")
+    if facts["n"] == 0:
+        return out
+    if facts["nulls"] > 0:
+        return out.limit(0)
     ids = orders.filter(F.col("customer_id").isNotNull()).select("customer_id")
-    anti = customers.filter(F.col("customer_id").isNotNull()).join(ids, "customer_id", "left_anti")
-    unmatched = anti.filter((n > 0) & (nulls == 0))
-    everyone = customers.filter(n == 0)
-    return unmatched.select("customer_id", "customer_name").unionByName(everyone.select("customer_id", "customer_name"))
+    return out.filter(F.col("customer_id").isNotNull()).join(ids, "customer_id", "left_anti")
 
 
 def customers_never_ordered(customers: DataFrame, orders: DataFrame) -> DataFrame:

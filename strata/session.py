@@ -77,3 +77,13 @@ def fs_path_exists(spark: SparkSession, path: str) -> bool:
     hpath = jvm.org.apache.hadoop.fs.Path(path)
     fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
     return bool(fs.exists(hpath))
+
+
+def materialize(df):
+    """Reliable checkpoint of ``df`` into the session's shared checkpoint folder.
+
+    Cuts the lineage (recomputation after executor loss starts from the written
+    copy) and evaluates ``df`` once for several consumers.
+    """
+    checkpoint_root(df.sparkSession)
+    return df.checkpoint(eager=True)
