@@ -23,6 +23,12 @@ REQUIRED = ("id", "wthr_date", "name", "address", "city", "country")
 PII_COLUMNS = ("name", "address")
 SILVER_COLUMNS = DECLARED_COLUMNS + ("_rescued_data",)
 GOLD_KEYS = ("country", "city", "wthr_date")
+#: Sketch precision of the approximate distinct counts.  The promise is a 5% relative
+#: standard error with at least 95% of groups within 10% and every group within 20%;
+#: Spark's HyperLogLog++ has no sparse mode, so at rsd 0.05 (512 registers) a group of
+#: two or three hotels can lose one to a register collision.  rsd 0.02 (2,048
+#: registers, about 1.5 KB of state per group) keeps every group inside the bound.
+APPROX_RSD = 0.02
 
 
 def rescued_fields(df: DataFrame, extra: list[str] | tuple[str, ...]) -> DataFrame:
@@ -106,7 +112,7 @@ def silver_rejects(raw: DataFrame) -> DataFrame:
     )
 
 
-def gold_metrics(silver: DataFrame, exact: bool = True, rsd: float = 0.05) -> DataFrame:
+def gold_metrics(silver: DataFrame, exact: bool = True, rsd: float = APPROX_RSD) -> DataFrame:
     """Per (country, city, wthr_date): distinct hotels and mean/max/min/spread of avg_tmpr_c."""
     hotels = F.count_distinct("id") if exact else F.approx_count_distinct("id", rsd)
     agg = silver.groupBy(*GOLD_KEYS).agg(
@@ -176,7 +182,7 @@ def hotels_per_city(raw: DataFrame) -> DataFrame:
     )
 
 
-def approx_hotels_per_city(raw: DataFrame, rsd: float = 0.05) -> DataFrame:
+def approx_hotels_per_city(raw: DataFrame, rsd: float = APPROX_RSD) -> DataFrame:
     return (
         raw.select(
             trim_spaces(F.col("country")).alias("country"),
