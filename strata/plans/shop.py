@@ -20,8 +20,20 @@ def standardize_order_date(orders: DataFrame) -> DataFrame:
 
 
 def customer_orders_left(customers: DataFrame, orders: DataFrame) -> DataFrame:
-    return customers.join(orders.select("order_id", "customer_id"), "customer_id", "left").select(
-        "customer_id", "customer_name", "order_id"
+    """Customers left-joined to their orders, as matched pairs plus order-less customers.
+
+    A left outer join can only split or broadcast its preserved side, but the skew
+    is in the orders (one customer may place a large share of them).  The matched
+    pairs are an inner join, whose skewed side adaptive execution can split; the
+    customers without orders come from an anti join against the distinct ordering
+    ids, which partial aggregation shrinks before the shuffle.
+    """
+    people = customers.select("customer_id", "customer_name")
+    matched = orders.select("order_id", "customer_id").join(people, "customer_id")
+    ordering = orders.select("customer_id").filter(F.col("customer_id").isNotNull()).distinct()
+    alone = people.join(ordering, "customer_id", "left_anti").withColumn("order_id", F.lit(None).cast("long"))
+    return matched.select("customer_id", "customer_name", "order_id").unionByName(
+        alone.select("customer_id", "customer_name", "order_id")
     )
 
 

@@ -64,6 +64,8 @@ def test_pipeline_equals_batch_and_survives_restarts(spark, raw, scratch):
     gold = read_gold(spark, layout)
     assert _rows(gold, gold.columns) == _rows(gold_metrics(expected_silver, exact=True), gold.columns)
     assert _rows(gold, gold.columns) == gold_before
+    assert spark.table("gold.hotel_weather_daily").count() == gold.count()
+    assert spark.table("silver.hotel_weather").count() == silver.count()
 
 
 def test_bronze_keeps_rows_and_encrypts_pii(spark, raw, scratch):
