@@ -328,8 +328,35 @@ SELECT trim(city, ' ') AS city, count(DISTINCT nullif(trim(id, ' '), '')) AS hot
 FROM hotel_weather_raw GROUP BY 1
 """
 
-SILVER_REJECT_COUNT_SQL = f"""
-SELECT (SELECT count(*) FROM hotel_weather_raw) - (SELECT count(*) FROM ({SILVER_SQL})) AS rejects
+_RAW_TIE_BREAK = (
+    "received_at, id NULLS FIRST, name NULLS FIRST, address NULLS FIRST, city NULLS FIRST, country NULLS FIRST, "
+    '"geoHash" NULLS FIRST, wthr_date NULLS FIRST, avg_tmpr_c NULLS FIRST, avg_tmpr_f NULLS FIRST, precip_mm NULLS FIRST'
+)
+
+SILVER_REJECTS_SQL = f"""
+WITH tagged AS (
+  SELECT *,
+    trim(id, ' ') AS k_id,
+    CASE WHEN regexp_full_match(trim(wthr_date, ' '), '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}')
+         THEN try_strptime(trim(wthr_date, ' '), '%Y-%m-%d')::DATE END AS k_date,
+    nullif(trim(name, ' '), '') IS NOT NULL AND nullif(trim(address, ' '), '') IS NOT NULL
+      AND trim(city, ' ') IS NOT NULL AND trim(country, ' ') IS NOT NULL AS filled
+  FROM hotel_weather_raw
+), judged AS (
+  SELECT *, k_id IS NOT NULL AND k_date IS NOT NULL AND filled AS complete FROM tagged
+), ranked AS (
+  SELECT *, CASE WHEN complete THEN row_number() OVER (PARTITION BY complete, k_id, k_date ORDER BY {_RAW_TIE_BREAK}) END AS rn
+  FROM judged
+)
+SELECT id, name, address, city, country, "geoHash", wthr_date, avg_tmpr_c, avg_tmpr_f, received_at,
+       CASE WHEN complete THEN 'duplicate' ELSE 'incomplete' END AS reason
+FROM ranked WHERE NOT complete OR rn > 1
+"""
+
+STREAM_DEDUP_SQL = f"""
+SELECT id, name, address, city, country, "geoHash", wthr_date, avg_tmpr_c, avg_tmpr_f, precip_mm, received_at
+FROM (SELECT *, row_number() OVER (PARTITION BY id, wthr_date ORDER BY {_RAW_TIE_BREAK}) AS rn FROM hotel_weather_raw)
+WHERE rn = 1
 """
 
 HOTEL_CITY_WEATHER_JOIN_SQL = f"""

@@ -148,3 +148,11 @@ SELECT row_id, station, coalesce(temperature, 25.0) AS temperature,
 FROM weather_raw
 WHERE CASE WHEN regexp_full_match(event_date, '[0-9]{4}-[0-9]{2}-[0-9]{2}') THEN try_strptime(event_date, '%Y-%m-%d')::DATE END IS NOT NULL
 """
+
+WEATHER_QUALITY_GATES_SQL = f"""
+WITH silver AS ({WEATHER_BATCH_CLEAN_SQL})
+SELECT gate, bad_rows, bad_rows = 0 AS passed FROM (
+  SELECT 'non_empty' AS gate, CASE WHEN count(*) = 0 THEN 1 ELSE 0 END::BIGINT AS bad_rows FROM silver
+  UNION ALL SELECT 'no_null_temperature', count(*) FILTER (WHERE temperature IS NULL) FROM silver
+  UNION ALL SELECT 'no_null_event_date', count(*) FILTER (WHERE event_date IS NULL) FROM silver)
+"""

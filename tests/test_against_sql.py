@@ -5,6 +5,7 @@ import pytest
 from strata.plans import hotel_weather as hw
 from strata.plans import maintenance, quality, shop, staff, weather_batch
 from strata.plans.catalog_jobs import sales_summary_view
+from strata.streaming.jobs import hotel_weather_stream_dedup
 from tests.compare import assert_same, duckdb_over
 
 CASES = {
@@ -53,6 +54,9 @@ CASES = {
     "product_upsert": (maintenance.product_upsert, maintenance.PRODUCT_UPSERT_SQL),
     "product_insert_new": (maintenance.product_insert_new, maintenance.PRODUCT_INSERT_NEW_SQL),
     "weather_batch_clean": (weather_batch.weather_batch_clean, weather_batch.WEATHER_BATCH_CLEAN_SQL),
+    "weather_quality_gates": (weather_batch.weather_quality_gates, weather_batch.WEATHER_QUALITY_GATES_SQL),
+    "silver_rejects": (hw.silver_rejects_from_dir, hw.SILVER_REJECTS_SQL),
+    "stream_dedup": (hotel_weather_stream_dedup, hw.STREAM_DEDUP_SQL),
 }
 
 ORDERED = {"top_city_daily_series", "order_quantity_frequencies", "dept_staff_by_salary"}
