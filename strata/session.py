@@ -22,6 +22,11 @@ RECOMMENDED_CONF = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     # JSON documents may repeat a key; the last occurrence wins, as in JSONB.
     "spark.sql.variant.allowDuplicateKeys": "true",
+    # Streaming state (deduplication keys, daily aggregates) grows with the data;
+    # RocksDB keeps it off the JVM heap and commits changelogs instead of snapshots.
+    "spark.sql.streaming.stateStore.providerClass":
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
 
