@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from strata.functions.text import iso_date
-from strata.session import new_run_folder
+from strata.sources.catalog import run_namespace
 from strata.sources.tables import read_table
 
 LOG = logging.getLogger("strata.weather")
@@ -69,8 +69,8 @@ def enforce_gates(gates: DataFrame) -> DataFrame:
     return gates
 
 
-def run_weather_batch(raw: DataFrame, target_path: str) -> dict:
-    """Clean ``raw`` and overwrite silver at ``target_path``; return the run's audit record."""
+def run_weather_batch(raw: DataFrame, target_table: str) -> dict:
+    """Clean ``raw`` and overwrite the silver table ``target_table``; return the run's audit record."""
     started = time.monotonic()
     try:
         seen = Observation("weather_in")
@@ -83,7 +83,7 @@ def run_weather_batch(raw: DataFrame, target_path: str) -> dict:
             F.count_if(F.isnan("temperature")).alias("nan_temperature_out"),
             F.count_if(F.col("event_date").isNull()).alias("null_event_date_out"),
         )
-        cleaned.write.mode("overwrite").parquet(target_path)
+        cleaned.write.mode("overwrite").format("parquet").saveAsTable(target_table)
         m_in, m_out = seen.get, kept.get
         audit = {
             "rows_in": int(m_in["rows_in"]),
@@ -118,23 +118,25 @@ AUDIT_SCHEMA = (
 )
 
 
+def _silver_table(spark: SparkSession) -> str:
+    return f"{run_namespace(spark, 'weather')}.weather_silver"
+
+
 def weather_batch_clean(spark: SparkSession, data_dir: str) -> DataFrame:
-    target = new_run_folder(spark, "weather_silver")
-    run_weather_batch(read_table(spark, data_dir, "weather_raw"), target)
-    return spark.read.parquet(target).select(*SILVER_COLUMNS)
+    table = _silver_table(spark)
+    run_weather_batch(read_table(spark, data_dir, "weather_raw"), table)
+    return spark.table(table).select(*SILVER_COLUMNS)
 
 
 def weather_batch_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    target = new_run_folder(spark, "weather_silver")
-    audit = run_weather_batch(read_table(spark, data_dir, "weather_raw"), target)
+    audit = run_weather_batch(read_table(spark, data_dir, "weather_raw"), _silver_table(spark))
     return spark.createDataFrame([audit], AUDIT_SCHEMA)
 
 
 def weather_quality_gates(spark: SparkSession, data_dir: str) -> DataFrame:
-    target = new_run_folder(spark, "weather_silver")
-    run_weather_batch(read_table(spark, data_dir, "weather_raw"), target)
-    gates = quality_gates(spark.read.parquet(target))
-    return enforce_gates(gates)
+    table = _silver_table(spark)
+    run_weather_batch(read_table(spark, data_dir, "weather_raw"), table)
+    return enforce_gates(quality_gates(spark.table(table)))
 
 
 def weather_raw_preview(spark: SparkSession, data_dir: str, n: int = 5) -> DataFrame:

@@ -36,7 +36,8 @@ def test_weather_batch_audit_matches_python(spark, request, folder, scratch):
     data_dir = request.getfixturevalue(folder)
     rows = pq.read_table(f"{data_dir}/weather_raw.parquet").to_pylist()
     kept = [r for r in rows if _valid_iso(r["event_date"]) is not None]
-    audit = run_weather_batch(read_table(spark, data_dir, "weather_raw"), os.path.join(scratch, "silver"))
+    table = f"{run_namespace(spark, 'weather_test')}.weather_silver"
+    audit = run_weather_batch(read_table(spark, data_dir, "weather_raw"), table)
     assert audit["rows_in"] == len(rows)
     assert audit["rows_out"] == len(kept)
     assert audit["rows_dropped"] == len(rows) - len(kept)
@@ -44,7 +45,7 @@ def test_weather_batch_audit_matches_python(spark, request, folder, scratch):
     nan = sum(1 for r in kept if r["temperature"] is not None and math.isnan(r["temperature"]))
     assert audit["nan_temperature_out"] == nan
     assert audit["empty_input"] is False and audit["duration_seconds"] >= 0
-    silver = spark.read.parquet(os.path.join(scratch, "silver"))
+    silver = spark.table(table)
     defaulted = sum(1 for r in kept if r["temperature"] is None)
     assert silver.filter(F.col("temperature") == 25.0).count() >= defaulted
     assert silver.filter(F.col("is_active").isNull()).count() == 0
@@ -60,7 +61,7 @@ def test_weather_gates_fail_on_bad_silver(spark, scratch):
     )
     assert clean_weather(raw).count() == 0
     with pytest.raises(QualityGateFailed):
-        run_weather_batch(raw, os.path.join(scratch, "silver"))
+        run_weather_batch(raw, f"{run_namespace(spark, 'weather_test')}.weather_silver")
     bad = spark.createDataFrame([(1, None, None)], "row_id long, temperature double, event_date date")
     with pytest.raises(QualityGateFailed):
         enforce_gates(quality_gates(bad))
