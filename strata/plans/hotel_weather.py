@@ -13,7 +13,7 @@ from strata.functions.text import blank_to_null, iso_date, trim_spaces
 from strata.session import materialize
 from strata.sources.tables import read_table
 
-#: The declared contract of a landed report.  Anything else is rescued.
+#: The declared schema of a landed report.  Anything else is rescued.
 DECLARED_COLUMNS = (
     "id", "name", "address", "city", "country", "geoHash", "wthr_date",
     "avg_tmpr_c", "avg_tmpr_f", "received_at",
@@ -32,7 +32,7 @@ APPROX_RSD = 0.02
 
 
 def rescued_fields(df: DataFrame, extra: list[str] | tuple[str, ...]) -> DataFrame:
-    """Fold the columns outside the contract into one JSON ``_rescued_data`` text.
+    """Fold the columns outside the declared schema into one JSON ``_rescued_data`` text.
 
     A row whose extra fields are all NULL gets NULL.
     """

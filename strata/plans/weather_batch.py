@@ -2,8 +2,8 @@
 
 One write does all the work.  The counts the run log needs (rows in, rows out,
 leftover NULL and NaN temperatures, NULL dates) are gathered by ``observe`` while
-the write runs, so the input is read once; the reference job's separate counting
-actions are not needed.  The quality gates then use those metrics, and any failure
+the write runs, so the input is read once and no separate counting action is
+needed.  The quality gates then use those metrics, and any failure
 is logged and re-raised.
 """
 
