@@ -59,10 +59,6 @@ def clean_reports(df: DataFrame) -> DataFrame:
     )
 
 
-def drop_incomplete(df: DataFrame) -> DataFrame:
-    return df.dropna(subset=list(REQUIRED))
-
-
 def with_rescued_precip(raw: DataFrame) -> DataFrame:
     extra = [c for c in raw.columns if c not in DECLARED_COLUMNS]
     return rescued_fields(raw, extra)
