@@ -37,6 +37,10 @@ SINGLE_PARTITION_ROWS = 1_000_000
 ROWS_PER_BUCKET = 2_000_000
 #: Sampled keys per bucket used to place the boundaries.
 SAMPLES_PER_BUCKET = 40
+#: Upper bound on the number of buckets, which bounds the sample collected to the
+#: driver (SAMPLES_PER_BUCKET x MAX_BUCKETS keys) and the size of the bucket
+#: expression; beyond it buckets grow larger instead (the in-bucket sort spills).
+MAX_BUCKETS = 8192
 
 
 def sort_columns(keys: Sequence[SortKey]) -> list[Column]:
@@ -124,7 +128,7 @@ def running_totals(
         return out.drop(*[f"_inc_{name}" for name in values])
 
     spark = df.sparkSession
-    b = buckets or max(int(spark.conf.get("spark.sql.shuffle.partitions")), math.ceil(n / ROWS_PER_BUCKET))
+    b = buckets or min(MAX_BUCKETS, max(int(spark.conf.get("spark.sql.shuffle.partitions")), math.ceil(n / ROWS_PER_BUCKET)))
     keyed = staged.withColumn("_okey", _ascending_key(staged, order))
     key_type = keyed.schema["_okey"].dataType
     bounds = [_literal_struct(r, key_type) for r in _boundaries(keyed, "_okey", n, b)]

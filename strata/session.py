@@ -51,7 +51,13 @@ def build_local_session(cores: int = 8, shuffle_partitions: int = 8, app: str =
 
 
 def checkpoint_root(spark: SparkSession) -> str:
-    """The shared checkpoint folder of the session, set to a new private folder if unset."""
+    """The shared checkpoint folder of the session.
+
+    Uses the folder already set on the context, else ``spark.checkpoint.dir``.  Only
+    a local-mode session without either gets a new private temporary folder; on a
+    cluster a missing setting is an error, since executors cannot share a folder
+    that exists on one machine.
+    """
     sc = spark.sparkContext
     current = sc.getCheckpointDir()
     if current:
@@ -60,6 +66,11 @@ def checkpoint_root(spark: SparkSession) -> str:
     if configured:
         sc.setCheckpointDir(configured)
         return sc.getCheckpointDir() or configured
+    if not sc.master.startswith("local"):
+        raise RuntimeError(
+            "set spark.checkpoint.dir to a folder on shared storage; jobs cut lineage and "
+            "write intermediate tables there"
+        )
     local = tempfile.mkdtemp(prefix="strata-checkpoints-")
     sc.setCheckpointDir(local)
     return sc.getCheckpointDir() or local
