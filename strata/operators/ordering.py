@@ -13,6 +13,8 @@ parallel:
 4. Add, per bucket, the totals of all earlier buckets.  The bucket totals table has
    exactly B rows, so it is broadcast.
 
+The keyed input is checkpointed once before these steps read it.
+
 When the input is small (counted first), the plain single-partition window is used
 instead; its size is then checked, not assumed.
 
@@ -29,6 +31,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from strata.session import materialize
+
 SortKey = tuple[str, bool, bool]
 
 #: Inputs up to this many rows are ordered in one partition.
@@ -129,7 +133,11 @@ def running_totals(
 
     spark = df.sparkSession
     b = buckets or min(MAX_BUCKETS, max(int(spark.conf.get("spark.sql.shuffle.partitions")), math.ceil(n / ROWS_PER_BUCKET)))
+    # Sampling, the in-bucket window and the bucket totals all read the input; it is
+    # materialized once (reliable checkpoint) instead of being recomputed three times.
     keyed = staged.withColumn("_okey", _ascending_key(staged, order))
+    if buckets is None:
+        keyed = materialize(keyed)
     key_type = keyed.schema["_okey"].dataType
     bounds = [_literal_struct(r, key_type) for r in _boundaries(keyed, "_okey", n, b)]
     bucketed = keyed.withColumn("_bucket", _bucket_of(F.col("_okey"), bounds, 0, len(bounds)))

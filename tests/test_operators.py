@@ -138,3 +138,18 @@ def test_upsert_generic_full_outer(spark):
     s = spark.createDataFrame([(1, "b", None), (2, "c", 3)], "k long, name string, v int")
     got = sorted(map(tuple, upsert(t, s, ["k"], ["v"]).collect()))
     assert got == [(1, "a", None), (2, "c", 3)]
+
+
+def test_large_input_path_materializes_and_buckets(spark, salaries, monkeypatch):
+    from strata.operators import ordering
+
+    monkeypatch.setattr(ordering, "SINGLE_PARTITION_ROWS", 50)
+    monkeypatch.setattr(ordering, "ROWS_PER_BUCKET", 40)
+    got = {r["emp_id"]: r["rank"] for r in rank_by(salaries, [("salary", True, False)]).collect()}
+    w = Window.orderBy(F.col("salary").asc_nulls_last())
+    want = {r["emp_id"]: r["rank"] for r in salaries.withColumn("rank", F.rank().over(w)).collect()}
+    assert got == want
+    order = [("dept_id", True, True), ("emp_id", False, True)]
+    numbered = {r["emp_id"]: r["rn"] for r in global_row_number(salaries, order, "rn").collect()}
+    w2 = Window.orderBy(F.col("dept_id").asc_nulls_first(), F.col("emp_id").desc())
+    assert numbered == {r["emp_id"]: r["rn"] for r in salaries.withColumn("rn", F.row_number().over(w2)).collect()}
