@@ -177,6 +177,26 @@ def employee_hierarchy(employees: DataFrame) -> DataFrame:
     return hierarchy_levels(employees.select("emp_id", "emp_name", "manager_id"), "emp_id", "manager_id")
 
 
+def unreachable_employees(employees: DataFrame) -> DataFrame:
+    """Employees the management walk never reaches, with the reason.
+
+    'self_managed' when an employee is their own manager, 'missing_manager' when the
+    manager id matches no employee, otherwise 'unreachable_manager' (the manager is
+    in a cycle or below a missing manager).  These are exactly the rows that
+    ``employee_hierarchy`` leaves out.
+    """
+    reached = employee_hierarchy(employees).select("emp_id")
+    missing = employees.select("emp_id", "emp_name", "manager_id").join(reached, "emp_id", "left_anti")
+    known = employees.select(F.col("emp_id").alias("_known")).distinct()
+    tagged = missing.join(known, missing["manager_id"] == known["_known"], "left")
+    reason = (
+        F.when(F.col("manager_id") == F.col("emp_id"), "self_managed")
+        .when(F.col("_known").isNull(), "missing_manager")
+        .otherwise("unreachable_manager")
+    )
+    return tagged.select("emp_id", "emp_name", "manager_id", reason.alias("reason"))
+
+
 # ---------------------------------------------------------------- registered plans
 
 
@@ -240,6 +260,10 @@ def dept_payroll_report_from_dir(spark, data_dir):
     return dept_payroll_report(_emp(spark, data_dir), _dept(spark, data_dir))
 
 
+def unreachable_employees_from_dir(spark, data_dir):
+    return unreachable_employees(_emp(spark, data_dir))
+
+
 def employee_hierarchy_levels_from_dir(spark, data_dir):
     return employee_hierarchy(_emp(spark, data_dir))
 
@@ -325,6 +349,19 @@ WITH RECURSIVE tree AS (
 SELECT emp_id, emp_name, manager_id, CAST(level AS INTEGER) AS level FROM tree
 """
 
+UNREACHABLE_EMPLOYEES_SQL = """
+WITH RECURSIVE tree AS (
+  SELECT emp_id FROM employees WHERE manager_id IS NULL
+  UNION ALL
+  SELECT e.emp_id FROM employees e JOIN tree t ON e.manager_id = t.emp_id
+)
+SELECT e.emp_id, e.emp_name, e.manager_id,
+       CASE WHEN e.manager_id = e.emp_id THEN 'self_managed'
+            WHEN NOT EXISTS (SELECT 1 FROM employees m WHERE m.emp_id = e.manager_id) THEN 'missing_manager'
+            ELSE 'unreachable_manager' END AS reason
+FROM employees e WHERE NOT EXISTS (SELECT 1 FROM tree t WHERE t.emp_id = e.emp_id)
+"""
+
 DEPT_RAISE_UPDATE_SQL = """
 SELECT emp_id, emp_name,
        CASE WHEN dept_id = 2 AND salary IS NOT NULL THEN CAST(round(salary * 1.10, 2) AS DECIMAL(10,2)) ELSE salary END AS salary,

@@ -32,6 +32,7 @@ CASES = {
     "dept_skill_sets": (staff.dept_skill_sets_from_dir, staff.DEPT_SKILL_SETS_SQL),
     "dept_payroll_report": (staff.dept_payroll_report_from_dir, staff.DEPT_PAYROLL_REPORT_SQL),
     "employee_hierarchy_levels": (staff.employee_hierarchy_levels_from_dir, staff.EMPLOYEE_HIERARCHY_LEVELS_SQL),
+    "unreachable_employees": (staff.unreachable_employees_from_dir, staff.UNREACHABLE_EMPLOYEES_SQL),
     "dept_raise_update": (maintenance.dept_raise_update, staff.DEPT_RAISE_UPDATE_SQL),
     "give_bonus_percent": (maintenance.give_bonus_percent, staff.GIVE_BONUS_PERCENT_SQL),
     "order_date_standardize": (shop.order_date_standardize_from_dir, shop.ORDER_DATE_STANDARDIZE_SQL),
