@@ -46,13 +46,14 @@ def dept_avg_salary(employees: DataFrame) -> DataFrame:
 def above_average_salary(employees: DataFrame) -> DataFrame:
     """Employees paid strictly more than the exact company-wide mean.
 
-    The mean is never rounded: ``salary * n > total`` compares exact decimals, with
-    ``n`` and ``total`` as uncorrelated scalar subqueries evaluated once.
+    The mean is never rounded: ``salary * n > total`` compares exact decimals.  The
+    total and count come from one aggregate (a single row of two numbers) and enter
+    the filter as literals, so the salaries are scanned once for them.
     """
-    stats = employees.agg(F.sum("salary").alias("total"), F.count("salary").alias("n"))
-    total = stats.select("total").scalar()
-    n = stats.select("n").scalar()
-    return employees.filter(F.col("salary") * n > total).select(*EMPLOYEE_COLUMNS)
+    stats = employees.agg(F.sum("salary").alias("total"), F.count("salary").alias("n")).first()
+    if not stats["n"]:
+        return employees.select(*EMPLOYEE_COLUMNS).limit(0)
+    return employees.filter(F.col("salary") * F.lit(stats["n"]) > F.lit(stats["total"])).select(*EMPLOYEE_COLUMNS)
 
 
 def top_two_per_dept(employees: DataFrame, n: int = 2) -> DataFrame:
