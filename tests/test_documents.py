@@ -127,3 +127,42 @@ def test_order_xml_edge_documents(spark):
         (4, False, None, None, None, None),
         (5, False, None, None, None, None),
     ]
+
+
+@pytest.mark.parametrize("folder", ["sf001", "odd"])
+def test_action_counts_match_python(spark, request, folder):
+    from strata.plans.documents import app_log_action_counts_from_dir
+
+    data_dir = request.getfixturevalue(folder)
+    fields = [_expected_fields(r["log_id"], r["log_data"]) for r in pq.read_table(f"{data_dir}/app_logs.parquet").to_pylist()]
+    want = {}
+    for _, valid, user, action, _, _, amount, _ in fields:
+        if not valid:
+            continue
+        events, users, total = want.get(action, (0, set(), None))
+        if user is not None:
+            users = users | {user}
+        if amount is not None:
+            total = amount if total is None else total + amount
+        want[action] = (events + 1, users, total)
+    want = {a: (e, len(u), t) for a, (e, u, t) in want.items()}
+    got = {r["action"]: (r["events"], r["users"], r["amount_total"]) for r in app_log_action_counts_from_dir(spark, data_dir).collect()}
+    assert got == want
+
+
+@pytest.mark.parametrize("folder", ["sf001", "odd"])
+def test_xml_totals_match_python(spark, request, folder):
+    from strata.plans.documents import order_xml_totals_from_dir
+
+    data_dir = request.getfixturevalue(folder)
+    want = {}
+    for t in pq.read_table(f"{data_dir}/orders_xml.parquet").to_pylist():
+        items = _expected_items(t["id"], t["order_data"])
+        if not items[0][1]:
+            continue
+        real = [i for i in items if i[3] is not None]
+        prices = [i[5] for i in real if i[5] is not None]
+        want[t["id"]] = (items[0][2], len(real), len(prices), sum(prices, Decimal("0")))
+    got = {r["id"]: (r["customer"], r["item_count"], r["priced_items"], r["total"])
+           for r in order_xml_totals_from_dir(spark, data_dir).collect()}
+    assert got == want
