@@ -47,7 +47,13 @@ def _amount(v: Column, key: str = "amount") -> Column:
 
 
 def parse_app_logs(logs: DataFrame) -> DataFrame:
-    """One row per log row: validity and the typed fields of its JSON object."""
+    """One row per log row: validity and the typed fields of its JSON object.
+
+    A key repeated in one document keeps its last value; the session setting that
+    allows this is switched on here, before the plan is built, because parsing
+    captures it when the plan is analyzed.
+    """
+    logs.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
     parsed = logs.select("log_id", F.try_parse_json("log_data").alias("_v"))
     valid = F.coalesce(_type_of(F.col("_v")).startswith("OBJECT"), F.lit(False))
     v = F.when(valid, F.col("_v"))
