@@ -108,6 +108,40 @@ def silver_rejects(raw: DataFrame) -> DataFrame:
     )
 
 
+def late_corrections(raw: DataFrame) -> DataFrame:
+    """Later reports of an already kept hotel-day whose temperatures differ from it.
+
+    Silver keeps the first arrival per (id, wthr_date) and drops the rest; a later
+    report with other temperatures is a correction that silver ignores.  One row per
+    such report: the kept and the late arrival time and Celsius temperature, and the
+    delay in seconds.  Temperatures compare null-safely, and NaN equals NaN.
+    """
+    kept, _, complete = silver_winners_raw(raw)
+    winners = _cleaning_keys(kept).select(
+        "_key_id", "_key_date",
+        F.col("received_at").alias("kept_received_at"),
+        F.col("avg_tmpr_c").alias("kept_avg_tmpr_c"),
+        F.col("avg_tmpr_f").alias("_kept_f"),
+    )
+    later = _cleaning_keys(complete).select(
+        "_key_id", "_key_date", "received_at", "avg_tmpr_c", "avg_tmpr_f",
+    )
+    joined = later.join(winners, ["_key_id", "_key_date"])
+    differs = ~(F.col("avg_tmpr_c").eqNullSafe(F.col("kept_avg_tmpr_c")) & F.col("avg_tmpr_f").eqNullSafe(F.col("_kept_f")))
+    return joined.filter((F.col("received_at") > F.col("kept_received_at")) & differs).select(
+        F.col("_key_id").alias("id"),
+        F.col("_key_date").alias("wthr_date"),
+        "kept_received_at",
+        "kept_avg_tmpr_c",
+        F.col("received_at").alias("late_received_at"),
+        F.col("avg_tmpr_c").alias("late_avg_tmpr_c"),
+        (
+            (F.unix_micros(F.col("received_at").cast("timestamp")) - F.unix_micros(F.col("kept_received_at").cast("timestamp")))
+            / F.lit(1_000_000.0)
+        ).alias("delay_seconds"),
+    )
+
+
 def gold_metrics(silver: DataFrame, exact: bool = True, rsd: float = APPROX_RSD) -> DataFrame:
     """Per (country, city, wthr_date): distinct hotels and mean/max/min/spread of avg_tmpr_c."""
     hotels = F.count_distinct("id") if exact else F.approx_count_distinct("id", rsd)
@@ -244,6 +278,10 @@ def silver_rejects_from_dir(spark: SparkSession, data_dir: str) -> DataFrame:
     return silver_rejects(read_table(spark, data_dir, "hotel_weather_raw"))
 
 
+def late_corrections_from_dir(spark: SparkSession, data_dir: str) -> DataFrame:
+    return late_corrections(read_table(spark, data_dir, "hotel_weather_raw"))
+
+
 def hotels_per_city_from_dir(spark: SparkSession, data_dir: str) -> DataFrame:
     return hotels_per_city(read_table(spark, data_dir, "hotel_weather_raw"))
 
@@ -349,6 +387,28 @@ SELECT id, name, address, city, country, "geoHash", wthr_date, avg_tmpr_c, avg_t
 FROM ranked WHERE NOT complete OR rn > 1
 """
 
+LATE_CORRECTIONS_SQL = f"""
+WITH tagged AS (
+  SELECT *,
+    trim(id, ' ') AS k_id,
+    CASE WHEN regexp_full_match(trim(wthr_date, ' '), '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}')
+         THEN try_strptime(trim(wthr_date, ' '), '%Y-%m-%d')::DATE END AS k_date,
+    nullif(trim(name, ' '), '') IS NOT NULL AND nullif(trim(address, ' '), '') IS NOT NULL
+      AND trim(city, ' ') IS NOT NULL AND trim(country, ' ') IS NOT NULL AS filled
+  FROM hotel_weather_raw
+), complete AS (
+  SELECT * FROM tagged WHERE k_id IS NOT NULL AND k_date IS NOT NULL AND filled
+), ranked AS (
+  SELECT *, row_number() OVER (PARTITION BY k_id, k_date ORDER BY {_RAW_TIE_BREAK}) AS rn FROM complete
+)
+SELECT l.k_id AS id, l.k_date AS wthr_date, w.received_at AS kept_received_at, w.avg_tmpr_c AS kept_avg_tmpr_c,
+       l.received_at AS late_received_at, l.avg_tmpr_c AS late_avg_tmpr_c,
+       (epoch_us(l.received_at) - epoch_us(w.received_at)) / 1000000.0 AS delay_seconds
+FROM complete l JOIN ranked w ON w.rn = 1 AND l.k_id = w.k_id AND l.k_date = w.k_date
+WHERE l.received_at > w.received_at
+  AND NOT (l.avg_tmpr_c IS NOT DISTINCT FROM w.avg_tmpr_c AND l.avg_tmpr_f IS NOT DISTINCT FROM w.avg_tmpr_f)
+"""
+
 STREAM_DEDUP_SQL = f"""
 SELECT id, name, address, city, country, "geoHash", wthr_date, avg_tmpr_c, avg_tmpr_f, precip_mm, received_at
 FROM (SELECT *, row_number() OVER (PARTITION BY id, wthr_date ORDER BY {_RAW_TIE_BREAK}) AS rn FROM hotel_weather_raw)

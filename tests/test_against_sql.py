@@ -57,6 +57,7 @@ CASES = {
     "weather_batch_clean": (weather_batch.weather_batch_clean, weather_batch.WEATHER_BATCH_CLEAN_SQL),
     "weather_quality_gates": (weather_batch.weather_quality_gates, weather_batch.WEATHER_QUALITY_GATES_SQL),
     "silver_rejects": (hw.silver_rejects_from_dir, hw.SILVER_REJECTS_SQL),
+    "late_corrections": (hw.late_corrections_from_dir, hw.LATE_CORRECTIONS_SQL),
     "stream_dedup": (hotel_weather_stream_dedup, hw.STREAM_DEDUP_SQL),
 }
 
