@@ -154,6 +154,22 @@ def gold_metrics(silver: DataFrame, exact: bool = True, rsd: float = APPROX_RSD)
     return agg.withColumn("temperature_difference_c", F.expr("max_temperature_c - min_temperature_c"))
 
 
+def weekly_city_metrics(silver: DataFrame) -> DataFrame:
+    """Per (country, city, ISO week starting Monday): distinct hotels, reporting days and temperatures.
+
+    Distinct hotels cannot be added up from daily counts (a hotel reports on many
+    days), so the week is aggregated from silver directly, in one pass.
+    """
+    weekly = silver.withColumn("week_start", F.date_trunc("week", F.col("wthr_date")).cast("date"))
+    return weekly.groupBy("country", "city", "week_start").agg(
+        F.count_distinct("id").cast("long").alias("num_distinct_hotels"),
+        F.count_distinct("wthr_date").cast("long").alias("reporting_days"),
+        F.avg("avg_tmpr_c").alias("avg_temperature_c"),
+        F.max("avg_tmpr_c").alias("max_temperature_c"),
+        F.min("avg_tmpr_c").alias("min_temperature_c"),
+    )
+
+
 def city_peaks(gold: DataFrame) -> DataFrame:
     """Each city's largest daily number of distinct reporting hotels."""
     return gold.groupBy("country", "city").agg(F.max("num_distinct_hotels").alias("max_hotels"))
@@ -278,6 +294,10 @@ def silver_rejects_from_dir(spark: SparkSession, data_dir: str) -> DataFrame:
     return silver_rejects(read_table(spark, data_dir, "hotel_weather_raw"))
 
 
+def weekly_city_metrics_from_dir(spark: SparkSession, data_dir: str) -> DataFrame:
+    return weekly_city_metrics(_silver(spark, data_dir))
+
+
 def late_corrections_from_dir(spark: SparkSession, data_dir: str) -> DataFrame:
     return late_corrections(read_table(spark, data_dir, "hotel_weather_raw"))
 
@@ -337,6 +357,14 @@ SELECT country, city, wthr_date, count(DISTINCT id) AS num_distinct_hotels,
 FROM silver GROUP BY country, city, wthr_date
 """
 
+WEEKLY_CITY_METRICS_SQL = f"""
+WITH silver AS ({SILVER_SQL})
+SELECT country, city, CAST(date_trunc('week', wthr_date) AS DATE) AS week_start,
+       count(DISTINCT id) AS num_distinct_hotels, count(DISTINCT wthr_date) AS reporting_days,
+       avg(avg_tmpr_c) AS avg_temperature_c, max(avg_tmpr_c) AS max_temperature_c, min(avg_tmpr_c) AS min_temperature_c
+FROM silver GROUP BY 1, 2, 3
+"""
+
 CITY_PEAK_HOTELS_SQL = f"""
 WITH gold AS ({GOLD_EXACT_SQL})
 SELECT country, city, max(num_distinct_hotels) AS max_hotels FROM gold GROUP BY country, city

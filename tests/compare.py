@@ -35,6 +35,9 @@ def norm(v):
     if isinstance(v, float):
         if math.isnan(v):
             return "NaN"
+        # Sums of doubles depend on the order of addition; compare to 12 significant
+        # digits and 9 decimal places so that, for example, 0 and 6e-17 agree.
+        v = round(v, 9)
         return int(v) if v.is_integer() and abs(v) < 2**53 else float(f"{v:.12g}")
     if isinstance(v, dt.datetime):
         return v.replace(tzinfo=None).isoformat()
