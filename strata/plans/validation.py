@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from strata.functions.text import ascii_digits, strip_whitespace
+from strata.functions.text import ASCII_DIGITS, UNICODE_DIGITS, ascii_digits, strip_whitespace
 from strata.session import new_run_folder
 from strata.sources.tables import read_table
 
@@ -59,3 +59,28 @@ def customer_age_validation_job(spark: SparkSession, data_dir: str) -> DataFrame
     labelled = customer_age_validation(spark, data_dir)
     quarantine(labelled, new_run_folder(spark, "age_quarantine"))
     return labelled
+
+
+#: Unicode White_Space characters (the set stripped around typed values).
+_SPACE_CLASS = r"[\s\x{85}\x{a0}\x{1680}\x{2000}-\x{200a}\x{2028}\x{2029}\x{202f}\x{205f}\x{3000}]"
+
+CUSTOMER_AGE_VALIDATION_SQL = f"""
+WITH t AS (
+  SELECT customer_id, age,
+         regexp_replace(age, '^{_SPACE_CLASS}+|{_SPACE_CLASS}+$', '', 'g') AS s
+  FROM customers
+), p AS (
+  SELECT *, s IS NOT NULL AND regexp_full_match(s, '[+-]?\\p{{Nd}}+(_\\p{{Nd}}+)*') AS is_int,
+         translate(replace(s, '_', ''), '{UNICODE_DIGITS}', '{ASCII_DIGITS}') AS digits
+  FROM t
+), v AS (
+  SELECT *, CASE WHEN is_int THEN TRY_CAST(digits AS HUGEINT) END AS value FROM p
+)
+SELECT customer_id, age,
+       CASE WHEN is_int AND value BETWEEN -9223372036854775808 AND 9223372036854775807 AND value > 0
+            THEN CAST(value AS BIGINT) END AS age_value,
+       CASE WHEN NOT is_int THEN 'not_integer'
+            WHEN value IS NULL OR value NOT BETWEEN -9223372036854775808 AND 9223372036854775807 THEN 'out_of_range'
+            WHEN value <= 0 THEN 'not_positive' ELSE 'accepted' END AS status
+FROM v
+"""

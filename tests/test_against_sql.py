@@ -3,7 +3,7 @@
 import pytest
 
 from strata.plans import hotel_weather as hw
-from strata.plans import maintenance, quality, shop, staff, weather_batch
+from strata.plans import maintenance, quality, shop, staff, validation, weather_batch
 from strata.plans.catalog_jobs import sales_summary_view
 from strata.streaming.jobs import hotel_weather_stream_dedup
 from tests.compare import assert_same, duckdb_over
@@ -56,6 +56,7 @@ CASES = {
     "product_upsert": (maintenance.product_upsert, maintenance.PRODUCT_UPSERT_SQL),
     "product_insert_new": (maintenance.product_insert_new, maintenance.PRODUCT_INSERT_NEW_SQL),
     "weather_batch_clean": (weather_batch.weather_batch_clean, weather_batch.WEATHER_BATCH_CLEAN_SQL),
+    "customer_age_validation": (validation.customer_age_validation_job, validation.CUSTOMER_AGE_VALIDATION_SQL),
     "weather_quality_gates": (weather_batch.weather_quality_gates, weather_batch.WEATHER_QUALITY_GATES_SQL),
     "silver_rejects": (hw.silver_rejects_from_dir, hw.SILVER_REJECTS_SQL),
     "late_corrections": (hw.late_corrections_from_dir, hw.LATE_CORRECTIONS_SQL),
