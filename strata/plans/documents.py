@@ -155,3 +155,45 @@ def order_xml_items_from_dir(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def order_xml_totals_from_dir(spark: SparkSession, data_dir: str) -> DataFrame:
     return order_xml_totals(order_xml_items_from_dir(spark, data_dir))
+
+
+# ---------------------------------------------------------------- reference SQL (DuckDB)
+
+
+def _last(key: str) -> str:
+    # The value of the last occurrence of a key: keys and values are listed in
+    # document order, so the first match in the reversed lists is the last one.
+    return f"list_reverse(vs)[list_position(list_reverse(ks), '{key}')]"
+
+
+APP_LOG_FIELDS_SQL = f"""
+WITH docs AS (
+  SELECT log_id, TRY_CAST(log_data AS JSON) AS j FROM app_logs
+), objs AS (
+  SELECT log_id, coalesce(json_type(j) = 'OBJECT', false) AS valid,
+         CASE WHEN json_type(j) = 'OBJECT' THEN json_keys(j) END AS ks,
+         CASE WHEN json_type(j) = 'OBJECT' THEN json_extract(j, '$.*') END AS vs
+  FROM docs
+), f AS (
+  SELECT log_id, valid, {_last("user")} AS user_v, {_last("action")} AS action_v, {_last("device")} AS device_v,
+         {_last("time")} AS time_v, {_last("amount")} AS amount_v, {_last("items")} AS items_v
+  FROM objs
+)
+SELECT log_id, valid,
+  CASE WHEN json_type(user_v) = 'VARCHAR' THEN json_extract_string(user_v, '$') END AS "user",
+  CASE WHEN json_type(action_v) = 'VARCHAR' THEN json_extract_string(action_v, '$') END AS action,
+  CASE WHEN json_type(device_v) = 'VARCHAR' THEN json_extract_string(device_v, '$') END AS device,
+  CASE WHEN json_type(time_v) = 'VARCHAR' THEN json_extract_string(time_v, '$') END AS time_text,
+  CASE WHEN json_type(amount_v) IN ('UBIGINT', 'BIGINT', 'HUGEINT', 'DOUBLE')
+         THEN TRY_CAST(json_extract_string(amount_v, '$') AS DECIMAL(18,2))
+       WHEN json_type(amount_v) = 'VARCHAR' AND regexp_full_match(json_extract_string(amount_v, '$'), '[+-]?[0-9]+([.][0-9]+)?')
+         THEN TRY_CAST(json_extract_string(amount_v, '$') AS DECIMAL(18,2)) END AS amount,
+  CASE WHEN json_type(items_v) = 'ARRAY' THEN CAST(json_array_length(items_v) AS INTEGER) END AS item_count
+FROM f
+"""
+
+APP_LOG_ACTION_COUNTS_SQL = f"""
+WITH fields AS ({APP_LOG_FIELDS_SQL})
+SELECT action, count(*) AS events, count(DISTINCT "user") AS users, CAST(sum(amount) AS DECIMAL(28,2)) AS amount_total
+FROM fields WHERE valid GROUP BY action
+"""

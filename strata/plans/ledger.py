@@ -28,7 +28,7 @@ from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from strata.plans.documents import parse_app_logs
+from strata.plans.documents import APP_LOG_FIELDS_SQL, parse_app_logs
 from strata.sources.tables import read_table
 
 # Functions of this module run in Python workers; ship them by value so executors
@@ -107,3 +107,42 @@ def wallet_ledger_balances(spark: SparkSession, data_dir: str) -> DataFrame:
 def withdrawal_funds_check(spark: SparkSession, data_dir: str) -> DataFrame:
     events = ledger_events(parse_app_logs(read_table(spark, data_dir, "app_logs")))
     return withdrawal_checks(replay_ledger(events))
+
+
+# ---------------------------------------------------------------- reference SQL (DuckDB)
+
+LEDGER_WALK_SQL = f"""
+WITH RECURSIVE fields AS ({APP_LOG_FIELDS_SQL}),
+seq AS (
+  SELECT log_id, "user", action, amount, row_number() OVER (PARTITION BY "user" ORDER BY log_id) AS n
+  FROM fields WHERE valid AND "user" IS NOT NULL AND action IN ('deposit', 'withdraw')
+),
+walk AS (
+  SELECT log_id, "user", action, amount, n, before, ok,
+         CASE WHEN ok AND action = 'deposit' THEN before + amount WHEN ok THEN before - amount ELSE before END AS after
+  FROM (
+    SELECT *, CAST(0 AS DECIMAL(28,2)) AS before,
+           CASE WHEN amount IS NULL THEN false WHEN action = 'deposit' THEN amount > 0 ELSE amount <= 0 END AS ok
+    FROM seq WHERE n = 1)
+  UNION ALL
+  SELECT log_id, "user", action, amount, n, before, ok,
+         CASE WHEN ok AND action = 'deposit' THEN before + amount WHEN ok THEN before - amount ELSE before END AS after
+  FROM (
+    SELECT s.log_id, s."user", s.action, s.amount, s.n, w.after AS before,
+           CASE WHEN s.amount IS NULL THEN false WHEN s.action = 'deposit' THEN s.amount > 0
+                ELSE s.amount <= w.after END AS ok
+    FROM seq s JOIN walk w ON s."user" = w."user" AND s.n = w.n + 1)
+)
+"""
+
+WALLET_LEDGER_BALANCES_SQL = LEDGER_WALK_SQL + """
+SELECT "user", CAST(arg_max(after, n) AS DECIMAL(28,2)) AS closing_balance,
+       count(*) FILTER (WHERE ok) AS accepted, count(*) FILTER (WHERE NOT ok) AS rejected
+FROM walk GROUP BY "user"
+"""
+
+WITHDRAWAL_FUNDS_CHECK_SQL = LEDGER_WALK_SQL + """
+SELECT log_id, "user", amount, CAST(before AS DECIMAL(28,2)) AS balance_before,
+       CASE WHEN amount IS NULL THEN 'invalid_amount' WHEN amount > before THEN 'insufficient_funds' ELSE 'ok' END AS status
+FROM walk WHERE action = 'withdraw'
+"""

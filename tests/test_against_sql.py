@@ -3,7 +3,7 @@
 import pytest
 
 from strata.plans import hotel_weather as hw
-from strata.plans import maintenance, quality, shop, staff, validation, weather_batch
+from strata.plans import documents, ledger, maintenance, quality, shop, staff, validation, weather_batch
 from strata.plans.catalog_jobs import sales_summary_view
 from strata.streaming.jobs import hotel_weather_stream_dedup
 from tests.compare import assert_same, duckdb_over
@@ -57,6 +57,10 @@ CASES = {
     "product_insert_new": (maintenance.product_insert_new, maintenance.PRODUCT_INSERT_NEW_SQL),
     "weather_batch_clean": (weather_batch.weather_batch_clean, weather_batch.WEATHER_BATCH_CLEAN_SQL),
     "customer_age_validation": (validation.customer_age_validation_job, validation.CUSTOMER_AGE_VALIDATION_SQL),
+    "app_log_fields": (documents.app_log_fields_from_dir, documents.APP_LOG_FIELDS_SQL),
+    "app_log_action_counts": (documents.app_log_action_counts_from_dir, documents.APP_LOG_ACTION_COUNTS_SQL),
+    "wallet_ledger_balances": (ledger.wallet_ledger_balances, ledger.WALLET_LEDGER_BALANCES_SQL),
+    "withdrawal_funds_check": (ledger.withdrawal_funds_check, ledger.WITHDRAWAL_FUNDS_CHECK_SQL),
     "weather_quality_gates": (weather_batch.weather_quality_gates, weather_batch.WEATHER_QUALITY_GATES_SQL),
     "silver_rejects": (hw.silver_rejects_from_dir, hw.SILVER_REJECTS_SQL),
     "late_corrections": (hw.late_corrections_from_dir, hw.LATE_CORRECTIONS_SQL),
