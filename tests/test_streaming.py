@@ -8,7 +8,7 @@ from strata.functions.pii import decrypt_columns, encrypt_columns, new_key
 from strata.plans.hotel_weather import SILVER_COLUMNS, gold_metrics, silver_batch
 from strata.sources.tables import read_table
 from strata.streaming.pipeline import (
-    Layout, read_bronze, read_gold, read_silver, run_pipeline, run_preview, run_raw_dedup,
+    Layout, read_bronze, read_gold, read_silver, run_pipeline, run_preview, run_raw_dedup, start_pipeline,
 )
 from tests.compare import norm
 
@@ -121,3 +121,25 @@ def test_encryption_round_trip_and_failures(spark):
     assert decrypt_columns(altered.filter(F.col("orig") == "a"), ["name"], key).first()["decrypt_failed"]
     same_twice = encrypt_columns(spark.createDataFrame([("a",), ("a",)], "name string"), ["name"], key)
     assert same_twice.select("name").distinct().count() == 2
+
+
+def test_continuous_queries_pick_up_new_files(spark, raw, scratch):
+    key = new_key()
+    landing = os.path.join(scratch, "landing")
+    layout = Layout(os.path.join(scratch, "deploy"))
+    micros = F.unix_micros(F.col("received_at").cast("timestamp"))
+    cut = raw.select(micros.alias("t")).approxQuantile("t", [0.5], 0.0)[0]
+    raw.filter(micros < cut).write.mode("append").parquet(landing)
+    queries = start_pipeline(spark, landing, layout, key, exact_gold=True, interval="1 second")
+    try:
+        for q in queries:
+            q.processAllAvailable()
+        raw.filter(micros >= cut).write.mode("append").parquet(landing)
+        for q in queries:
+            q.processAllAvailable()
+    finally:
+        for q in queries:
+            q.stop()
+    gold = read_gold(spark, layout)
+    expected = gold_metrics(silver_batch(raw), exact=True)
+    assert _rows(gold, gold.columns) == _rows(expected, gold.columns)
