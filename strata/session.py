@@ -112,3 +112,11 @@ def ensure_folder(spark: SparkSession, path: str) -> str:
     fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
     fs.mkdirs(hpath)
     return path
+
+
+def rename_path(spark: SparkSession, source: str, target: str) -> bool:
+    """Rename ``source`` to ``target`` with the Hadoop file system (atomic on HDFS)."""
+    jvm = spark.sparkContext._jvm
+    src = jvm.org.apache.hadoop.fs.Path(source)
+    fs = src.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return bool(fs.rename(src, jvm.org.apache.hadoop.fs.Path(target)))
