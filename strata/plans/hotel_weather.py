@@ -220,6 +220,7 @@ def register_city_views(series: DataFrame, prefix: str = "top_city_") -> list[st
 
 
 def hotels_per_city(raw: DataFrame) -> DataFrame:
+    """Distinct non-empty trimmed hotel ids per trimmed city (exact)."""
     ids = trim_spaces(F.col("id"))
     return (
         raw.select(trim_spaces(F.col("city")).alias("city"), ids.alias("id"))
@@ -229,6 +230,7 @@ def hotels_per_city(raw: DataFrame) -> DataFrame:
 
 
 def approx_hotels_per_city(raw: DataFrame, rsd: float = APPROX_RSD) -> DataFrame:
+    """Estimated distinct hotel ids per (country, city), HyperLogLog++ with error ``rsd``."""
     return (
         raw.select(
             trim_spaces(F.col("country")).alias("country"),

@@ -38,6 +38,7 @@ def customer_orders_left(customers: DataFrame, orders: DataFrame) -> DataFrame:
 
 
 def order_customer_product(orders: DataFrame, customers: DataFrame, products: DataFrame) -> DataFrame:
+    """Orders whose customer and product both exist, with their names (inner joins)."""
     return (
         orders.join(customers, "customer_id")
         .join(products, "product_id")
@@ -87,6 +88,7 @@ def customers_without_orders(customers: DataFrame, orders: DataFrame) -> DataFra
 
 
 def customers_never_ordered(customers: DataFrame, orders: DataFrame) -> DataFrame:
+    """Customers with no order, ignoring orders of unknown customers (``left_anti``)."""
     ids = orders.filter(F.col("customer_id").isNotNull()).select("customer_id")
     return customers.join(ids, "customer_id", "left_anti").select("customer_id", "customer_name", "city")
 
@@ -150,6 +152,7 @@ def latest_order_per_customer(orders: DataFrame, products: DataFrame) -> DataFra
 
 
 def order_quantity_frequencies(orders: DataFrame) -> DataFrame:
+    """Orders per quantity value (NULL included), most frequent first, ties by first order id."""
     return (
         orders.groupBy("quantity")
         .agg(F.count(F.lit(1)).alias("frequency"), F.min("order_id").alias("first_order_id"))
@@ -158,6 +161,7 @@ def order_quantity_frequencies(orders: DataFrame) -> DataFrame:
 
 
 def customer_revenue_rank(payments: DataFrame, orders: DataFrame, customers: DataFrame) -> DataFrame:
+    """Revenue per paying customer, ranked highest first (ties share a rank, NULL last)."""
     per_customer = (
         _paid_by_customer(payments, orders, customers)
         .groupBy("customer_id", "customer_name")
@@ -186,11 +190,13 @@ def product_sales_volume(orders: DataFrame, products: DataFrame) -> DataFrame:
 
 
 def unpaid_orders(orders: DataFrame, payments: DataFrame) -> DataFrame:
+    """Orders with no payment (``left_anti`` against the paid order ids)."""
     paid = payments.filter(F.col("order_id").isNotNull()).select("order_id")
     return standardize_order_date(orders).join(paid, "order_id", "left_anti").select("order_id", "customer_id", "order_date")
 
 
 def order_payment_reconciliation(orders: DataFrame, payments: DataFrame) -> DataFrame:
+    """Amount due per order against the exact sum paid; payments are aggregated before the join."""
     per_order = payments.filter(F.col("order_id").isNotNull()).groupBy("order_id").agg(
         F.count(F.lit(1)).alias("payments"), F.sum("amount").alias("paid")
     )
@@ -219,10 +225,12 @@ def pivot_sum(df: DataFrame, keys: list[str], on: str, labels: dict, value: str,
 
 
 def store_category_pivot(sales: DataFrame) -> DataFrame:
+    """Sales per store with one summed column per product category."""
     return pivot_sum(sales, ["store_id"], "category_id", CATEGORIES, "amount")
 
 
 def store_month_pivot(sales: DataFrame) -> DataFrame:
+    """Sales per store with one summed column per calendar month."""
     return pivot_sum(sales, ["store_id"], "sale_month", {i + 1: m for i, m in enumerate(MONTHS)}, "amount")
 
 

@@ -33,6 +33,7 @@ def dept_salary_row_number(employees: DataFrame) -> DataFrame:
 
 
 def dept_max_salary(employees: DataFrame) -> DataFrame:
+    """Highest salary per department (NULL department is a group of its own)."""
     return employees.groupBy("dept_id").agg(F.max("salary").alias("max_salary"))
 
 
@@ -175,6 +176,7 @@ def dept_payroll_report(employees: DataFrame, departments: DataFrame) -> DataFra
 
 
 def employee_hierarchy(employees: DataFrame) -> DataFrame:
+    """Level of every employee reachable from a root of the management tree."""
     return hierarchy_levels(employees.select("emp_id", "emp_name", "manager_id"), "emp_id", "manager_id")
 
 
