@@ -18,9 +18,19 @@ def create_sales_summary_view(spark: SparkSession, namespace: str, payments: str
 
 
 def sales_summary_view(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Register the landed tables in a new namespace, define the view, read it."""
+    """Register the landed tables in a new namespace, define the view, read it.
+
+    Inside the namespace the tables are named without qualification (the view
+    records the namespace it was created in); the caller's current namespace is
+    restored afterwards.
+    """
     ns = run_namespace(spark, "shop")
-    for t in ("payments", "shop_orders", "customers"):
-        register_file_table(spark, f"{ns}.{t}", table_path(data_dir, t))
-    view = create_sales_summary_view(spark, ns, f"{ns}.payments", f"{ns}.shop_orders", f"{ns}.customers")
+    previous = spark.catalog.currentDatabase()
+    spark.catalog.setCurrentDatabase(ns)
+    try:
+        for t in ("payments", "shop_orders", "customers"):
+            register_file_table(spark, t, table_path(data_dir, t))
+        view = create_sales_summary_view(spark, ns, "payments", "shop_orders", "customers")
+    finally:
+        spark.catalog.setCurrentDatabase(previous)
     return spark.table(view)
