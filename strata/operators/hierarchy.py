@@ -20,7 +20,8 @@ from pyspark.sql import functions as F
 
 from strata.session import materialize
 
-BROADCAST_FRONTIER_ROWS = 2_000_000
+#: Frontiers up to this many (id, level) rows, about 20-40 MB, are broadcast.
+BROADCAST_FRONTIER_ROWS = 500_000
 
 
 def hierarchy_levels(
