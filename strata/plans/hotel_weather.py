@@ -170,6 +170,23 @@ def weekly_city_metrics(silver: DataFrame) -> DataFrame:
     )
 
 
+def city_coverage(silver: DataFrame) -> DataFrame:
+    """Per (country, city): reporting days, first and last day, and the share of the
+    feed's whole span (first to last day over all cities) on which it reported.
+
+    The span is two dates from one small aggregate; the per-city counts are one
+    grouped aggregate with map-side partial counts.
+    """
+    span = silver.agg(F.min("wthr_date").alias("lo"), F.max("wthr_date").alias("hi")).first()
+    days = (span["hi"] - span["lo"]).days + 1 if span["lo"] is not None else None
+    per_city = silver.groupBy("country", "city").agg(
+        F.count_distinct("wthr_date").cast("long").alias("reporting_days"),
+        F.min("wthr_date").alias("first_day"),
+        F.max("wthr_date").alias("last_day"),
+    )
+    return per_city.withColumn("coverage", F.col("reporting_days") / F.lit(days).cast("double"))
+
+
 def city_peaks(gold: DataFrame) -> DataFrame:
     """Each city's largest daily number of distinct reporting hotels."""
     return gold.groupBy("country", "city").agg(F.max("num_distinct_hotels").alias("max_hotels"))
@@ -300,6 +317,10 @@ def weekly_city_metrics_from_dir(spark: SparkSession, data_dir: str) -> DataFram
     return weekly_city_metrics(_silver(spark, data_dir))
 
 
+def city_coverage_from_dir(spark: SparkSession, data_dir: str) -> DataFrame:
+    return city_coverage(_silver(spark, data_dir))
+
+
 def late_corrections_from_dir(spark: SparkSession, data_dir: str) -> DataFrame:
     return late_corrections(read_table(spark, data_dir, "hotel_weather_raw"))
 
@@ -367,6 +388,14 @@ SELECT country, city, CAST(date_trunc('week', wthr_date) AS DATE) AS week_start,
 FROM silver GROUP BY 1, 2, 3
 """
 
+CITY_COVERAGE_SQL = f"""
+WITH silver AS ({SILVER_SQL})
+SELECT country, city, count(DISTINCT wthr_date) AS reporting_days, min(wthr_date) AS first_day,
+       max(wthr_date) AS last_day,
+       count(DISTINCT wthr_date) / CAST((SELECT max(wthr_date) - min(wthr_date) + 1 FROM silver) AS DOUBLE) AS coverage
+FROM silver GROUP BY country, city
+"""
+
 CITY_PEAK_HOTELS_SQL = f"""
 WITH gold AS ({GOLD_EXACT_SQL})
 SELECT country, city, max(num_distinct_hotels) AS max_hotels FROM gold GROUP BY country, city
