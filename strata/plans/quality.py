@@ -105,7 +105,19 @@ def check_text_bounds(df: DataFrame, table: str, column: str, key: str, max_char
 
 
 def primary_key_violations(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _union([check_primary_key(read_table(spark, data_dir, t), t, k) for t, k in PRIMARY_KEYS.items()])
+    """All declared keys checked in one aggregate.
+
+    The (table, key as text) pairs of every table are unioned and counted together,
+    one shuffle with map-side partial counts instead of one per table.
+    """
+    keys = _union(
+        [
+            read_table(spark, data_dir, t).select(F.lit(t).alias("table_name"), F.col(k).cast("string").alias("key_value"))
+            for t, k in PRIMARY_KEYS.items()
+        ]
+    )
+    counts = keys.groupBy("table_name", "key_value").agg(F.count(F.lit(1)).alias("occurrences"))
+    return counts.filter(F.col("key_value").isNull() | (F.col("occurrences") > 1))
 
 
 def unique_violations(spark: SparkSession, data_dir: str) -> DataFrame:
