@@ -187,6 +187,31 @@ def city_coverage(silver: DataFrame) -> DataFrame:
     return per_city.withColumn("coverage", F.col("reporting_days") / F.lit(days).cast("double"))
 
 
+def arrival_delays(raw: DataFrame, accuracy: int = 10_000) -> DataFrame:
+    """Per (country, city): how long reports take to arrive after their weather date.
+
+    The delay is received_at minus the start of wthr_date, in hours, over reports
+    with a valid date.  Median and 95th percentile come from ``percentile_approx``,
+    a fixed-size sketch per group (rank error about 1 / ``accuracy``), so a city
+    holding a large share of the reports is never collected into one list.
+    """
+    date = iso_date(trim_spaces(F.col("wthr_date")))
+    dated = raw.select(
+        trim_spaces(F.col("country")).alias("country"),
+        trim_spaces(F.col("city")).alias("city"),
+        (
+            (F.unix_micros(F.col("received_at").cast("timestamp")) - F.unix_micros(date.cast("timestamp")))
+            / F.lit(3_600_000_000.0)
+        ).alias("delay_hours"),
+    ).filter(F.col("delay_hours").isNotNull())
+    return dated.groupBy("country", "city").agg(
+        F.count(F.lit(1)).alias("reports"),
+        F.percentile_approx("delay_hours", 0.5, accuracy).alias("median_delay_hours"),
+        F.percentile_approx("delay_hours", 0.95, accuracy).alias("p95_delay_hours"),
+        F.max("delay_hours").alias("max_delay_hours"),
+    )
+
+
 def city_peaks(gold: DataFrame) -> DataFrame:
     """Each city's largest daily number of distinct reporting hotels."""
     return gold.groupBy("country", "city").agg(F.max("num_distinct_hotels").alias("max_hotels"))
@@ -321,6 +346,10 @@ def city_coverage_from_dir(spark: SparkSession, data_dir: str) -> DataFrame:
     return city_coverage(_silver(spark, data_dir))
 
 
+def arrival_delays_from_dir(spark: SparkSession, data_dir: str) -> DataFrame:
+    return arrival_delays(read_table(spark, data_dir, "hotel_weather_raw"))
+
+
 def late_corrections_from_dir(spark: SparkSession, data_dir: str) -> DataFrame:
     return late_corrections(read_table(spark, data_dir, "hotel_weather_raw"))
 

@@ -173,3 +173,30 @@ def test_catalog_helpers(spark, sf001):
     register_file_table(spark, f"{ns}.departments", table_path(sf001, "departments"))
     cols = [r["col_name"] for r in describe_table(spark, f"{ns}.departments").collect()]
     assert cols[:2] == ["dept_id", "dept_name"]
+
+
+@pytest.mark.parametrize("folder", ["sf001", "odd"])
+def test_arrival_delay_percentiles_hold_their_rank(spark, request, folder):
+    data_dir = request.getfixturevalue(folder)
+    rows = pq.read_table(f"{data_dir}/hotel_weather_raw.parquet").to_pylist()
+    groups = {}
+    for r in rows:
+        text = r["wthr_date"].strip(" ") if r["wthr_date"] is not None else None
+        day = _valid_iso(text)
+        if day is None:
+            continue
+        start = dt.datetime(day.year, day.month, day.day)
+        key = (r["country"].strip(" ") if r["country"] is not None else None,
+               r["city"].strip(" ") if r["city"] is not None else None)
+        groups.setdefault(key, []).append((r["received_at"] - start).total_seconds() / 3600)
+    got = {(r["country"], r["city"]): r for r in hw.arrival_delays_from_dir(spark, data_dir).collect()}
+    assert set(got) == set(groups)
+    for key, delays in groups.items():
+        row, n = got[key], len(delays)
+        assert row["reports"] == n
+        assert abs(row["max_delay_hours"] - max(delays)) < 1e-6
+        for p, col in ((0.5, "median_delay_hours"), (0.95, "p95_delay_hours")):
+            v = row[col]
+            below = sum(1 for d in delays if d < v - 1e-9)
+            at_or_below = sum(1 for d in delays if d <= v + 1e-9)
+            assert below <= p * n + 1 and at_or_below >= p * n - 1, (key, p, v)
