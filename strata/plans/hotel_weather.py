@@ -135,10 +135,8 @@ def late_corrections(raw: DataFrame) -> DataFrame:
         "kept_avg_tmpr_c",
         F.col("received_at").alias("late_received_at"),
         F.col("avg_tmpr_c").alias("late_avg_tmpr_c"),
-        (
-            (F.unix_micros(F.col("received_at").cast("timestamp")) - F.unix_micros(F.col("kept_received_at").cast("timestamp")))
-            / F.lit(1_000_000.0)
-        ).alias("delay_seconds"),
+        (F.timestamp_diff("MICROSECOND", F.col("kept_received_at"), F.col("received_at")) / F.lit(1_000_000.0))
+        .alias("delay_seconds"),
     )
 
 
@@ -190,7 +188,8 @@ def city_coverage(silver: DataFrame) -> DataFrame:
 def arrival_delays(raw: DataFrame, accuracy: int = 10_000) -> DataFrame:
     """Per (country, city): how long reports take to arrive after their weather date.
 
-    The delay is received_at minus the start of wthr_date, in hours, over reports
+    The delay is received_at minus the start of wthr_date, in hours, computed on
+    time-zone-free timestamps (no daylight-saving shifts), over reports
     with a valid date.  Median and 95th percentile come from ``percentile_approx``,
     a fixed-size sketch per group (rank error about 1 / ``accuracy``), so a city
     holding a large share of the reports is never collected into one list.
@@ -199,10 +198,8 @@ def arrival_delays(raw: DataFrame, accuracy: int = 10_000) -> DataFrame:
     dated = raw.select(
         trim_spaces(F.col("country")).alias("country"),
         trim_spaces(F.col("city")).alias("city"),
-        (
-            (F.unix_micros(F.col("received_at").cast("timestamp")) - F.unix_micros(date.cast("timestamp")))
-            / F.lit(3_600_000_000.0)
-        ).alias("delay_hours"),
+        (F.timestamp_diff("MICROSECOND", date.cast("timestamp_ntz"), F.col("received_at")) / F.lit(3_600_000_000.0))
+        .alias("delay_hours"),
     ).filter(F.col("delay_hours").isNotNull())
     return dated.groupBy("country", "city").agg(
         F.count(F.lit(1)).alias("reports"),
