@@ -69,8 +69,11 @@ def _ascending_key(df: DataFrame, keys: Sequence[SortKey]) -> Column:
             value = c
         elif isinstance(dtype, T.DateType):
             value = -F.unix_date(c)
-        elif isinstance(dtype, (T.TimestampType, T.TimestampNTZType)):
-            value = -F.unix_micros(c.cast("timestamp")) if isinstance(dtype, T.TimestampNTZType) else -F.unix_micros(c)
+        elif isinstance(dtype, T.TimestampNTZType):
+            epoch = F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
+            value = -F.timestamp_diff("MICROSECOND", epoch, c)
+        elif isinstance(dtype, T.TimestampType):
+            value = -F.unix_micros(c)
         elif isinstance(dtype, T.NumericType):
             value = -c
         else:

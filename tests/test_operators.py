@@ -153,3 +153,19 @@ def test_large_input_path_materializes_and_buckets(spark, salaries, monkeypatch)
     numbered = {r["emp_id"]: r["rn"] for r in global_row_number(salaries, order, "rn").collect()}
     w2 = Window.orderBy(F.col("dept_id").asc_nulls_first(), F.col("emp_id").desc())
     assert numbered == {r["emp_id"]: r["rn"] for r in salaries.withColumn("rn", F.row_number().over(w2)).collect()}
+
+
+def test_descending_local_timestamps_across_a_clock_change(spark):
+    # Made-up readings every minute through the night clocks fall back in New York.
+    df = spark.range(300).select(
+        "id", (F.lit("2024-11-03 00:00:00").cast("timestamp_ntz") + F.expr("make_dt_interval(0, 0, id, 0)")).alias("t")
+    )
+    previous = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+    try:
+        got = {r["id"]: r["rn"] for r in global_row_number(df, [("t", False, True), ("id", True, True)], "rn", buckets=6).collect()}
+        w = Window.orderBy(F.desc("t"), "id")
+        want = {r["id"]: r["rn"] for r in df.withColumn("rn", F.row_number().over(w)).collect()}
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", previous)
+    assert got == want
