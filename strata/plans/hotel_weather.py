@@ -209,6 +209,21 @@ def arrival_delays(raw: DataFrame, accuracy: int = 10_000) -> DataFrame:
     )
 
 
+def precip_daily(silver: DataFrame) -> DataFrame:
+    """Per (country, city, wthr_date): precipitation from the rescued ``precip_mm`` field.
+
+    Fields outside the declared schema travel in ``_rescued_data``; this reads the
+    number back out of that JSON text.  Days whose reports carry no precipitation
+    have NULL statistics and zero reporting rows.
+    """
+    precip = F.get_json_object(F.col("_rescued_data"), "$.precip_mm").cast("double")
+    return silver.withColumn("_precip", precip).groupBy("country", "city", "wthr_date").agg(
+        F.count("_precip").alias("reports_with_precip"),
+        F.avg("_precip").alias("avg_precip_mm"),
+        F.max("_precip").alias("max_precip_mm"),
+    )
+
+
 def city_peaks(gold: DataFrame) -> DataFrame:
     """Each city's largest daily number of distinct reporting hotels."""
     return gold.groupBy("country", "city").agg(F.max("num_distinct_hotels").alias("max_hotels"))
@@ -347,6 +362,10 @@ def arrival_delays_from_dir(spark: SparkSession, data_dir: str) -> DataFrame:
     return arrival_delays(read_table(spark, data_dir, "hotel_weather_raw"))
 
 
+def precip_daily_from_dir(spark: SparkSession, data_dir: str) -> DataFrame:
+    return precip_daily(_silver(spark, data_dir))
+
+
 def late_corrections_from_dir(spark: SparkSession, data_dir: str) -> DataFrame:
     return late_corrections(read_table(spark, data_dir, "hotel_weather_raw"))
 
@@ -394,7 +413,7 @@ WITH tagged AS (
   FROM complete
 )
 SELECT k_id AS id, c_name AS name, c_address AS address, c_city AS city, c_country AS country,
-       c_geohash AS "geoHash", k_date AS wthr_date, avg_tmpr_c, avg_tmpr_f, received_at
+       c_geohash AS "geoHash", k_date AS wthr_date, avg_tmpr_c, avg_tmpr_f, received_at, precip_mm
 FROM ranked WHERE rn = 1
 """
 
@@ -422,6 +441,13 @@ SELECT country, city, count(DISTINCT wthr_date) AS reporting_days, min(wthr_date
 FROM silver GROUP BY country, city
 """
 
+PRECIP_DAILY_SQL = f"""
+WITH silver AS ({SILVER_SQL})
+SELECT country, city, wthr_date, count(precip_mm) AS reports_with_precip, avg(precip_mm) AS avg_precip_mm,
+       max(precip_mm) AS max_precip_mm
+FROM silver GROUP BY country, city, wthr_date
+"""
+
 CITY_PEAK_HOTELS_SQL = f"""
 WITH gold AS ({GOLD_EXACT_SQL})
 SELECT country, city, max(num_distinct_hotels) AS max_hotels FROM gold GROUP BY country, city
