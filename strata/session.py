@@ -88,10 +88,14 @@ def _join(root: str, rel: str) -> str:
     return os.path.join(root, rel)
 
 
+def _hadoop_path(spark: SparkSession, path: str):
+    """The Hadoop ``Path`` of ``path`` and the file system that serves it."""
+    hpath = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return hpath, hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+
+
 def fs_path_exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    hpath, fs = _hadoop_path(spark, path)
     return bool(fs.exists(hpath))
 
 
@@ -107,16 +111,13 @@ def materialize(df):
 
 def ensure_folder(spark: SparkSession, path: str) -> str:
     """Create ``path`` (and parents) if missing; an existing folder is left as it is."""
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    hpath, fs = _hadoop_path(spark, path)
     fs.mkdirs(hpath)
     return path
 
 
 def rename_path(spark: SparkSession, source: str, target: str) -> bool:
     """Rename ``source`` to ``target`` with the Hadoop file system (atomic on HDFS)."""
-    jvm = spark.sparkContext._jvm
-    src = jvm.org.apache.hadoop.fs.Path(source)
-    fs = src.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return bool(fs.rename(src, jvm.org.apache.hadoop.fs.Path(target)))
+    src, fs = _hadoop_path(spark, source)
+    dst, _ = _hadoop_path(spark, target)
+    return bool(fs.rename(src, dst))
