@@ -224,6 +224,21 @@ def precip_daily(silver: DataFrame) -> DataFrame:
     )
 
 
+def country_daily(silver: DataFrame) -> DataFrame:
+    """Per (country, wthr_date): reporting cities, distinct hotels and temperatures.
+
+    Aggregated from silver rather than from gold, so hotel counts stay exact and the
+    mean weighs every report, not every city, equally.
+    """
+    return silver.groupBy("country", "wthr_date").agg(
+        F.count_distinct("city").cast("long").alias("cities"),
+        F.count_distinct("id").cast("long").alias("num_distinct_hotels"),
+        F.avg("avg_tmpr_c").alias("avg_temperature_c"),
+        F.max("avg_tmpr_c").alias("max_temperature_c"),
+        F.min("avg_tmpr_c").alias("min_temperature_c"),
+    )
+
+
 def city_peaks(gold: DataFrame) -> DataFrame:
     """Each city's largest daily number of distinct reporting hotels."""
     return gold.groupBy("country", "city").agg(F.max("num_distinct_hotels").alias("max_hotels"))
@@ -366,6 +381,10 @@ def precip_daily_from_dir(spark: SparkSession, data_dir: str) -> DataFrame:
     return precip_daily(_silver(spark, data_dir))
 
 
+def country_daily_from_dir(spark: SparkSession, data_dir: str) -> DataFrame:
+    return country_daily(_silver(spark, data_dir))
+
+
 def late_corrections_from_dir(spark: SparkSession, data_dir: str) -> DataFrame:
     return late_corrections(read_table(spark, data_dir, "hotel_weather_raw"))
 
@@ -448,6 +467,13 @@ SELECT country, city, wthr_date, count(precip_mm) AS reports_with_precip, avg(pr
 FROM silver GROUP BY country, city, wthr_date
 """
 
+COUNTRY_DAILY_SQL = f"""
+WITH silver AS ({SILVER_SQL})
+SELECT country, wthr_date, count(DISTINCT city) AS cities, count(DISTINCT id) AS num_distinct_hotels,
+       avg(avg_tmpr_c) AS avg_temperature_c, max(avg_tmpr_c) AS max_temperature_c, min(avg_tmpr_c) AS min_temperature_c
+FROM silver GROUP BY country, wthr_date
+"""
+
 CITY_PEAK_HOTELS_SQL = f"""
 WITH gold AS ({GOLD_EXACT_SQL})
 SELECT country, city, max(num_distinct_hotels) AS max_hotels FROM gold GROUP BY country, city

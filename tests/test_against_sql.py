@@ -19,6 +19,7 @@ CASES = {
     "weekly_city_metrics": (hw.weekly_city_metrics_from_dir, hw.WEEKLY_CITY_METRICS_SQL),
     "city_coverage": (hw.city_coverage_from_dir, hw.CITY_COVERAGE_SQL),
     "precip_daily": (hw.precip_daily_from_dir, hw.PRECIP_DAILY_SQL),
+    "country_daily": (hw.country_daily_from_dir, hw.COUNTRY_DAILY_SQL),
     "hotels_per_city": (hw.hotels_per_city_from_dir, hw.HOTELS_PER_CITY_SQL),
     "hotel_city_weather_join": (hw.hotel_city_weather_join, hw.HOTEL_CITY_WEATHER_JOIN_SQL),
     "city_weather_day_numbers": (hw.city_weather_day_numbers, hw.CITY_WEATHER_DAY_NUMBERS_SQL),
