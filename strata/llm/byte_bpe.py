@@ -35,7 +35,10 @@ VOCABULARY = "byte_bpe_50k.json"
 WORD = re.compile(r"[^\S\x1c-\x1f]*[\S\x1c-\x1f]+|[^\S\x1c-\x1f]+")
 
 #: Distinct words whose ids a worker remembers before it starts anew.
-REMEMBERED_WORDS = 400_000
+REMEMBERED_WORDS = 250_000
+
+#: Text encoded at once, in bytes; its words and ids take about thirty times as much memory.
+SLICE_BYTES = 1_000_000
 
 
 def byte_characters() -> dict[str, int]:
@@ -125,20 +128,23 @@ def read_vocabulary(folder: str | None = None, name: str = VOCABULARY) -> str:
         return file.read()
 
 
-def encode(docs: DataFrame, vocabulary: str, spans: bool = False) -> DataFrame:
+def encode(docs: DataFrame, vocabulary: str, spans: bool = False, decoded: bool = False) -> DataFrame:
     """``doc_id`` and ``token_ids`` of every whole ``text``; with ``spans`` also the
-    characters of each token (``char_starts``, ``char_ends``)."""
+    characters of each token (``char_starts``, ``char_ends``), with ``decoded`` also the
+    bytes that the ids stand for, made in the same pass."""
     shared = docs.sparkSession.sparkContext.broadcast(vocabulary)
 
     def run(batches):
         own = codec(shared.value)
-        for part in bounded_slices(batches, "text"):
+        for part in bounded_slices(batches, "text", SLICE_BYTES):
             ids = own.encode(part.column("text").to_pylist())
-            found = [part.column("doc_id"), ids, *(own.character_spans(ids) if spans else ())]
+            found = [part.column("doc_id"), ids, *(own.character_spans(ids) if spans else ()),
+                     *([own.decode(ids)] if decoded else ())]
             yield pa.RecordBatch.from_arrays(found, names)
 
     names = ["doc_id", "token_ids"] + ["char_starts", "char_ends"] * spans
-    schema = ", ".join(["doc_id long"] + [f"{name} array<int>" for name in names[1:]])
+    schema = ", ".join(["doc_id long"] + [f"{name} array<int>" for name in names[1:]] + ["decoded binary"] * decoded)
+    names += ["decoded"] * decoded
     return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(run, schema)
 
 
@@ -157,9 +163,8 @@ def decode(encoded: DataFrame, vocabulary: str) -> DataFrame:
 
 def token_digests(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Number of tokens, digest of the ids and digest of the decoded bytes of every document."""
-    vocabulary = read_vocabulary()
-    decoded = decode(encode(read_table(spark, sf_dir, "documents"), vocabulary), vocabulary)
-    return decoded.select(
+    encoded = encode(read_table(spark, sf_dir, "documents"), read_vocabulary(), decoded=True)
+    return encoded.select(
         "doc_id",
         F.size("token_ids").cast("long").alias("n_tokens"),
         F.sha2(F.array_join("token_ids", " "), 256).alias("ids_sha256"),
