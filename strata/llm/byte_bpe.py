@@ -128,10 +128,10 @@ def read_vocabulary(folder: str | None = None, name: str = VOCABULARY) -> str:
         return file.read()
 
 
-def encode(docs: DataFrame, vocabulary: str, spans: bool = False, decoded: bool = False) -> DataFrame:
+def encode(docs: DataFrame, vocabulary: str, spans: bool = False, decoded: bool = False, text: bool = False) -> DataFrame:
     """``doc_id`` and ``token_ids`` of every whole ``text``; with ``spans`` also the
     characters of each token (``char_starts``, ``char_ends``), with ``decoded`` also the
-    bytes that the ids stand for, made in the same pass."""
+    bytes that the ids stand for, made in the same pass, and with ``text`` the text itself."""
     shared = docs.sparkSession.sparkContext.broadcast(vocabulary)
 
     def run(batches):
@@ -139,12 +139,12 @@ def encode(docs: DataFrame, vocabulary: str, spans: bool = False, decoded: bool
         for part in bounded_slices(batches, "text", SLICE_BYTES):
             ids = own.encode(part.column("text").to_pylist())
             found = [part.column("doc_id"), ids, *(own.character_spans(ids) if spans else ()),
-                     *([own.decode(ids)] if decoded else ())]
+                     *([own.decode(ids)] if decoded else ()), *([part.column("text")] if text else ())]
             yield pa.RecordBatch.from_arrays(found, names)
 
     names = ["doc_id", "token_ids"] + ["char_starts", "char_ends"] * spans
-    schema = ", ".join(["doc_id long"] + [f"{name} array<int>" for name in names[1:]] + ["decoded binary"] * decoded)
-    names += ["decoded"] * decoded
+    schema = ", ".join(["doc_id long"] + [f"{name} array<int>" for name in names[1:]] + ["decoded binary"] * decoded + ["text string"] * text)
+    names += ["decoded"] * decoded + ["text"] * text
     return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(run, schema)
 
 
