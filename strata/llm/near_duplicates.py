@@ -193,7 +193,7 @@ def remaining_links(shared: DataFrame, texts: DataFrame, groups: DataFrame, simi
     """Links between members of a bucket that are in different groups so far.
 
     The first member has met all others already.  The rest is dealt to blocks by size, and
-    each pair of blocks is one task's group; of many links to one group only one is returned."""
+    each pair of blocks is one task's group, which returns fewer links than it has members."""
     rest = shared.where(F.col("node") != F.col("c.node")).join(groups, "node", "left").select(
         "band", "bucket", "node", "size", F.coalesce("component", "node").alias("component"))
     open_buckets = rest.groupBy("band", "bucket").agg(
@@ -205,13 +205,13 @@ def remaining_links(shared: DataFrame, texts: DataFrame, groups: DataFrame, simi
 
     def compare(rows: pd.DataFrame) -> pd.DataFrame:
         rows = rows.reset_index(drop=True)
-        overlaps, component, node = Overlaps(pa.array(rows["text"], pa.string())), rows["component"].to_numpy(), rows["node"].to_numpy()
-        largest = rows["component"].mode()[0]
+        overlaps, component, node = Overlaps(pa.array(rows["text"], pa.string())), rows["component"].to_numpy().copy(), rows["node"].to_numpy()
         found = []
-        for row in np.flatnonzero(component != largest):
+        for row in np.flatnonzero(component != rows["component"].mode()[0]):
             near = np.flatnonzero((overlaps.of(row) >= similarity) & (component != component[row]))
             _, one = np.unique(component[near], return_index=True)
             found += [(node[row], other) for other in node[near[one]]]
+            component[np.isin(component, component[near])] = component[row]  # joined groups need no second link
         return pd.DataFrame(found, columns=["node", "centre"], dtype="int64")
 
     return cells.groupBy("band", "bucket", F.least("block", "other").alias("a"), F.greatest("block", "other").alias("b")).applyInPandas(
