@@ -97,10 +97,12 @@ def judge_urls(pages: DataFrame, rules: Iterable[tuple[str, str, str]] = RULES)
     """``page_id``, ``host``, ``path``, ``rule`` and ``verdict`` for every ``url``."""
     content = rule_file(rules)
     name = f"url-rules-{xxhash.xxh128_hexdigest(content)}"
-    written = os.path.join(tempfile.mkdtemp(prefix="url-rules-"), name)
-    with open(written, "wb") as file:
-        file.write(content)
-    pages.sparkSession.sparkContext.addFile(written)  # Spark copies it to every executor
+    context = pages.sparkSession.sparkContext
+    if not any(path.endswith(name) for path in context.listFiles):
+        written = os.path.join(tempfile.mkdtemp(prefix="url-rules-"), name)
+        with open(written, "wb") as file:
+            file.write(content)
+        context.addFile(written)  # Spark copies it to every executor
 
     def run(batches):
         table = rule_table(SparkFiles.get(name))
