@@ -2,7 +2,8 @@
 
 A page is read as a sequence of words and tags.  Words score 1.  Tags cost something:
 little if they mostly stand inside articles, more if they mostly stand outside.  The
-costs come from pages whose authors marked the article with ``<article>`` or ``<main>``.
+costs come from pages whose authors marked the article with ``<article>`` or ``<main>``; within
+such an element every tag costs little.
 One linear scan finds the contiguous part with the highest sum, and its blocks make the
 text.  Menus, site headers, footers, sidebars, notices, adverts, forms and reader
 comments never add words, whether they lie inside that part or outside.
@@ -66,7 +67,7 @@ def stands_aside(tag: str, attributes: str, in_article: bool) -> bool:
 
 
 def read_page(html: str):
-    """``(tag, text, in article, new block)`` for each tag and text; what stands aside has no text."""
+    """``(tag, text, in article, new block)`` for each tag and text; of what stands aside only the first tag."""
     aside = ""  # the element that is being passed over, and how often its name is open
     depth = articles = 0
     for match in TOKEN.finditer(html):
@@ -80,13 +81,13 @@ def read_page(html: str):
             continue
         if aside and tag in ARTICLE and not closing and "comment" not in attributes.lower() and aside not in ARTICLE and not articles:
             aside = ""  # an unclosed menu or advert ends where the article begins
-        if aside:
+        if aside and not (closing and tag in ARTICLE and aside not in ARTICLE):
             if tag == aside:
                 depth += -1 if closing else 1
                 aside = aside if depth else ""
-            elif closing and tag in ARTICLE:
-                aside = ""  # an unclosed element ends with the article around it
-                articles = max(articles - 1, 0)
+            continue
+        if aside:
+            aside, articles = "", max(articles - 1, 0)  # an unclosed element ends with the article around it
         elif not closing and tag not in VOID and stands_aside(tag, attributes, articles > 0):
             aside, depth = tag, 1
         elif tag in ARTICLE:
@@ -99,11 +100,12 @@ def extract(html: str | None, costs: dict[str, float]) -> str:
     blocks: list[list[str]] = [[]]
     total = best = 0.0
     start, chosen = 0, (0, 0)
-    for tag, text, _, new_block in read_page(html or ""):
+    for tag, text, in_article, new_block in read_page(html or ""):
         if new_block and blocks[-1]:
             blocks.append([])
         if tag:
-            total -= BORDER_COST if tag in ARTICLE else costs.get(tag, OUTSIDE_COST / 2)
+            cost = BORDER_COST if tag in ARTICLE else costs.get(tag, OUTSIDE_COST / 2)
+            total -= min(cost, LEAST_COST) if in_article and tag not in ARTICLE else cost
             if tag in ("br", "td", "th"):
                 blocks[-1].append(" ")
         elif text:
