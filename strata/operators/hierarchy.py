@@ -2,15 +2,12 @@
 
 Semantics equal ``WITH RECURSIVE`` from the NULL-parent roots: level 1 for roots,
 level k + 1 for rows whose parent is at level k.  Rows not reachable from a root
-(orphans, cycles, self-parents and everything below them) never appear, and the
-walk always ends, because a row can only be reached through a reached parent.
+(orphans, cycles, self-parents and everything below them) never appear.
 
-Each level is one join of the current frontier with the edge table.  The frontier
-is counted anyway (to know when to stop), so its size is known before the next
-join: a frontier under ``broadcast_rows`` is broadcast; a larger one is shuffled
-and adaptive execution splits a manager with very many reports.  Each level is
-checkpointed to the session's reliable checkpoint folder, which cuts the lineage
-(the plan stays one join deep) and survives executor loss.
+Every row points to an ancestor and knows how far away it is.  In each round a row
+whose ancestor has a level gets its own, and all others jump to the ancestor of their
+ancestor, so distances double: a tree of a thousand levels takes ten rounds.  A round
+that levels no row is the last, since every row left is cut off from the roots.
 """
 
 from __future__ import annotations
@@ -20,37 +17,19 @@ from pyspark.sql import functions as F
 
 from strata.session import materialize
 
-#: Frontiers up to this many (id, level) rows, about 20-40 MB, are broadcast.
-BROADCAST_FRONTIER_ROWS = 500_000
 
-
-def hierarchy_levels(
-    df: DataFrame,
-    id_col: str,
-    parent_col: str,
-    level_col: str = "level",
-    broadcast_rows: int = BROADCAST_FRONTIER_ROWS,
-) -> DataFrame:
-    columns = df.columns
-    frontier = df.filter(F.col(parent_col).isNull()).withColumn(level_col, F.lit(1))
-    frontier = materialize(frontier)
-    levels = [frontier]
-    size = frontier.count()
-    edges = df.filter(F.col(parent_col).isNotNull())
-    while size > 0:
-        parents = frontier.select(F.col(id_col).alias("_parent_id"), F.col(level_col).alias("_parent_level"))
-        if size <= broadcast_rows:
-            parents = F.broadcast(parents)
-        nxt = edges.join(parents, edges[parent_col] == parents["_parent_id"]).select(
-            *columns, (F.col("_parent_level") + 1).alias(level_col)
-        )
-        nxt = materialize(nxt)
-        size = nxt.count()
-        if size == 0:
-            break
-        levels.append(nxt)
-        frontier = nxt
-    out = levels[0]
-    for part in levels[1:]:
-        out = out.unionByName(part)
-    return out.select(*columns, F.col(level_col).cast("int").alias(level_col))
+def hierarchy_levels(df: DataFrame, id_col: str, parent_col: str, level_col: str = "level") -> DataFrame:
+    df = materialize(df)
+    level = F.when(F.col(parent_col).isNull(), 1)
+    rows = materialize(df.select(F.col(id_col).alias("_id"), F.col(parent_col).alias("_up"), F.lit(1).alias("_far"), level.alias("_level")))
+    found = rows.where("_level is not null").count()
+    while found:
+        above = rows.select(F.col("_id").alias("_up"), F.col("_up").alias("_next"), F.col("_far").alias("_more"), F.col("_level").alias("_above"))
+        waiting = rows.where("_level is null").join(above, "_up").select(
+            "_id", F.col("_next").alias("_up"), (F.col("_far") + F.col("_more")).alias("_far"),
+            (F.col("_above") + F.col("_far")).alias("_level"), F.lit(True).alias("_new"))
+        rows = materialize(rows.where("_level is not null").withColumn("_new", F.lit(False)).unionByName(waiting))
+        found = rows.where("_new and _level is not null").count()
+        rows = rows.drop("_new")
+    levels = rows.where("_level is not null").select("_id", F.col("_level").cast("int").alias(level_col))
+    return df.join(levels, df[id_col] == levels["_id"]).select(*df.columns, level_col)

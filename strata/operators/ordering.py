@@ -2,50 +2,28 @@
 
 ``Window.orderBy(...)`` with no ``partitionBy`` moves every row into one task.  The
 operators here compute the same global row numbers, running totals and ranks in
-parallel:
+parallel, at every size in the same way:
 
-1. Sample the sort key and cut it into ``B`` ranges (B - 1 boundaries, collected to
-   the driver; their number is bounded by B, not by the data).
-2. Tag each row with its range bucket through a balanced ``CASE`` tree over the
-   boundaries (log2(B) code-generated comparisons per row).
-3. Run the window inside each bucket (one shuffle on the bucket id, buckets of equal
-   expected size because the boundaries are sample quantiles of a total order).
-4. Add, per bucket, the totals of all earlier buckets.  The bucket totals table has
-   exactly B rows, so it is broadcast.
+1. Range-partition the rows by the sort key and checkpoint them with the number of
+   their partition, so the input is evaluated once.
+2. Run the window inside each partition.
+3. Add, per partition, the totals of all earlier ones.  That table has one row per
+   partition, so it is broadcast.
 
-The keyed input is checkpointed once before these steps read it.
-
-When the input is small (counted first), the plain single-partition window is used
-instead; its size is then checked, not assumed.
-
-Order keys are given as ``(column, ascending, nulls_first)`` triples.  Descending
-keys must be numeric, date or timestamp columns (they are negated for bucketing).
+Order keys are given as ``(column, ascending, nulls_first)`` triples.
 """
 
 from __future__ import annotations
 
-import math
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from strata.session import materialize
 
 SortKey = tuple[str, bool, bool]
 
-#: Inputs up to this many rows are ordered in one partition.
-SINGLE_PARTITION_ROWS = 1_000_000
-#: Target rows per range bucket for large inputs.
-ROWS_PER_BUCKET = 2_000_000
-#: Sampled keys per bucket used to place the boundaries.
-SAMPLES_PER_BUCKET = 40
-#: Upper bound on the number of buckets, which bounds the sample collected to the
-#: driver (SAMPLES_PER_BUCKET x MAX_BUCKETS keys) and the size of the bucket
-#: expression; beyond it buckets grow larger instead (the in-bucket sort spills).
-MAX_BUCKETS = 8192
-
 
 def sort_columns(keys: Sequence[SortKey]) -> list[Column]:
     cols = []
@@ -58,106 +36,31 @@ def sort_columns(keys: Sequence[SortKey]) -> list[Column]:
     return cols
 
 
-def _ascending_key(df: DataFrame, keys: Sequence[SortKey]) -> Column:
-    """A struct whose ascending order equals the requested order."""
-    fields = []
-    for i, (name, ascending, nulls_first) in enumerate(keys):
-        c = F.col(name)
-        dtype = df.schema[name].dataType
-        null_rank = F.when(c.isNull(), F.lit(0 if nulls_first else 1)).otherwise(F.lit(1 if nulls_first else 0))
-        if ascending:
-            value = c
-        elif isinstance(dtype, T.DateType):
-            value = -F.unix_date(c)
-        elif isinstance(dtype, T.TimestampNTZType):
-            epoch = F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
-            value = -F.timestamp_diff("MICROSECOND", epoch, c)
-        elif isinstance(dtype, T.TimestampType):
-            value = -F.unix_micros(c)
-        elif isinstance(dtype, T.NumericType):
-            value = -c
-        else:
-            raise TypeError(f"descending order on {dtype.simpleString()} column {name!r} is not supported")
-        fields += [null_rank.alias(f"n{i}"), value.alias(f"v{i}")]
-    return F.struct(*fields)
-
-
-def _bucket_of(key: Column, boundaries: list[Column], lo: int, hi: int) -> Column:
-    if lo >= hi:
-        return F.lit(lo)
-    mid = (lo + hi) // 2
-    return F.when(key < boundaries[mid], _bucket_of(key, boundaries, lo, mid)).otherwise(
-        _bucket_of(key, boundaries, mid + 1, hi)
-    )
-
-
-def _boundaries(df: DataFrame, key_col: str, rows: int, buckets: int) -> list:
-    fraction = min(1.0, SAMPLES_PER_BUCKET * buckets / max(rows, 1))
-    sample = df.select(key_col).sample(withReplacement=False, fraction=fraction, seed=17)
-    keys = [r[0] for r in sample.orderBy(key_col).collect()]
-    if not keys:
-        return []
-    picked = []
-    for b in range(1, buckets):
-        k = keys[min(len(keys) - 1, (b * len(keys)) // buckets)]
-        if not picked or picked[-1] != k:
-            picked.append(k)
-    return picked
-
-
-def _literal_struct(row, key_type: T.StructType) -> Column:
-    parts = []
-    for field, value in zip(key_type.fields, row):
-        parts.append(F.lit(value).cast(field.dataType).alias(field.name))
-    return F.struct(*parts)
-
-
 def running_totals(
-    df: DataFrame,
-    order: Sequence[SortKey],
-    sums: Mapping[str, Column],
-    *,
-    rows: int | None = None,
-    buckets: int | None = None,
+    df: DataFrame, order: Sequence[SortKey], sums: Mapping[str, Column], *, buckets: int | None = None
 ) -> DataFrame:
     """Add inclusive running sums of ``sums`` over the total order ``order``.
 
     ``order`` must be a total order (unique per row) for a deterministic result;
-    ``{"rn": F.lit(1)}`` gives global row numbers.
+    ``{"rn": F.lit(1)}`` gives global row numbers.  ``buckets`` is the number of ranges,
+    by default as many as the session's shuffles have partitions.
     """
-    values = {name: expr for name, expr in sums.items()}
-    staged = df.withColumns({f"_inc_{name}": expr for name, expr in values.items()})
-    n = staged.count() if rows is None else rows
     order_cols = sort_columns(order)
-    if n <= SINGLE_PARTITION_ROWS and buckets is None:
-        w = Window.orderBy(*order_cols).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-        out = staged.withColumns({name: F.sum(f"_inc_{name}").over(w) for name in values})
-        return out.drop(*[f"_inc_{name}" for name in values])
-
-    spark = df.sparkSession
-    b = buckets or min(MAX_BUCKETS, max(int(spark.conf.get("spark.sql.shuffle.partitions")), math.ceil(n / ROWS_PER_BUCKET)))
-    # Sampling, the in-bucket window and the bucket totals all read the input; it is
-    # materialized once (reliable checkpoint) instead of being recomputed three times.
-    keyed = staged.withColumn("_okey", _ascending_key(staged, order))
-    if buckets is None:
-        keyed = materialize(keyed)
-    key_type = keyed.schema["_okey"].dataType
-    bounds = [_literal_struct(r, key_type) for r in _boundaries(keyed, "_okey", n, b)]
-    bucketed = keyed.withColumn("_bucket", _bucket_of(F.col("_okey"), bounds, 0, len(bounds)))
+    staged = df.withColumns({f"_inc_{name}": expr for name, expr in sums.items()})
+    ranged = staged.repartitionByRange(*([buckets] if buckets else []), *order_cols)
+    placed = materialize(ranged.withColumn("_bucket", F.spark_partition_id()))
 
     w = Window.partitionBy("_bucket").orderBy(*order_cols).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    local = bucketed.withColumns({f"_loc_{name}": F.sum(f"_inc_{name}").over(w) for name in values})
-
-    totals = bucketed.groupBy("_bucket").agg(*[F.sum(f"_inc_{name}").alias(f"_tot_{name}") for name in values])
+    local = placed.withColumns({f"_loc_{name}": F.sum(f"_inc_{name}").over(w) for name in sums})
+    totals = placed.groupBy("_bucket").agg(*[F.sum(f"_inc_{name}").alias(f"_tot_{name}") for name in sums])
     before = Window.orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
     offsets = totals.select(
-        "_bucket", *[F.coalesce(F.sum(f"_tot_{name}").over(before), F.lit(0)).alias(f"_off_{name}") for name in values]
+        "_bucket", *[F.coalesce(F.sum(f"_tot_{name}").over(before), F.lit(0)).alias(f"_off_{name}") for name in sums]
     )
     out = local.join(F.broadcast(offsets), "_bucket").withColumns(
-        {name: F.col(f"_loc_{name}") + F.col(f"_off_{name}") for name in values}
+        {name: F.col(f"_loc_{name}") + F.col(f"_off_{name}") for name in sums}
     )
-    drop = ["_okey", "_bucket"] + [f"_{p}_{name}" for name in values for p in ("inc", "loc", "off")]
-    return out.drop(*drop)
+    return out.drop("_bucket", *[f"_{part}_{name}" for name in sums for part in ("inc", "loc", "off")])
 
 
 def global_row_number(df: DataFrame, order: Sequence[SortKey], name: str = "row_number", **kw) -> DataFrame:
@@ -180,6 +83,7 @@ def rank_by(df: DataFrame, order: Sequence[SortKey], name: str = "rank") -> Data
     back on the key (null-safe); adaptive execution splits a skewed key on the big
     side and broadcasts the value table when its measured size is small.
     """
+    df = materialize(df)
     keys = [k for k, _, _ in order]
     per_value = df.groupBy(*keys).agg(F.count(F.lit(1)).alias("_peers"))
     ranked = running_totals(per_value, order, {"_upto": F.col("_peers")})

@@ -15,8 +15,8 @@ from pyspark.sql import functions as F
 
 from strata.sources.tables import read_table
 
-PLAIN_DECIMAL = r"^[+-]?[0-9]+(\.[0-9]+)?$"
-UNSIGNED_DECIMAL = r"^[0-9]+(\.[0-9]+)?$"
+PLAIN_DECIMAL = r"^[+-]?[0-9]+(\.[0-9]+)?\z"
+UNSIGNED_DECIMAL = r"^[0-9]+(\.[0-9]+)?\z"
 _NUMERIC_TYPES = ("BIGINT", "INT", "SMALLINT", "TINYINT", "DOUBLE", "FLOAT", "DECIMAL")
 
 
@@ -46,6 +46,15 @@ def _amount(v: Column, key: str = "amount") -> Column:
     )
 
 
+def _whole_document(text: Column) -> Column:
+    """The JSON value that is all of ``text``.  The parser stops after the first value, so
+    the text must also hold up inside an array and inside an object: whatever follows the
+    value breaks one of them."""
+    listed = F.try_parse_json(F.concat(F.lit("["), text, F.lit("]")))
+    named = F.try_parse_json(F.concat(F.lit('{"document":'), text, F.lit("}")))
+    return F.when(named.isNotNull(), F.try_variant_get(listed, "$[0]", "variant"))
+
+
 def parse_app_logs(logs: DataFrame) -> DataFrame:
     """One row per log row: validity and the typed fields of its JSON object.
 
@@ -54,7 +63,7 @@ def parse_app_logs(logs: DataFrame) -> DataFrame:
     captures it when the plan is analyzed.
     """
     logs.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
-    parsed = logs.select("log_id", F.try_parse_json("log_data").alias("_v"))
+    parsed = logs.select("log_id", _whole_document(F.col("log_data")).alias("_v"))
     valid = F.coalesce(_type_of(F.col("_v")).startswith("OBJECT"), F.lit(False))
     v = F.when(valid, F.col("_v"))
     items = _field(v, "items")
@@ -87,9 +96,13 @@ def app_log_action_counts(fields: DataFrame) -> DataFrame:
 
 
 ORDER_XML_SCHEMA = (
-    "customer string, items struct<item: array<struct<_VALUE: string, _price: string>>>, _corrupt_record string"
+    "_VALUE string, order array<struct<customer: string, items: array<struct<item: array<struct<_VALUE: string, "
+    "_price: string>>>>>>, _corrupt_record string"
 )
-_ROOT_IS_ORDER = r"^\s*(<\?xml[^>]*\?>\s*)?<order[\s>/]"
+#: What may stand before the root element, and after it.
+_PROLOG = r"^\s*+(?:<\?xml\s[^>]*+>)?(?:\s++|<!--[\s\S]*?-->|<\?[\s\S]*?\?>|<!DOCTYPE[^>\[]*+(?:\[[^\]]*+\]\s*+)?>)*+"
+_EPILOG = r"(?:\s++|<!--(?:[^-]|-(?!->))*+-->|<\?[^>]*+\?>)++\z"
+_ONE_ELEMENT = r"^<order(?:\s[^>]*+)?>[\s\S]*</order\s*+>\z|^<order(?:\s[^>]*+)?/>\z"
 
 
 def parse_order_xml(docs: DataFrame) -> DataFrame:
@@ -99,15 +112,16 @@ def parse_order_xml(docs: DataFrame) -> DataFrame:
     NULL documents give one row with ``valid`` false and NULL fields.
     """
     options = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": "_corrupt_record"}
-    parsed = docs.select("id", "order_data", F.from_xml("order_data", ORDER_XML_SCHEMA, options).alias("_o"))
-    valid = (
-        F.col("order_data").isNotNull()
-        & F.col("order_data").rlike(_ROOT_IS_ORDER)
-        & F.col("_o").isNotNull()
-        & F.col("_o._corrupt_record").isNull()
-    )
-    with_valid = parsed.select("id", valid.alias("valid"), "_o")
-    items = F.when(F.col("valid"), F.col("_o.items.item"))
+    # The parser reads one element and ignores what follows, so the root is wrapped in
+    # another element, in which a second root or stray text shows.
+    root = docs.select("id", F.regexp_replace(F.regexp_replace("order_data", _PROLOG, ""), _EPILOG, "").alias("_root"))
+    wrapped = F.concat(F.lit("<document>"), "_root", F.lit("</document>"))
+    parsed = root.select("id", "_root", F.from_xml(wrapped, ORDER_XML_SCHEMA, options).alias("_d"))
+    valid = F.coalesce(
+        F.col("_root").rlike(_ONE_ELEMENT) & F.col("_d._corrupt_record").isNull() & (F.size("_d.order") == 1)
+        & (F.trim(F.coalesce("_d._VALUE", F.lit(""))) == ""), F.lit(False))
+    with_valid = parsed.select("id", valid.alias("valid"), F.get("_d.order", F.lit(0)).alias("_o"))
+    items = F.when(F.col("valid"), F.flatten(F.filter("_o.items.item", lambda listed: listed.isNotNull())))
     exploded = with_valid.select(
         "id", "valid", F.when(F.col("valid"), F.trim(F.col("_o.customer"))).alias("customer_raw"),
         F.posexplode_outer(items).alias("_pos", "_item"),

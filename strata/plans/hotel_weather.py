@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from strata.functions.text import blank_to_null, iso_date, trim_spaces
 from strata.session import materialize
+from strata.sources.catalog import commit_table, create_namespaces
 from strata.sources.tables import read_table
 
 #: The declared schema of a landed report.  Anything else is rescued.
@@ -140,11 +141,12 @@ def late_corrections(raw: DataFrame) -> DataFrame:
     )
 
 
-def gold_metrics(silver: DataFrame, exact: bool = True, rsd: float = APPROX_RSD) -> DataFrame:
-    """Per (country, city, wthr_date): distinct hotels and mean/max/min/spread of avg_tmpr_c."""
-    hotels = F.count_distinct("id") if exact else F.approx_count_distinct("id", rsd)
+def gold_metrics(silver: DataFrame) -> DataFrame:
+    """Per (country, city, wthr_date): hotels and mean/max/min/spread of avg_tmpr_c.
+
+    Silver has one row per hotel and day, so counting ids counts distinct hotels."""
     agg = silver.groupBy(*GOLD_KEYS).agg(
-        hotels.cast("long").alias("num_distinct_hotels"),
+        F.count("id").alias("num_distinct_hotels"),
         F.avg("avg_tmpr_c").alias("avg_temperature_c"),
         F.max("avg_tmpr_c").alias("max_temperature_c"),
         F.min("avg_tmpr_c").alias("min_temperature_c"),
@@ -341,11 +343,7 @@ def _silver(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def gold_exact_from_dir(spark: SparkSession, data_dir: str) -> DataFrame:
-    return gold_metrics(_silver(spark, data_dir), exact=True)
-
-
-def gold_approx_from_dir(spark: SparkSession, data_dir: str) -> DataFrame:
-    return gold_metrics(_silver(spark, data_dir), exact=False)
+    return gold_metrics(_silver(spark, data_dir))
 
 
 def top_city_daily_series(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -361,8 +359,13 @@ def city_peak_hotels(spark: SparkSession, data_dir: str) -> DataFrame:
     return city_peaks(gold_exact_from_dir(spark, data_dir))
 
 
+QUARANTINED_REPORTS = "quarantine.hotel_weather_reports"
+
+
 def silver_rejects_from_dir(spark: SparkSession, data_dir: str) -> DataFrame:
-    return silver_rejects(read_table(spark, data_dir, "hotel_weather_raw"))
+    """Store the rejected reports as the table ``QUARANTINED_REPORTS`` and return it."""
+    create_namespaces(spark, ["quarantine"])
+    return spark.table(commit_table(silver_rejects(read_table(spark, data_dir, "hotel_weather_raw")), QUARANTINED_REPORTS))
 
 
 def weekly_city_metrics_from_dir(spark: SparkSession, data_dir: str) -> DataFrame:

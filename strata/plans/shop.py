@@ -83,13 +83,13 @@ def customers_without_orders(customers: DataFrame, orders: DataFrame) -> DataFra
         return out
     if facts["nulls"] > 0:
         return out.limit(0)
-    ids = orders.filter(F.col("customer_id").isNotNull()).select("customer_id")
+    ids = orders.filter(F.col("customer_id").isNotNull()).select("customer_id").distinct()
     return out.filter(F.col("customer_id").isNotNull()).join(ids, "customer_id", "left_anti")
 
 
 def customers_never_ordered(customers: DataFrame, orders: DataFrame) -> DataFrame:
     """Customers with no order, ignoring orders of unknown customers (``left_anti``)."""
-    ids = orders.filter(F.col("customer_id").isNotNull()).select("customer_id")
+    ids = orders.filter(F.col("customer_id").isNotNull()).select("customer_id").distinct()
     return customers.join(ids, "customer_id", "left_anti").select("customer_id", "customer_name", "city")
 
 
@@ -191,7 +191,7 @@ def product_sales_volume(orders: DataFrame, products: DataFrame) -> DataFrame:
 
 def unpaid_orders(orders: DataFrame, payments: DataFrame) -> DataFrame:
     """Orders with no payment (``left_anti`` against the paid order ids)."""
-    paid = payments.filter(F.col("order_id").isNotNull()).select("order_id")
+    paid = payments.filter(F.col("order_id").isNotNull()).select("order_id").distinct()
     return standardize_order_date(orders).join(paid, "order_id", "left_anti").select("order_id", "customer_id", "order_date")
 
 

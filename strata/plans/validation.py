@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from strata.functions.text import ASCII_DIGITS, UNICODE_DIGITS, ascii_digits, strip_whitespace
-from strata.session import new_run_folder
+from strata.sources.catalog import commit_table, create_namespaces
 from strata.sources.tables import read_table
 
 #: An optional sign, then decimal digits of any script with single underscores between digits.
@@ -47,17 +47,14 @@ def customer_age_validation(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def quarantine(labelled: DataFrame, path: str, status_col: str = "status", accepted: str = "accepted") -> DataFrame:
-    """Append the rows not accepted to a quarantine folder; return those rows."""
-    rejected = labelled.filter(F.col(status_col) != accepted)
-    rejected.write.mode("append").parquet(path)
-    return rejected
+QUARANTINED_AGES = "quarantine.customer_ages"
 
 
 def customer_age_validation_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Label every customer's age and append the rows not accepted to a quarantine folder."""
+    """Label every customer's age; the rows not accepted become the table ``QUARANTINED_AGES``."""
     labelled = customer_age_validation(spark, data_dir)
-    quarantine(labelled, new_run_folder(spark, "age_quarantine"))
+    create_namespaces(spark, ["quarantine"])
+    commit_table(labelled.where("status <> 'accepted'"), QUARANTINED_AGES)
     return labelled
 
 

@@ -69,8 +69,10 @@ def enforce_gates(gates: DataFrame) -> DataFrame:
     return gates
 
 
-def run_weather_batch(raw: DataFrame, target_table: str) -> dict:
-    """Clean ``raw`` and overwrite the silver table ``target_table``; return the run's audit record."""
+def run_weather_batch(raw: DataFrame, target_table: str, may_be_empty: bool = False) -> dict:
+    """Clean ``raw`` and overwrite the silver table ``target_table``; return the run's audit record.
+
+    An empty silver table is a failure, unless the input is empty too and ``may_be_empty``."""
     started = time.monotonic()
     try:
         seen = Observation("weather_in")
@@ -96,7 +98,7 @@ def run_weather_batch(raw: DataFrame, target_table: str) -> dict:
         if audit["empty_input"]:
             LOG.warning("weather batch: the input is empty")
         problems = []
-        if audit["rows_out"] == 0:
+        if audit["rows_out"] == 0 and not (audit["empty_input"] and may_be_empty):
             problems.append("silver is empty")
         if audit["null_temperature_out"]:
             problems.append("silver has NULL temperatures")
@@ -129,7 +131,7 @@ def weather_batch_clean(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def weather_batch_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    audit = run_weather_batch(read_table(spark, data_dir, "weather_raw"), _silver_table(spark))
+    audit = run_weather_batch(read_table(spark, data_dir, "weather_raw"), _silver_table(spark), may_be_empty=True)
     return spark.createDataFrame([audit], AUDIT_SCHEMA)
 
 

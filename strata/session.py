@@ -99,6 +99,18 @@ def fs_path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(hpath))
 
 
+def list_folder(spark: SparkSession, path: str) -> list[str]:
+    """Full paths of what lies directly in ``path``."""
+    hpath, fs = _hadoop_path(spark, path)
+    return [str(status.getPath()) for status in fs.listStatus(hpath)]
+
+
+def delete_own_folder(spark: SparkSession, path: str) -> None:
+    """Delete a folder that the calling run has written itself."""
+    hpath, fs = _hadoop_path(spark, path)
+    fs.delete(hpath, True)
+
+
 def materialize(df):
     """Reliable checkpoint of ``df`` into the session's shared checkpoint folder.
 

@@ -8,7 +8,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from strata.functions.text import strip_whitespace
@@ -19,12 +19,26 @@ SEPARATOR = " | "
 TIME_FORMAT = "%Y-%m-%d %H:%M:%S.%f"
 
 
+def _one_line(value: Column) -> Column:
+    r"""Line breaks as ``\n`` and ``\r``, and backslashes doubled so that both can be told apart."""
+    for plain, written in (("\\", "\\\\"), ("\n", "\\n"), ("\r", "\\r")):
+        value = F.replace(value, F.lit(plain), F.lit(written))
+    return value
+
+
+def _as_logged(value: Column) -> Column:
+    """Undo ``_one_line``; doubled backslashes wait as a character that texts don't contain."""
+    for written, plain in (("\\\\", "\0"), ("\\n", "\n"), ("\\r", "\r"), ("\0", "\\")):
+        value = F.replace(value, F.lit(written), F.lit(plain))
+    return value
+
+
 def action_lines(fields: DataFrame, run_started: dt.datetime) -> DataFrame:
     """(log_id, line) for valid rows with a user and an action; NULL time -> run start."""
     stamp = F.lit(run_started.strftime(TIME_FORMAT))
     usable = fields.filter(F.col("valid") & F.col("user").isNotNull() & F.col("action").isNotNull())
     line = F.concat_ws(SEPARATOR, F.coalesce(F.col("time_text"), stamp), F.col("user"), F.col("action"))
-    return usable.select("log_id", line.alias("line"))
+    return usable.select("log_id", _one_line(line).alias("line"))
 
 
 def append_action_log(lines: DataFrame, path: str) -> DataFrame:
@@ -39,9 +53,9 @@ def read_action_log(spark: SparkSession, path: str) -> DataFrame:
     parts = F.split(F.col("line"), r" \| ", 3)
     return lines.select(
         "line",
-        parts.getItem(0).alias("time_text"),
-        F.get(parts, 1).alias("user"),
-        F.get(parts, 2).alias("action"),
+        _as_logged(parts.getItem(0)).alias("time_text"),
+        _as_logged(F.get(parts, F.lit(1))).alias("user"),
+        _as_logged(F.get(parts, F.lit(2))).alias("action"),
     )
 
 

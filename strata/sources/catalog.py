@@ -2,9 +2,8 @@
 
 Parquet tables have no transaction log, so an overwrite that fails half-way would
 leave a damaged table.  ``commit_table`` therefore writes the complete new state to
-a staging table first (a failing job leaves the current table untouched), and only
-then swaps names with two catalog renames.  The previous version is kept under a
-``__replaced_<id>`` name rather than deleted.
+a new folder first (a failing job leaves the current table untouched), and only then
+points the table there, in one catalog call.  The files of the previous version stay.
 """
 
 from __future__ import annotations
@@ -66,19 +65,20 @@ def commit_table(df: DataFrame, name: str, violations: DataFrame | None = None)
     """Replace table ``name`` with ``df``, all or nothing.
 
     ``violations`` (rows that make the new state invalid) are checked first; any row
-    refuses the commit.  The new state is materialized in a staging table, so an
+    refuses the commit.  The new state is written to a folder of its own, so an
     error while computing it (such as a decimal overflow under ANSI mode) leaves
     ``name`` unchanged.
     """
     spark = df.sparkSession
     if violations is not None and not violations.isEmpty():
         raise ConstraintViolation(f"refusing to replace {name}: the new state violates its constraints")
-    tag = uuid.uuid4().hex[:8]
-    staging = f"{name}__staging_{tag}"
-    df.write.format("parquet").saveAsTable(staging)
+    folder = f"{new_run_folder(spark, 'tables')}/{name.rpartition('.')[2]}"
+    df.write.parquet(folder)
     if spark.catalog.tableExists(name):
-        spark.sql(f"ALTER TABLE {quote(name)} RENAME TO {quote(name + '__replaced_' + tag)}")
-    spark.sql(f"ALTER TABLE {quote(staging)} RENAME TO {quote(name)}")
+        spark.sql(f"ALTER TABLE {quote(name)} SET LOCATION '{folder}'")
+        spark.catalog.refreshTable(name)
+    else:
+        register_file_table(spark, name, folder)
     return name
 
 

@@ -166,3 +166,25 @@ def test_xml_totals_match_python(spark, request, folder):
     got = {r["id"]: (r["customer"], r["item_count"], r["priced_items"], r["total"])
            for r in order_xml_totals_from_dir(spark, data_dir).collect()}
     assert got == want
+
+
+@pytest.mark.parametrize("text, valid", [
+    ('{"user":"a"}', True), (' {"user":"a"}\n', True), ('{"user":"a"} xyz', False), ('{"user":"a"}{"user":"b"}', False),
+    ('{"user":"a"},{"user":"b"}', False), ('{"user":"a"}]', False), ('{"user":"a"}}', False), ('{"user":"a"}] }', False), ("[]", False), ("", False),
+])
+def test_only_one_complete_json_object_is_valid(spark, text, valid):  # texts made up for this test
+    row = parse_app_logs(spark.createDataFrame([(1, text)], "log_id long, log_data string")).first()
+    assert row["valid"] == valid and (row["user"] == "a") == valid
+
+
+@pytest.mark.parametrize("text, names", [
+    ("<!-- new --><order><items><item>a</item></items></order>", ["a"]),
+    ('<?xml version="1.0"?>\n<!DOCTYPE order>\n<order><items><item>a</item></items></order>\n<!-- end -->\n', ["a"]),
+    ("<order><items><item>a</item></items><items/><items><item>b</item><item>c</item></items></order>", ["a", "b", "c"]),
+    ("<order/>", [None]), ("<order><items><item>a</item></items></order> text", None), ("<order></order><order></order>", None),
+    ("<order/><other/>", None), ("<other><order/></other>", None), ("<order><items></order>", None), ("<orders/>", None),
+])
+def test_only_one_order_element_is_valid(spark, text, names):  # texts made up for this test
+    rows = parse_order_xml(spark.createDataFrame([(1, text)], "id long, order_data string")).collect()
+    assert [r["valid"] for r in rows] == [names is not None] * len(names or [1])
+    assert [r["item_name"] for r in rows] == (names or [None])

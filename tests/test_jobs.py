@@ -10,7 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from strata.plans import hotel_weather as hw
-from strata.plans import staff
+from strata.plans import staff, validation, weather_batch
 from strata.plans.quality import check_foreign_key, check_not_null, check_primary_key, check_text_bounds, check_unique
 from strata.plans.weather_batch import (
     QualityGateFailed, clean_weather, enforce_gates, quality_gates, run_weather_batch,
@@ -124,13 +124,8 @@ def test_approximate_counts_within_stated_error(spark, request, folder):
     data_dir = request.getfixturevalue(folder)
     raw = read_table(spark, data_dir, "hotel_weather_raw")
     silver = hw.silver_batch(raw)
-    approx = hw.gold_metrics(silver, exact=False).withColumnRenamed("num_distinct_hotels", "approx")
-    exact = hw.gold_metrics(silver, exact=True).select(*hw.GOLD_KEYS, "num_distinct_hotels")
-    joined = approx.join(exact, [approx[k].eqNullSafe(exact[k]) for k in hw.GOLD_KEYS])
-    err = F.abs(F.col("approx") - F.col("num_distinct_hotels")) / F.col("num_distinct_hotels")
-    stats = joined.agg(F.count(F.lit(1)), F.count_if(err <= 0.10), F.count_if(err <= 0.20)).first()
-    assert stats[0] == exact.count()
-    assert stats[1] >= 0.95 * stats[0] and stats[2] == stats[0]
+    exact = silver.groupBy(*hw.GOLD_KEYS).agg(F.count_distinct("id").alias("num_distinct_hotels"))
+    assert exact.exceptAll(hw.gold_metrics(silver).select(*exact.columns)).count() == 0
     per_city = hw.approx_hotels_per_city(raw)
     exact_city = raw.select(F.trim("country").alias("country"), F.trim("city").alias("city"), F.trim("id").alias("id")) \
         .groupBy("country", "city").agg(F.count_distinct("id").alias("n"))
@@ -200,3 +195,26 @@ def test_arrival_delay_percentiles_hold_their_rank(spark, request, folder):
             below = sum(1 for d in delays if d < v - 1e-9)
             at_or_below = sum(1 for d in delays if d <= v + 1e-9)
             assert below <= p * n + 1 and at_or_below >= p * n - 1, (key, p, v)
+
+
+def test_an_empty_batch_is_recorded_but_gives_no_table(spark, sf001, scratch):
+    read_table(spark, sf001, "weather_raw").where("false").write.parquet(os.path.join(scratch, "weather_raw.parquet"))
+    audit = weather_batch.weather_batch_audit(spark, scratch).first()
+    assert audit["empty_input"] and audit["rows_in"] == audit["rows_out"] == 0
+    with pytest.raises(weather_batch.QualityGateFailed):
+        weather_batch.weather_batch_clean(spark, scratch)
+
+
+def test_line_breaks_in_logged_values_are_kept(spark, scratch):
+    user = "a\nb\\n\r\\"  # made up for this test
+    fields = spark.createDataFrame([(1, True, user, "login", "t")], "log_id long, valid boolean, user string, action string, time_text string")
+    append_action_log(action_lines(fields, dt.datetime(2025, 1, 1)), scratch + "/log")
+    (row,) = read_action_log(spark, scratch + "/log").collect()
+    assert (row["time_text"], row["user"], row["action"]) == ("t", user, "login")
+
+
+def test_quarantine_tables_hold_the_rejected_rows(spark, sf001):
+    rejects = hw.silver_rejects_from_dir(spark, sf001)
+    assert spark.table(hw.QUARANTINED_REPORTS).count() == rejects.count() > 0
+    labelled = validation.customer_age_validation_job(spark, sf001)
+    assert spark.table(validation.QUARANTINED_AGES).count() == labelled.where("status <> 'accepted'").count() > 0

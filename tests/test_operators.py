@@ -62,10 +62,10 @@ def test_hierarchy_skips_orphans_cycles_and_self_managers(spark):
 
 
 def test_hierarchy_deep_chain_has_no_depth_limit(spark):
-    rows = [(1, None)] + [(i, i - 1) for i in range(2, 131)]
+    rows = [(1, None)] + [(i, i - 1) for i in range(2, 1001)]
     df = spark.createDataFrame(rows, "emp_id long, manager_id long")
-    got = hierarchy_levels(df, "emp_id", "manager_id", broadcast_rows=0)
-    assert got.agg(F.max("level")).first()[0] == 130
+    got = hierarchy_levels(df, "emp_id", "manager_id")
+    assert got.agg(F.max("level")).first()[0] == 1000
 
 
 @pytest.mark.parametrize(
@@ -106,6 +106,10 @@ def test_commit_is_all_or_nothing(spark):
     with pytest.raises(ConstraintViolation):
         commit_table(bad, table, violations=spark.table(table))
     assert spark.table(table).first()["v"] == Decimal("1.00")
+    broken = bad.withColumn("v", F.raise_error(F.lit("made up for this test")).cast("decimal(10,2)"))
+    with pytest.raises(Exception, match="made up"):
+        commit_table(broken, table)
+    assert spark.table(table).first()["v"] == Decimal("1.00")
     commit_table(bad, table)
     assert spark.table(table).first()["v"] == Decimal("2.00")
 
@@ -140,11 +144,7 @@ def test_upsert_generic_full_outer(spark):
     assert got == [(1, "a", None), (2, "c", 3)]
 
 
-def test_large_input_path_materializes_and_buckets(spark, salaries, monkeypatch):
-    from strata.operators import ordering
-
-    monkeypatch.setattr(ordering, "SINGLE_PARTITION_ROWS", 50)
-    monkeypatch.setattr(ordering, "ROWS_PER_BUCKET", 40)
+def test_ranks_and_row_numbers_equal_single_windows(spark, salaries):
     got = {r["emp_id"]: r["rank"] for r in rank_by(salaries, [("salary", True, False)]).collect()}
     w = Window.orderBy(F.col("salary").asc_nulls_last())
     want = {r["emp_id"]: r["rank"] for r in salaries.withColumn("rank", F.rank().over(w)).collect()}

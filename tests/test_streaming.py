@@ -1,6 +1,11 @@
 """Streaming: the streams equal the batch plans, across restarts and batch boundaries."""
 
+import base64
 import os
+import subprocess
+import sys
+import time
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -8,7 +13,7 @@ from strata.functions.pii import decrypt_columns, encrypt_columns, new_key
 from strata.plans.hotel_weather import SILVER_COLUMNS, gold_metrics, silver_batch
 from strata.sources.tables import read_table
 from strata.streaming.pipeline import (
-    Layout, read_bronze, read_gold, read_silver, run_pipeline, run_preview, run_raw_dedup, start_pipeline,
+    Layout, read_bronze, read_gold, read_silver, run_bronze, run_pipeline, run_silver, run_preview, run_raw_dedup, start_pipeline,
 )
 from tests.compare import norm
 
@@ -49,20 +54,20 @@ def test_pipeline_equals_batch_and_survives_restarts(spark, raw, scratch):
     micros = F.unix_micros(F.col("received_at").cast("timestamp"))
     cut = raw.select(micros.alias("t")).approxQuantile("t", [0.5], 0.0)[0]
     raw.filter(micros < cut).write.mode("append").parquet(landing)
-    run_pipeline(spark, landing, layout, key, exact_gold=True)
+    run_pipeline(spark, landing, layout, key)
     raw.filter(micros >= cut).write.mode("append").parquet(landing)
-    run_pipeline(spark, landing, layout, key, exact_gold=True)
+    run_pipeline(spark, landing, layout, key)
     gold_before = _rows(read_gold(spark, layout), read_gold(spark, layout).columns)
-    run_pipeline(spark, landing, layout, key, exact_gold=True)
+    run_pipeline(spark, landing, layout, key)
 
     bronze = read_bronze(spark, layout)
     assert bronze.count() == raw.count()
-    silver = decrypt_columns(read_silver(spark, layout), ["name", "address"], key, failed_col=None)
+    silver = decrypt_columns(read_silver(spark, layout), ["name", "address"], key).drop("decrypt_failed")
     expected_silver = silver_batch(raw)
     assert silver.count() == expected_silver.count()
     assert _rows(silver, SILVER_COLUMNS) == _rows(expected_silver, SILVER_COLUMNS)
     gold = read_gold(spark, layout)
-    assert _rows(gold, gold.columns) == _rows(gold_metrics(expected_silver, exact=True), gold.columns)
+    assert _rows(gold, gold.columns) == _rows(gold_metrics(expected_silver), gold.columns)
     assert _rows(gold, gold.columns) == gold_before
     assert spark.table("gold.hotel_weather_daily").count() == gold.count()
     assert spark.table("silver.hotel_weather").count() == silver.count()
@@ -130,7 +135,7 @@ def test_continuous_queries_pick_up_new_files(spark, raw, scratch):
     micros = F.unix_micros(F.col("received_at").cast("timestamp"))
     cut = raw.select(micros.alias("t")).approxQuantile("t", [0.5], 0.0)[0]
     raw.filter(micros < cut).write.mode("append").parquet(landing)
-    queries = start_pipeline(spark, landing, layout, key, exact_gold=True, interval="1 second")
+    queries = start_pipeline(spark, landing, layout, key, interval="1 second")
     try:
         for q in queries:
             q.processAllAvailable()
@@ -141,5 +146,63 @@ def test_continuous_queries_pick_up_new_files(spark, raw, scratch):
         for q in queries:
             q.stop()
     gold = read_gold(spark, layout)
-    expected = gold_metrics(silver_batch(raw), exact=True)
+    expected = gold_metrics(silver_batch(raw))
     assert _rows(gold, gold.columns) == _rows(expected, gold.columns)
+
+
+def _landing(spark, raw, scratch, n=2):
+    landing = os.path.join(scratch, "landing")
+    os.makedirs(landing)
+    for part in range(n):
+        raw.where(F.pmod(F.hash("id", "received_at"), F.lit(n)) == part).coalesce(1).write.parquet(os.path.join(scratch, f"part{part}"))
+        (file,) = [f for f in os.listdir(os.path.join(scratch, f"part{part}")) if f.endswith(".parquet")]
+        os.rename(os.path.join(scratch, f"part{part}", file), os.path.join(landing, f"{part}.parquet"))
+    return landing
+
+
+def test_a_wrong_key_stops_silver_and_the_right_one_loses_nothing(spark, raw, scratch):
+    rows = raw.limit(300)
+    landing, layout, key = _landing(spark, rows, scratch), Layout(os.path.join(scratch, "out")), new_key()
+    run_bronze(spark, landing, layout, key).awaitTermination()
+    with pytest.raises(Exception):
+        run_silver(spark, layout, new_key()).awaitTermination()
+    run_silver(spark, layout, key).awaitTermination()
+    assert read_silver(spark, layout).count() == silver_batch(rows).count() > 0
+
+
+def test_files_with_old_timestamps_are_read(spark, raw, scratch):
+    rows = raw.limit(300)
+    landing, layout = _landing(spark, rows, scratch), Layout(os.path.join(scratch, "out"))
+    ten_days_ago = time.time() - 10 * 86_400
+    os.utime(os.path.join(landing, "1.parquet"), (ten_days_ago, ten_days_ago))
+    run_bronze(spark, landing, layout, new_key()).awaitTermination()
+    assert read_bronze(spark, layout).count() == rows.count()
+
+
+def test_conflicting_types_of_an_undeclared_field_stop_the_stream(spark, raw, scratch):
+    landing = _landing(spark, raw.limit(50), scratch, 1)
+    raw.limit(5).withColumn("precip_mm", F.lit("much")).write.parquet(os.path.join(landing, "text"))
+    with pytest.raises(Exception, match="MERGE"):
+        run_bronze(spark, os.path.join(landing, "*"), Layout(os.path.join(scratch, "out")), new_key())
+
+
+def test_the_key_is_in_no_event_log(scratch):
+    """A session of its own, since the event log is set when a session starts."""
+    code = f"""
+import os
+from pyspark.sql import SparkSession, functions as F
+from strata.functions.pii import decrypt_columns, encrypt_columns
+conf = {{"spark.ui.enabled": "false", "spark.eventLog.enabled": "true", "spark.eventLog.compress": "false", "spark.eventLog.dir": {scratch!r}}}
+spark = SparkSession.builder.master("local[2]").config(map=conf).getOrCreate()
+key = bytes(range(100, 132))
+df = encrypt_columns(spark.range(9).select(F.col("id").cast("string").alias("name")), ["name"], key)
+assert decrypt_columns(df, ["name"], key).where("decrypt_failed").count() == 0
+df.write.format("noop").mode("overwrite").save()
+spark.stop()
+"""
+    root = os.path.dirname(os.path.dirname(os.path.abspath(__file__)))
+    subprocess.run([sys.executable, "-c", code], check=True, env=os.environ | {"PYTHONPATH": root}, timeout=300)
+    text = "".join(open(os.path.join(folder, f), errors="replace").read() for folder, _, files in os.walk(scratch) for f in files)
+    key = bytes(range(100, 132))
+    assert "aesEncrypt" in text or "aes_encrypt" in text.lower()
+    assert key.hex() not in text.lower() and base64.b64encode(key).decode() not in text and key.decode() not in text
