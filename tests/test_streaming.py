@@ -194,7 +194,7 @@ from pyspark.sql import SparkSession, functions as F
 from strata.functions.pii import decrypt_columns, encrypt_columns
 conf = {{"spark.ui.enabled": "false", "spark.eventLog.enabled": "true", "spark.eventLog.compress": "false", "spark.eventLog.dir": {scratch!r}}}
 spark = SparkSession.builder.master("local[2]").config(map=conf).getOrCreate()
-key = bytes(range(100, 132))
+key = bytes(range(40, 72))
 df = encrypt_columns(spark.range(9).select(F.col("id").cast("string").alias("name")), ["name"], key)
 assert decrypt_columns(df, ["name"], key).where("decrypt_failed").count() == 0
 df.write.format("noop").mode("overwrite").save()
@@ -203,6 +203,6 @@ spark.stop()
     root = os.path.dirname(os.path.dirname(os.path.abspath(__file__)))
     subprocess.run([sys.executable, "-c", code], check=True, env=os.environ | {"PYTHONPATH": root}, timeout=300)
     text = "".join(open(os.path.join(folder, f), errors="replace").read() for folder, _, files in os.walk(scratch) for f in files)
-    key = bytes(range(100, 132))
+    key = bytes(range(40, 72))
     assert "aesEncrypt" in text or "aes_encrypt" in text.lower()
     assert key.hex() not in text.lower() and base64.b64encode(key).decode() not in text and key.decode() not in text
