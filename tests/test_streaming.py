@@ -13,7 +13,7 @@ from strata.functions.pii import decrypt_columns, encrypt_columns, new_key
 from strata.plans.hotel_weather import SILVER_COLUMNS, gold_metrics, silver_batch
 from strata.sources.tables import read_table
 from strata.streaming.pipeline import (
-    Layout, read_bronze, read_gold, read_silver, run_bronze, run_pipeline, run_silver, run_preview, run_raw_dedup, start_pipeline,
+    Layout, landed_fields, read_bronze, read_gold, read_silver, run_bronze, run_pipeline, run_silver, run_preview, run_raw_dedup, start_pipeline,
 )
 from tests.compare import norm
 
@@ -183,7 +183,27 @@ def test_conflicting_types_of_an_undeclared_field_stop_the_stream(spark, raw, sc
     landing = _landing(spark, raw.limit(50), scratch, 1)
     raw.limit(5).withColumn("precip_mm", F.lit("much")).write.parquet(os.path.join(landing, "text"))
     with pytest.raises(Exception, match="MERGE"):
-        run_bronze(spark, os.path.join(landing, "*"), Layout(os.path.join(scratch, "out")), new_key())
+        run_bronze(spark, os.path.join(landing, "*"), Layout(os.path.join(scratch, "out")), new_key()).awaitTermination()
+
+
+def test_a_field_that_first_lands_while_the_stream_runs_is_rescued(spark, raw, scratch):
+    landing, layout = os.path.join(scratch, "landing"), Layout(os.path.join(scratch, "out"))
+    raw.limit(40).drop("precip_mm").write.parquet(landing)
+    query = run_bronze(spark, landing, layout, new_key(), available_now=False, interval="1 second")
+    try:
+        query.processAllAvailable()
+        later = raw.limit(30).withColumn("precip_mm", F.lit(float("nan"))).withColumn("new field", F.lit(""))
+        later.write.mode("append").parquet(landing)
+        query.processAllAvailable()
+    finally:
+        query.stop()
+    run_bronze(spark, landing, layout, new_key()).awaitTermination()
+    found = {row["field"]: row for row in landed_fields(spark, layout).collect()}
+    assert read_bronze(spark, layout).count() == 70
+    assert found["precip_mm"]["filled_rows"] == found["new field"]["filled_rows"] == 30
+    assert (found["precip_mm"]["field_type"], found["precip_mm"]["declared"]) == ("double", False)
+    assert found["received_at"]["filled_rows"] == 70 and found["received_at"]["declared"]
+    assert landed_fields(spark, Layout(os.path.join(scratch, "nothing"))).count() == 0
 
 
 def test_the_key_is_in_no_event_log(scratch):
