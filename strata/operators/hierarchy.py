@@ -33,3 +33,19 @@ def hierarchy_levels(df: DataFrame, id_col: str, parent_col: str, level_col: str
         rows = rows.drop("_new")
     levels = rows.where("_level is not null").select("_id", F.col("_level").cast("int").alias(level_col))
     return df.join(levels, df[id_col] == levels["_id"]).select(*df.columns, level_col)
+
+
+def subtree_totals(df: DataFrame, id_col: str, parent_col: str, measures: list[str]) -> DataFrame:
+    """Sums of the numbers ``measures`` over every row and all rows below it, at any depth.
+
+    ``df`` is a forest: no row is its own ancestor.  Every row holds the sums of the rows less
+    than some distance below it.  In each round it adds those of the rows just that far
+    below, and the distance doubles.  Rows without a parent in ``df`` are roots.
+    """
+    rows = materialize(df.select(F.col(id_col).alias("_id"), F.col(parent_col).alias("_up"), *measures))
+    while not rows.where("_up is not null").isEmpty():
+        added = rows.where("_up is not null").groupBy(F.col("_up").alias("_id")).agg(*[F.sum(m).alias(f"_add_{m}") for m in measures])
+        above = rows.select(F.col("_id").alias("_up"), F.col("_up").alias("_next"))
+        sums = [(F.col(m) + F.coalesce(f"_add_{m}", F.lit(0))).cast(df.schema[m].dataType).alias(m) for m in measures]
+        rows = materialize(rows.join(above, "_up", "left").join(added, "_id", "left").select("_id", F.col("_next").alias("_up"), *sums))
+    return rows.withColumnRenamed("_id", id_col).drop("_up")

@@ -154,6 +154,17 @@ def gold_metrics(silver: DataFrame) -> DataFrame:
     return agg.withColumn("temperature_difference_c", F.expr("max_temperature_c - min_temperature_c"))
 
 
+def city_anomalies(gold: DataFrame, days: int = 30, degrees: float = 7.0) -> DataFrame:
+    """City-days whose mean temperature is more than ``degrees`` from the city's mean over the
+    ``days`` calendar days before.  Days without a finite mean are left out throughout."""
+    mean = F.col("avg_temperature_c")
+    finite = gold.where(F.abs(mean) < float("inf")).select(*GOLD_KEYS, mean)  # NaN is above infinity
+    before = Window.partitionBy("country", "city").orderBy(F.unix_date("wthr_date")).rangeBetween(-days, -1)
+    trailing = finite.withColumns({"trailing_mean_c": F.avg(mean).over(before), "trailing_days": F.count(mean).over(before).cast("int")})
+    departure = F.round(mean - F.col("trailing_mean_c"), 6)
+    return trailing.withColumn("departure_c", departure).where(F.abs("departure_c") > degrees)
+
+
 def weekly_city_metrics(silver: DataFrame) -> DataFrame:
     """Per (country, city, ISO week starting Monday): distinct hotels, reporting days and temperatures.
 
@@ -346,6 +357,10 @@ def gold_exact_from_dir(spark: SparkSession, data_dir: str) -> DataFrame:
     return gold_metrics(_silver(spark, data_dir))
 
 
+def city_anomalies_from_dir(spark: SparkSession, data_dir: str) -> DataFrame:
+    return city_anomalies(gold_exact_from_dir(spark, data_dir))
+
+
 def top_city_daily_series(spark: SparkSession, data_dir: str) -> DataFrame:
     # Gold feeds both the ranking and the series; it is materialized once (reliable
     # checkpoint, one row per city and day) instead of being derived twice from raw.
@@ -447,6 +462,17 @@ SELECT country, city, wthr_date, count(DISTINCT id) AS num_distinct_hotels,
 FROM silver GROUP BY country, city, wthr_date
 """
 
+CITY_ANOMALIES_SQL = f"""
+WITH gold AS ({GOLD_EXACT_SQL}), t AS (
+  SELECT country, city, wthr_date, avg_temperature_c, avg(avg_temperature_c) OVER w AS trailing_mean_c,
+         CAST(count(*) OVER w AS INTEGER) AS trailing_days
+  FROM gold WHERE isfinite(avg_temperature_c)
+  WINDOW w AS (PARTITION BY country, city ORDER BY wthr_date RANGE BETWEEN INTERVAL 30 DAY PRECEDING AND INTERVAL 1 DAY PRECEDING)
+)
+SELECT *, round(avg_temperature_c - trailing_mean_c, 6) AS departure_c FROM t
+WHERE abs(round(avg_temperature_c - trailing_mean_c, 6)) > 7.0
+"""
+
 WEEKLY_CITY_METRICS_SQL = f"""
 WITH silver AS ({SILVER_SQL})
 SELECT country, city, CAST(date_trunc('week', wthr_date) AS DATE) AS week_start,

@@ -7,8 +7,9 @@ from decimal import Decimal
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from strata.operators.hierarchy import hierarchy_levels
+from strata.operators.hierarchy import hierarchy_levels, subtree_totals
 from strata.operators.ordering import global_row_number, rank_by, row_number_within
+from strata.session import materialize
 from strata.sources.tables import read_table
 
 EMPLOYEE_COLUMNS = ("emp_id", "emp_name", "salary", "dept_id", "manager_id", "hire_date", "skills")
@@ -200,6 +201,22 @@ def unreachable_employees(employees: DataFrame) -> DataFrame:
     return tagged.select("emp_id", "emp_name", "manager_id", reason.alias("reason"))
 
 
+def manager_org_totals(employees: DataFrame) -> DataFrame:
+    """For every manager reachable from a root: direct reports, all employees below, and their payroll.
+
+    The payroll is NULL if nobody below has a salary."""
+    reached = hierarchy_levels(employees.select("emp_id", "emp_name", "manager_id", "salary"), "emp_id", "manager_id")
+    own_pay = F.coalesce("salary", F.lit(0)).cast("decimal(28,2)")
+    staff = materialize(reached.withColumns(
+        {"heads": F.lit(1).cast("long"), "paid": F.col("salary").isNotNull().cast("long"), "pay": own_pay}))
+    totals = subtree_totals(staff, "emp_id", "manager_id", ["heads", "paid", "pay"]).select(
+        "emp_id", F.col("heads").alias("_heads"), F.col("paid").alias("_paid"), F.col("pay").alias("_pay"))
+    direct = staff.where("manager_id is not null").groupBy(F.col("manager_id").alias("emp_id")).agg(F.count("*").alias("direct_reports"))
+    payroll = F.when(F.col("_paid") > F.col("paid"), F.col("_pay") - F.col("pay")).cast("decimal(28,2)")
+    return staff.join(direct, "emp_id").join(totals, "emp_id").select(
+        "emp_id", "emp_name", "direct_reports", (F.col("_heads") - 1).alias("all_reports"), payroll.alias("payroll"))
+
+
 # ---------------------------------------------------------------- registered plans
 
 
@@ -271,6 +288,10 @@ def employee_hierarchy_levels_from_dir(spark, data_dir):
     return employee_hierarchy(_emp(spark, data_dir))
 
 
+def manager_org_totals_from_dir(spark, data_dir):
+    return manager_org_totals(_emp(spark, data_dir))
+
+
 # ---------------------------------------------------------------- reference SQL (DuckDB)
 
 EMPLOYEE_DEPARTMENTS_SQL = """
@@ -377,3 +398,18 @@ SELECT emp_id, emp_name, CAST(round(salary * 1.05, 2) AS DECIMAL(10,2)) AS salar
        dept_id, manager_id, hire_date, skills
 FROM employees
 """
+
+MANAGER_ORG_TOTALS_SQL = """
+WITH RECURSIVE tree AS (
+  SELECT emp_id, manager_id, salary FROM employees WHERE manager_id IS NULL
+  UNION ALL
+  SELECT e.emp_id, e.manager_id, e.salary FROM employees e JOIN tree t ON e.manager_id = t.emp_id
+), below AS (
+  SELECT manager_id AS boss, salary, 1 AS far FROM tree WHERE manager_id IS NOT NULL
+  UNION ALL
+  SELECT e.manager_id, b.salary, b.far + 1 FROM below b JOIN employees e ON b.boss = e.emp_id WHERE e.manager_id IS NOT NULL
+)
+SELECT e.emp_id, e.emp_name, count(*) FILTER (far = 1) AS direct_reports, count(*) AS all_reports,
+       CAST(sum(b.salary) AS DECIMAL(28,2)) AS payroll
+FROM below b JOIN employees e ON b.boss = e.emp_id GROUP BY e.emp_id, e.emp_name
+"""

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 TABLES = (
     "hotel_weather_raw", "weather_raw", "departments", "employees", "customers", "products",
-    "product_updates", "shop_orders", "payments", "store_sales", "app_logs", "orders_xml",
+    "product_updates", "shop_orders", "payments", "store_sales", "app_logs", "orders_xml", "new_hires",
 )
 
 

@@ -11,7 +11,7 @@ import duckdb
 
 TABLES = (
     "hotel_weather_raw", "weather_raw", "departments", "employees", "customers", "products",
-    "product_updates", "shop_orders", "payments", "store_sales", "app_logs", "orders_xml",
+    "product_updates", "shop_orders", "payments", "store_sales", "app_logs", "orders_xml", "new_hires",
 )
 
 

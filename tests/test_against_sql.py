@@ -3,7 +3,7 @@
 import pytest
 
 from strata.plans import hotel_weather as hw
-from strata.plans import documents, ledger, maintenance, quality, shop, staff, validation, weather_batch
+from strata.plans import customer_merge, documents, hiring, ledger, maintenance, quality, shop, staff, validation, weather_batch
 from strata.plans.catalog_jobs import sales_summary_view
 from strata.streaming.jobs import hotel_weather_stream_dedup
 from tests.compare import assert_same, duckdb_over
@@ -66,6 +66,10 @@ CASES = {
     "withdrawal_funds_check": (ledger.withdrawal_funds_check, ledger.WITHDRAWAL_FUNDS_CHECK_SQL),
     "weather_quality_gates": (weather_batch.weather_quality_gates, weather_batch.WEATHER_QUALITY_GATES_SQL),
     "silver_rejects": (hw.silver_rejects_from_dir, hw.SILVER_REJECTS_SQL),
+    "city_anomalies": (hw.city_anomalies_from_dir, hw.CITY_ANOMALIES_SQL),
+    "manager_org_totals": (staff.manager_org_totals_from_dir, staff.MANAGER_ORG_TOTALS_SQL),
+    "customer_email_merge": (customer_merge.customer_email_merge, customer_merge.CUSTOMER_EMAIL_MERGE_SQL),
+    "employee_insert_rejects": (hiring.employee_insert_rejects, hiring.EMPLOYEE_INSERT_REJECTS_SQL),
     "late_corrections": (hw.late_corrections_from_dir, hw.LATE_CORRECTIONS_SQL),
     "stream_dedup": (hotel_weather_stream_dedup, hw.STREAM_DEDUP_SQL),
 }
