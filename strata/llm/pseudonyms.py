@@ -103,18 +103,29 @@ class Pseudonymiser:
             if max(parts) > 255:
                 return None
             return ".".join(map(str, self.order.next(int.from_bytes(parts), 1 << 32, kind).to_bytes(4)))
+        return self.date(found)
+
+    def date(self, found: str) -> str | None:
+        """Between slashes the month comes first, unless that number is above 12: such dates
+        change places among themselves, so that the new ones are read the same way."""
         separator = re.search(r"\D", found)[0]
         year, month, day = map(int, found.split("-") if separator == "-" else reversed(found.split(separator)))
-        if separator == "/" and month <= 12:
-            month, day = (day, month) if day <= 12 else (month, day)
+        month_first = separator == "/" and day <= 12
+        if month_first:
+            month, day = day, month
         try:
-            ordinal = date(year, month, day).toordinal()
+            new = date(year, month, day)
         except ValueError:
             return None
-        if not FIRST_DAY <= ordinal <= LAST_DAY:
+        if not FIRST_DAY <= new.toordinal() <= LAST_DAY:
             return None
-        new = date.fromordinal(FIRST_DAY + self.order.next(ordinal - FIRST_DAY, LAST_DAY - FIRST_DAY + 1, kind))
-        return new.isoformat() if separator == "-" else new.strftime(f"%d{separator}%m{separator}%Y")
+        while True:
+            new = date.fromordinal(FIRST_DAY + self.order.next(new.toordinal() - FIRST_DAY, LAST_DAY - FIRST_DAY + 1, "date"))
+            if separator != "/" or month_first or new.day > 12:
+                break
+        if separator == "-":
+            return new.isoformat()
+        return new.strftime("%m/%d/%Y" if month_first else f"%d{separator}%m{separator}%Y")
 
     def name(self, found: str) -> str:
         """Letters for letters and digits for digits; capitals don't tell addresses apart."""

@@ -113,3 +113,14 @@ def test_pseudonyms_are_a_permutation_without_fixed_points():
     for size in (2, 10, 1000):
         new = [order.next(n, size, "kind") for n in range(size)]
         assert sorted(new) == list(range(size)) and all(a != b for a, b in enumerate(new))
+
+
+def test_dates_keep_their_order_of_day_and_month():
+    own = pseudonyms.Pseudonymiser(b"key")
+    days = [f"{a:02}/{b:02}/2001" for a in range(1, 32) for b in range(1, 32)]
+    new = {day: own.number("date", day) for day in days}
+    real = [day for day in days if new[day]]
+    assert len(real) == 365 + (365 - 12 * 12) and "12/25/2001" in real and "25/12/2001" in real and "13/13/2001" not in real
+    assert len({new[day] for day in real}) == len(real) and all(new[day] != day for day in real)
+    assert all((int(day[:2]) > 12) == (int(new[day][:2]) > 12) for day in real)
+    assert own.number("date", "2001-12-25")[:4] == own.number("date", "25.12.2001")[-4:] == new["12/25/2001"][-4:]
