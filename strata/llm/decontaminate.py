@@ -54,13 +54,19 @@ class ItemIndex:
         for n, words in enumerate(self.words):
             for term, count in zip(*np.unique(words, return_counts=True)):
                 postings[term].append((n, count * (K1 + 1) / (count + K1 * (1 - B + B * len(words) / mean))))
-        self.weights = np.zeros((-(-len(items) // BLOCK_ITEMS), len(self.terms) + 1, BLOCK_ITEMS), np.float32)
+        weights = defaultdict(lambda: defaultdict(lambda: np.zeros(BLOCK_ITEMS, np.float32)))
         for term, found in postings.items():
             rarity = np.log(1 + (len(items) - len(found) + 0.5) / (len(found) + 0.5))
             for n, weight in found:
-                self.weights[n // BLOCK_ITEMS, term, n % BLOCK_ITEMS] = rarity * weight
-        self.weights /= np.maximum(self.weights.sum(axis=1, keepdims=True), 1e-9)
-        self.highest = self.weights.max(axis=2)
+                weights[n // BLOCK_ITEMS][term][n % BLOCK_ITEMS] = rarity * weight
+        self.blocks = [self.block(weights[n]) for n in range(len(weights))]
+
+    @staticmethod
+    def block(weights: dict[int, np.ndarray]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The terms of a block, their weights for its items as shares, and the highest of each.  Row 0 is for other terms."""
+        table = np.array([np.zeros(BLOCK_ITEMS, np.float32), *weights.values()])
+        table /= np.maximum(table.sum(axis=0), 1e-9)
+        return np.array(list(weights), np.int64), table, table.max(axis=1)
 
     def number(self, words: list[str]) -> np.ndarray:
         """Number of each word's term; -1 for words of no item, 0 for what isn't a word."""
@@ -95,12 +101,16 @@ class ItemIndex:
         starts = np.flatnonzero(np.diff(query, prepend=-1))
         queries, sizes = query[starts], np.diff(np.append(starts, len(query)))
         found: dict[tuple[int, int], tuple[float, ...]] = {}
-        for block, highest in enumerate(self.highest):
-            able = np.add.reduceat(highest[term], starts) >= THRESHOLD
+        places = np.zeros(size, np.int64)
+        for block, (terms, weights, highest) in enumerate(self.blocks):
+            places[terms] = np.arange(1, len(terms) + 1)
+            place = places[term]
+            places[terms] = 0
+            able = np.add.reduceat(highest[place], starts) >= THRESHOLD
             if not able.any():
                 continue
             own = np.repeat(able, sizes)
-            scores = np.add.reduceat(self.weights[block][term[own]], offsets(sizes[able])[:-1])
+            scores = np.add.reduceat(weights[place[own]], offsets(sizes[able])[:-1])
             for row, column in zip(*np.nonzero(scores >= THRESHOLD)):
                 number, item = queries[able][row], block * BLOCK_ITEMS + int(column)
                 doc = int(np.searchsorted(first + blocks, number, "right"))

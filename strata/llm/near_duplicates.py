@@ -39,6 +39,8 @@ BANDS, BAND_PLACES = 20, 4
 PLACES = BANDS * BAND_PLACES
 #: Runs of words in a block of documents that are compared with each other.
 BLOCK_SHINGLES = 300_000
+#: Parts into which the rows of one bucket or of one document's links are dealt; bits of a long.
+PARTS = 64
 STEP = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -140,16 +142,39 @@ def confirmed(similarity: float):
     return run
 
 
+def in_parts(rows: DataFrame) -> DataFrame:
+    return rows.withColumn("part", F.pmod(F.xxhash64("node"), F.lit(PARTS)).cast("int"))
+
+
+def parts_seen():
+    """The parts in which a key has rows, as the bits of one number."""
+    return F.expr("bit_or(shiftleft(1L, part))").alias("parts")
+
+
+def meet(rows: DataFrame, facts: DataFrame, key: list[str]) -> DataFrame:
+    """``rows`` with the one row of ``facts`` for their key.  A key may hold much of the table, so
+    its facts are repeated for each part that it has rows in, and its parts are joined apart."""
+    each = F.explode(F.expr(f"filter(sequence(0, {PARTS - 1}), n -> getbit(parts, n) = 1)"))
+    return rows.join(facts.withColumn("part", each).drop("parts"), [*key, "part"]).drop("part")
+
+
+def with_bucket(members: DataFrame, condition: str, *facts) -> DataFrame:
+    """``members`` with aggregates of their bucket, where those fulfil ``condition``."""
+    members, key = in_parts(members), ["band", "bucket"]
+    return meet(members, members.groupBy(*key).agg(*facts, parts_seen()).where(condition), key)
+
+
 def components(links: DataFrame) -> DataFrame:
     """``node`` and ``component``, the smallest node that it is linked to, also through others."""
-    edges = materialize(links.select("node", "centre").union(links.select("centre", "node")).distinct())
+    edges = materialize(in_parts(links.select("node", "centre").union(links.select("centre", "node")).distinct()))
     labels = materialize(edges.groupBy("node").agg(F.least("node", F.min("centre")).alias("component")))
     while True:
-        near = edges.join(labels.withColumnRenamed("node", "centre"), "centre").groupBy("node").agg(F.min("component").alias("near"))
-        lower = labels.join(near, "node").select("node", F.least("component", "near").alias("next"), "component")
+        known = edges.groupBy("centre").agg(parts_seen()).join(labels.withColumnRenamed("node", "centre"), "centre")
+        near = meet(edges, known, ["centre"]).groupBy("node").agg(F.min("component").alias("near"))
+        lower = materialize(in_parts(labels.join(near, "node").select("node", F.least("component", "near").alias("next"), "component")))
         jumps = labels.select(F.col("node").alias("next"), F.col("component").alias("beyond"))
-        moved = materialize(lower.join(jumps, "next").select("node", F.least("next", "beyond").alias("component"),
-                                                             (F.least("next", "beyond") < F.col("component")).alias("moved")))
+        moved = materialize(meet(lower, lower.groupBy("next").agg(parts_seen()).join(jumps, "next"), ["next"]).select(
+            "node", F.least("next", "beyond").alias("component"), (F.least("next", "beyond") < F.col("component")).alias("moved")))
         labels = moved.drop("moved")
         if moved.where("moved").isEmpty():
             return labels
@@ -170,8 +195,7 @@ def duplicate_groups(docs: DataFrame, similarity: float = SIMILARITY) -> DataFra
     texts = materialize(texts.orderBy(F.asc_nulls_last("first_id")).withColumn("node", F.monotonically_increasing_id()))
 
     members = texts.select("node", "size", F.posexplode("bands").alias("band", "bucket"))
-    buckets = members.groupBy("band", "bucket").agg(F.min(F.struct("node", "size")).alias("c"), F.count("*").alias("n")).where("n > 1")
-    shared = materialize(members.join(buckets, ["band", "bucket"]).select("band", "bucket", "node", "size", "c"))
+    shared = materialize(with_bucket(members, "n > 1", F.min(F.struct("node", "size")).alias("c"), F.count("*").alias("n")).drop("n"))
     alike = F.least("size", "c.size") >= similarity * F.greatest("size", "c.size")
     pairs = shared.where(alike & (F.col("node") != F.col("c.node"))).select("node", F.col("c.node").alias("centre")).distinct()
 
@@ -196,11 +220,10 @@ def remaining_links(shared: DataFrame, texts: DataFrame, groups: DataFrame, simi
     each pair of blocks is one task's group, which returns fewer links than it has members."""
     rest = shared.where(F.col("node") != F.col("c.node")).join(groups, "node", "left").select(
         "band", "bucket", "node", "size", F.coalesce("component", "node").alias("component"))
-    open_buckets = rest.groupBy("band", "bucket").agg(
-        F.min("component").alias("least"), F.max("component").alias("most"),
-        F.ceil(F.sum("size") / BLOCK_SHINGLES).cast("int").alias("blocks")).where("least < most").drop("least", "most")
+    open_buckets = with_bucket(rest, "least < most", F.min("component").alias("least"), F.max("component").alias("most"),
+                               F.ceil(F.sum("size") / BLOCK_SHINGLES).cast("int").alias("blocks")).drop("least", "most")
     block = F.pmod(F.xxhash64("node"), "blocks").cast("int")
-    cells = rest.join(open_buckets, ["band", "bucket"]).withColumn("block", block).withColumn(
+    cells = open_buckets.withColumn("block", block).withColumn(
         "other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))).join(texts, "node")
 
     def compare(rows: pd.DataFrame) -> pd.DataFrame:

@@ -16,17 +16,17 @@ Repeated and null ids stay as they are; other columns are ignored.
 from __future__ import annotations
 
 import functools
-import os
-import tempfile
 from collections.abc import Iterable
 
 import numpy as np
 import pyarrow as pa
 import xxhash
+from pyarrow import fs
 from pyspark import SparkFiles
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from strata.session import ensure_folder, new_run_folder
 from strata.sources.tables import read_table
 
 #: (host, path, verdict)
@@ -99,10 +99,11 @@ def judge_urls(pages: DataFrame, rules: Iterable[tuple[str, str, str]] = RULES)
     name = f"url-rules-{xxhash.xxh128_hexdigest(content)}"
     context = pages.sparkSession.sparkContext
     if not any(path.endswith(name) for path in context.listFiles):
-        written = os.path.join(tempfile.mkdtemp(prefix="url-rules-"), name)
-        with open(written, "wb") as file:
+        folder = ensure_folder(pages.sparkSession, new_run_folder(pages.sparkSession, "url-rules"))
+        store, root = fs.FileSystem.from_uri(folder)
+        with store.open_output_stream(f"{root}/{name}") as file:
             file.write(content)
-        context.addFile(written)  # Spark copies it to every executor
+        context.addFile(f"{folder}/{name}")  # Spark copies it to every executor
 
     def run(batches):
         table = rule_table(SparkFiles.get(name))

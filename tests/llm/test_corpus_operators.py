@@ -6,6 +6,7 @@ import re
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from strata.llm import decontaminate, main_text, near_duplicates, nearest, url_filter, warc
 from strata.session import new_run_folder
@@ -56,6 +57,26 @@ def test_repeated_and_null_ids_and_an_empty_table(spark):
     assert near_duplicates.keep_one(docs.where("false")).count() == 0
 
 
+def test_components_of_a_star_and_a_chain(spark):
+    star = [(n, 1) for n in range(2, 3000)]
+    chain = [(n, n + 1) for n in range(5000, 5040)]
+    labels = near_duplicates.components(spark.createDataFrame(star + chain + [(2999, 4000)], "node long, centre long"))
+    expected = {n: 1 for n in [*range(1, 3000), 4000]} | {n: 5000 for n in range(5000, 5041)}
+    assert {r["node"]: r["component"] for r in labels.collect()} == expected
+
+
+def test_members_of_one_bucket_are_joined_in_parts(spark):
+    members = spark.createDataFrame([(n, 0, 0 if n < 900 else n) for n in range(1000)], "node long, band int, bucket long")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        found = near_duplicates.with_bucket(members, "n > 1", F.count("*").alias("n"))
+        assert {(r["node"], r["n"]) for r in found.collect()} == {(n, 900) for n in range(900)}
+        plan = found._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    assert re.search(r"hashpartitioning\(band#\d+, bucket#\d+L, part#\d+", plan)
+
+
 def test_signatures_estimate_weighted_similarity():
     a, b = np.arange(1, 301, dtype=np.uint64), np.arange(101, 401, dtype=np.uint64)
     a, b = np.concatenate([a, np.repeat(a[-100:], 6)]), np.concatenate([b, np.repeat(b[:100], 2)])
