@@ -26,8 +26,9 @@ from pyspark.sql import functions as F
 from strata.session import materialize
 from strata.sources.tables import read_table
 
-#: Vectors of a shard, queries of a block, and vectors of a leaf.
-SHARD_ROWS, BLOCK_ROWS, LEAF_ROWS = 8_192, 512, 256
+#: Vectors of a shard, queries of a block, and vectors of a leaf.  Every shard is sent once to
+#: each block of queries, so blocks are large.
+SHARD_ROWS, BLOCK_ROWS, LEAF_ROWS = 8_192, 4_096, 256
 FOUND = "query_id long, vec_id long, score long"
 
 
