@@ -1,4 +1,4 @@
-"""Hiring requests that the employees table cannot take."""
+"""Hiring requests: those that the employees table can take, and those that it cannot."""
 
 from __future__ import annotations
 
@@ -16,8 +16,8 @@ WHOLE_DIGITS = 8
 REJECTED_HIRES = "quarantine.hiring_requests"
 
 
-def rejected_hires(requests: DataFrame, departments: DataFrame) -> DataFrame:
-    """The requests with a value that breaks its column's declaration, and all ``rejections`` of each.
+def checked_hires(requests: DataFrame, departments: DataFrame) -> DataFrame:
+    """All requests, each with its ``rejections``: the values that break their column's declaration.
 
     Names are too long, salaries are no numbers or have too many digits, or the department
     does not exist.  NULL breaks no declaration."""
@@ -37,7 +37,18 @@ def rejected_hires(requests: DataFrame, departments: DataFrame) -> DataFrame:
     found = F.array(*[F.struct(F.lit(name).alias("column_name"), reason.alias("reason"), F.col(name).cast("string").alias("value"))
                       for name, reason in checks])
     rejections = F.filter(found, lambda one: one["reason"].isNotNull())
-    return joined.select(*requests.columns, rejections.alias("rejections")).where(F.size("rejections") > 0)
+    return joined.select(*requests.columns, rejections.alias("rejections"))
+
+
+def rejected_hires(requests: DataFrame, departments: DataFrame) -> DataFrame:
+    """The requests with at least one rejection."""
+    return checked_hires(requests, departments).where(F.size("rejections") > 0)
+
+
+def accepted_hires(requests: DataFrame, departments: DataFrame) -> DataFrame:
+    """The requests without a rejection, the typed salary as a number rounded to cents."""
+    taken = checked_hires(requests, departments).where(F.size("rejections") == 0)
+    return taken.drop("rejections").withColumn("salary", F.trim("salary").cast("decimal(10,2)"))
 
 
 def employee_insert_rejects(spark: SparkSession, data_dir: str) -> DataFrame:

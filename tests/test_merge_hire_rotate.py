@@ -5,7 +5,7 @@ import pytest
 from strata.functions.pii import decrypt_columns, encrypt_columns, new_key
 from strata.operators.hierarchy import subtree_totals
 from strata.plans.customer_merge import merge_by_email, merge_customer_tables
-from strata.plans.hiring import rejected_hires
+from strata.plans.hiring import accepted_hires, rejected_hires
 from strata.plans.key_rotation import rotate_key
 from strata.plans.staff import manager_org_totals
 from strata.sources.catalog import commit_table, run_namespace
@@ -43,6 +43,16 @@ def test_a_request_can_be_refused_for_several_values(spark):
     assert [one["column_name"] for one in row["rejections"]] == ["emp_name", "salary", "dept_id"]
 
 
+def test_accepted_requests_keep_their_values_and_round_salaries(spark):
+    typed = {" 48000 ": "48000.00", "36000.": "36000.00", "+.005": "0.01", "-1.005": "-1.01", "99999999.994": "99999999.99",
+             "0" * 50 + "7." + "4" * 60: "7.44", None: None, "n/a": "refused", "1" * 50: "refused"}
+    requests = spark.createDataFrame([(n, " é ", salary, None, 7) for n, salary in enumerate(typed)],
+                                     "request_id long, emp_name string, salary string, dept_id int, manager_id long")
+    found = accepted_hires(requests, spark.createDataFrame([(1,)], "dept_id int")).orderBy("request_id").collect()
+    assert [r["salary"] and str(r["salary"]) for r in found] == [value for value in typed.values() if value != "refused"]
+    assert {(r["emp_name"], r["dept_id"], r["manager_id"]) for r in found} == {(" é ", None, 7)}
+
+
 def test_a_key_is_replaced_whole_or_not_at_all(spark):
     rows = [("Ann ",), ("",), (None,), ("tab\té",)]  # made up for this test
     plain, old, new = spark.createDataFrame(rows, "name string"), new_key(), new_key()
