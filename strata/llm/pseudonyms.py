@@ -4,7 +4,8 @@ Card numbers (with a right check digit), telephone numbers with a country code,
 addresses, calendar dates from 1900 to 2099 and the names in e-mail addresses are
 found, and each is exchanged for another valid value of its kind: as many digits in the
 same places, a right check digit, a date that exists.  Numbers that fail the check are
-left alone.
+left alone.  Values may stand side by side: a card number is looked for in all groups of
+digits that follow each other, and a telephone number ends where another value begins.
 
 A Feistel network with a secret key puts all values of a format in an order; the
 pseudonym is the next value in that order.  So no value keeps itself, no two values
@@ -21,6 +22,7 @@ import secrets
 from collections import Counter
 from datetime import date
 from hashlib import blake2b
+from itertools import accumulate
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -32,13 +34,26 @@ from strata.sources.tables import read_table
 KINDS = ("card", "phone", "address", "date", "email")
 FIRST_DAY, LAST_DAY = date(1900, 1, 1).toordinal(), date(2099, 12, 31).toordinal()
 
+OCTET = r"(?:[01]?\d?\d|2[0-4]\d|25[0-5])"
+MONTH, DAY = r"(?:0[1-9]|1[0-2])", r"(?:0[1-9]|[12]\d|3[01])"
+#: A space or hyphen inside a number: no address, date or e-mail name begins after it.
+GAP = rf"""[ -](?!(?:{OCTET}(?:\.{OCTET}){{3}}(?!\.\d)|(?:19|20)\d\d-{MONTH}-{DAY}
+    |{DAY}[.]{MONTH}[.](?:19|20)\d\d|(?:{DAY}/{MONTH}|{MONTH}/{DAY})/(?:19|20)\d\d)(?!\w)|[\w.+-]{{1,64}}@)"""
 #: Starts with a plain set of characters, over which the search for the next number is fast.
-NUMBER = re.compile(r"""[+\d](?<!\w[+\d])(?:
-    (?<=\+)(?P<phone>\d{1,3}[ .-]?(?:\(\d{1,4}\)[ .-]?)?\d{2,4}(?:[ .-]?\d{2,4}){1,4})
-    |(?<=\d)(?:(?P<address>\d{0,2}(?:\.\d{1,3}){3}(?!\.\d))
-        |(?P<date>\d{3}-\d\d-\d\d|\d[.]\d\d[.]\d{4}|\d/\d\d/\d{4})
-        |(?P<card>(?:[ -]?\d){12,18}))
+#: ``cards`` are groups of digits, some of which may be card numbers.
+NUMBER = re.compile(rf"""[+\d](?<!\w[+\d])(?:
+    (?<=\+)(?P<phone>\d{{1,3}}[ .-]?(?:\(\d{{1,4}}\)[ .-]?)?\d{{2,4}}(?:(?:[.]|{GAP})?\d{{2,4}}){{1,4}})
+    |(?<=\d)(?:(?P<address>\d{{0,2}}(?:\.\d{{1,3}}){{3}}(?!\.\d))
+        |(?P<date>\d{{3}}-\d\d-\d\d|\d[.]\d\d[.]\d{{4}}|\d/\d\d/\d{{4}})
+        |(?P<cards>(?:(?:{GAP})?\d){{12,}}))
     )(?!\w)""", re.X)
+GROUP = re.compile(r"\d+")
+CARD_DIGITS = range(13, 20)
+DOUBLED = (0, 2, 4, 6, 8, 1, 3, 5, 7, 9)
+#: First digits and lengths that card issuers use; such a reading goes before others.
+ISSUED = re.compile(r"4\d{12}(?:\d{3})?|(?:5[1-5]|2[2-7]|35|6\d)\d{14}|3[47]\d{13}|3[0689]\d{12}")
+#: Digits of a telephone number with its country code, if a card number follows.
+PHONE_DIGITS = range(7, 16)
 EMAIL = re.compile(r"(?<![\w.+-])([\w.+-]+)@(?=[\w-]+(?:\.[\w-]+)+)")
 
 
@@ -75,6 +90,49 @@ def check_digit(digits: str) -> int:
     return -sum(d // 10 + d % 10 for d in doubled) % 10
 
 
+def card_readings(text: str) -> list[tuple[bool, int, int]]:
+    """All card numbers that groups of digits in ``text`` make together: whether an issuer
+    uses such numbers, begin and end.  They may overlap."""
+    groups = [m.span() for m in GROUP.finditer(text)]
+    digits = "".join(str(int(c)) for c in text if c.isdecimal())
+    # Luhn sums up to each digit, with the digits at even or at odd places doubled.
+    sums = [[0, *accumulate(DOUBLED[int(d)] if n % 2 == odd else int(d) for n, d in enumerate(digits))] for odd in (0, 1)]
+    ends = [0, *accumulate(end - start for start, end in groups)]
+    found = []
+    for n, (start, _) in enumerate(groups):
+        first = ends[n]
+        for m in range(n + 1, len(ends)):
+            last = ends[m]
+            if last - first >= CARD_DIGITS.stop:
+                break
+            if last - first >= CARD_DIGITS.start and (sums[last % 2][last] - sums[last % 2][first]) % 10 == 0:
+                found.append((bool(ISSUED.fullmatch(digits, first, last)), start, groups[m - 1][1]))
+    return found
+
+
+def card_places(text: str) -> list[tuple[int, int]]:
+    """Begin and end of the card numbers in ``text``, none of which overlap."""
+    taken: list[tuple[int, int]] = []
+    used = bytearray(len(text))
+    for _, start, end in sorted(card_readings(text), key=lambda one: (not one[0], one[1], -one[2])):
+        if not any(used[start:end]):
+            used[start:end] = b"\1" * (end - start)
+            taken.append((start, end))
+    return sorted(taken)
+
+
+def phone_end(text: str, start: int, end: int) -> int:
+    """Where a telephone number ends that was found from ``start`` to ``end``: before a card number, if one begins inside."""
+    digits, ends = 0, []
+    for group in GROUP.finditer(text, start, end):
+        if digits in PHONE_DIGITS and text[group.start() - 1] in " -":
+            following = NUMBER.match(text, group.start())
+            if following and following.lastgroup == "cards":
+                ends += [(issued, group.start() - 1) for issued, begin, _ in card_readings(following[0]) if begin == 0]
+        digits += len(group[0])
+    return max(ends)[1] if ends else end
+
+
 def filled(pattern: str, digits: str) -> str:
     """``pattern`` with its digits replaced, one by one."""
     new = iter(digits)
@@ -145,17 +203,28 @@ class Pseudonymiser:
 
     def replace(self, text: str) -> tuple[str, Counter]:
         seen: Counter = Counter()
-
-        def number(match: re.Match) -> str:
-            new = self.number(match.lastgroup, match[0])
-            seen[match.lastgroup] += new is not None
-            return match[0] if new is None else new
+        parts, done = [], 0
 
         def name(match: re.Match) -> str:
             seen["email"] += 1
             return self.name(match[1]) + "@"
 
-        text = NUMBER.sub(number, text)
+        while match := NUMBER.search(text, done):
+            kind, (start, end) = match.lastgroup, match.span()
+            places = [(start, end)]
+            if kind == "cards":
+                kind, places = "card", [(start + a, start + b) for a, b in card_places(match[0])]
+            elif kind == "phone":
+                places = [(start, end := phone_end(text, start, end))]
+            for a, b in places:
+                new = self.number(kind, text[a:b])
+                if new is not None:
+                    seen[kind] += 1
+                    parts += [text[done:a], new]
+                    done = b
+            parts.append(text[done:end])
+            done = end
+        text = "".join(parts) + text[done:]
         return (EMAIL.sub(name, text) if "@" in text else text), seen
 
 

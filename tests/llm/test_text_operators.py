@@ -108,6 +108,23 @@ def test_pseudonyms_keep_formats_and_links(spark):
     assert pseudonyms.pseudonymise(documents(spark, []), b"key").count() == 0
 
 
+def test_values_side_by_side_are_replaced_as_if_alone():
+    own = pseudonyms.Pseudonymiser(b"key")
+    values = [  # made up for this test
+        "4111 1111 1111 1111", "5500-0000-0000-0004", "3782 822463 10005", "4111111111111111", "+1 (843) 555-7672", "+44 20 7946 0958", "+498912345678",
+        "170.106.47.218", "8.8.8.8", "2024-03-05", "05.03.2024", "12/25/2001", "25/12/2001", "12ann.lee@example.com", "ann7@example.com"]
+    for first in values:
+        for second in values:
+            (a, seen), (b, more) = own.replace(first), own.replace(second)
+            assert a != first and own.replace(f"{first} {second}") == (f"{a} {b}", seen + more), (first, second)
+    for card in values[:4]:
+        new = own.replace(card)[0]
+        for text in ("{} 12/26", "{} 123", "12 {}", "12/26 {} 123", "no 7 {} 7th", "{}-1"):
+            assert own.replace(text.format(card))[0] == text.format(new), (text, card)
+    for text in ("1234 5678 9012 3456 12/26", "1 2 3 4 5", "4111111111111112 12"):
+        assert own.replace(text)[0] == text
+
+
 def test_pseudonyms_are_a_permutation_without_fixed_points():
     order = pseudonyms.Permutation(hashlib.sha256(b"test").digest())
     for size in (2, 10, 1000):
