@@ -1,7 +1,8 @@
 """Documents that contain items of a benchmark.
 
 Test items make an inverted index with BM25 weights, each item's weights divided by their
-sum, so that a score is the share of the item that a passage covers.  Items are kept in
+sum, so that a score is the share of the item that a passage covers.  How rare a word is and
+how long items are is counted over the whole benchmark.  Items are kept in
 blocks with the highest weight of each word in each block.  Every document is cut into
 overlapping passages, long enough to hold any item whole.  A passage is a query: blocks
 whose highest weights cannot add up to the threshold are skipped (block-max WAND), and
@@ -18,6 +19,7 @@ from __future__ import annotations
 
 import re
 from collections import defaultdict
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
@@ -27,6 +29,7 @@ from pyspark.sql import functions as F
 
 from strata.llm.arrow_batches import bounded_slices, offsets
 from strata.llm.words import SHINGLE_WORDS, numbered_words
+from strata.session import materialize
 from strata.sources.tables import read_table
 
 #: Share of an item's BM25 weight that a passage must cover, and of its runs of words.
@@ -39,25 +42,33 @@ NO_WORD = re.compile(r"\W+")
 SLICE_BYTES = 1_000_000
 
 
+@dataclass
+class Statistics:
+    """Of the whole benchmark: items with words, their mean length, and in how many of them a word is."""
+
+    items: int
+    mean_words: float
+    items_with: dict[str, int]
+
+
 class ItemIndex:
     """Items of similar length: none is longer than ``stride`` words."""
 
-    def __init__(self, items: list[tuple[int, list[str], int]], stride: int):
+    def __init__(self, items: list[tuple[int, list[str], int]], stride: int, whole: Statistics):
         self.stride = stride
         items = sorted(items, key=lambda item: len(item[1]))
         self.items = [item_id for item_id, _, _ in items]
         self.terms = {word: n for n, word in enumerate(sorted({w for _, words, _ in items for w in words}), 1)}
         self.words = [[self.terms[w] for w in words] for _, words, _ in items]
         self.answers = [start for _, _, start in items]
-        mean = sum(map(len, self.words)) / len(items)
         postings = defaultdict(list)
         for n, words in enumerate(self.words):
             for term, count in zip(*np.unique(words, return_counts=True)):
-                postings[term].append((n, count * (K1 + 1) / (count + K1 * (1 - B + B * len(words) / mean))))
+                postings[term].append((n, count * (K1 + 1) / (count + K1 * (1 - B + B * len(words) / whole.mean_words))))
         weights = defaultdict(lambda: defaultdict(lambda: np.zeros(BLOCK_ITEMS, np.float32)))
-        for term, found in postings.items():
-            rarity = np.log(1 + (len(items) - len(found) + 0.5) / (len(found) + 0.5))
-            for n, weight in found:
+        for word, term in self.terms.items():
+            rarity = np.log(1 + (whole.items - whole.items_with[word] + 0.5) / (whole.items_with[word] + 0.5))
+            for n, weight in postings[term]:
                 weights[n // BLOCK_ITEMS][term][n % BLOCK_ITEMS] = rarity * weight
         self.blocks = [self.block(weights[n]) for n in range(len(weights))]
 
@@ -121,23 +132,45 @@ class ItemIndex:
         return found
 
 
-def build_indexes(items: list[tuple[int, str | None]]) -> list[ItemIndex]:
+def item_words(text: str | None) -> tuple[list[str], list[str]]:
+    """The words of an item's question and of its answer."""
+    question, _, answer = (text or "").strip().rpartition("\n")
+    return tuple([w for w in (NO_WORD.sub("", w) for w in part.lower().split()) if w] for part in (question, answer))
+
+
+def build_indexes(items: list[tuple[int, str | None]], whole: Statistics) -> list[ItemIndex]:
     """One index for each doubling of length, so that passages fit their items."""
     by_stride = defaultdict(list)
     for item_id, text in items:
-        question, _, answer = (text or "").strip().rpartition("\n")
-        parts = [[w for w in (NO_WORD.sub("", w) for w in part.lower().split()) if w] for part in (question, answer)]
+        parts = item_words(text)
         if words := parts[0] + parts[1]:
             by_stride[max(64, 1 << (len(words) - 1).bit_length())].append((item_id, words, len(parts[0])))
-    return [ItemIndex(group, stride) for stride, group in sorted(by_stride.items())]
-
-
-def item_groups(benchmark: DataFrame, most: int = INDEX_ITEMS):
-    """All items, in groups of about ``most``, each small enough to be sent to the executors."""
-    groups = -(-max(benchmark.count(), 1) // most)
+    return [ItemIndex(group, stride, whole) for stride, group in sorted(by_stride.items())]
+
+
+def item_indexes(benchmark: DataFrame):
+    """Indexes of all items, in groups of about ``INDEX_ITEMS``, each small enough to be sent to the executors."""
+    groups = -(-max(benchmark.count(), 1) // INDEX_ITEMS)
+    group = F.pmod(F.xxhash64("item_id", "text"), F.lit(groups)).cast("int")
+    items = benchmark.select("item_id", "text", group.alias("part")).distinct()
+
+    def count(batches):
+        for part in bounded_slices(batches, "text", SLICE_BYTES):
+            words = [question + answer for question, answer in map(item_words, part.column("text").to_pylist())]
+            yield pa.RecordBatch.from_arrays(
+                [part.column("part"), pa.array(map(len, words), pa.int64()), pa.array([list(set(own)) for own in words], pa.list_(pa.string()))],
+                ["part", "n_words", "words"])
+
+    counted = items.mapInArrow(count, "part int, n_words long, words array<string>").where("n_words > 0")
+    total, mean = counted.agg(F.count("*"), F.avg("n_words")).first()
+    words = counted.select("part", F.explode("words").alias("word")).groupBy("word").agg(
+        F.count("*").alias("n"), F.collect_set("part").alias("parts"))
+    if groups > 1:
+        words = materialize(words)
     for n in range(groups):
-        own = benchmark.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(groups)) == n)
-        yield [(row["item_id"], row["text"]) for row in own.select("item_id", "text").distinct().collect()]
+        own = words.where(F.array_contains("parts", n)).select("word", "n").collect()
+        yield build_indexes([(row["item_id"], row["text"]) for row in items.where(F.col("part") == n).collect()],
+                            Statistics(total, mean, dict(map(tuple, own))))
 
 
 def find_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
@@ -145,8 +178,8 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     shares of the item, its question and its answer that are there."""
     spark, found = docs.sparkSession, None
     names = ["score", "overlap", "question_overlap", "answer_overlap"]
-    for items in item_groups(benchmark):
-        shared = spark.sparkContext.broadcast(build_indexes(items))
+    for indexes in item_indexes(benchmark):
+        shared = spark.sparkContext.broadcast(indexes)
 
         def run(batches, shared=shared):
             for part in bounded_slices(batches, "text", SLICE_BYTES):
@@ -166,8 +199,8 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
 
 def drop_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """``docs`` without the documents that contain an item."""
-    for items in item_groups(benchmark):
-        shared = docs.sparkSession.sparkContext.broadcast(build_indexes(items))
+    for indexes in item_indexes(benchmark):
+        shared = docs.sparkSession.sparkContext.broadcast(indexes)
 
         def run(batches, shared=shared):
             for part in bounded_slices(batches, "text", SLICE_BYTES):

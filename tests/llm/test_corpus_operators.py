@@ -113,6 +113,29 @@ def test_leaks_of_short_long_and_empty_items(spark):
     assert decontaminate.drop_leaks(docs.where("false"), items).count() == 0
 
 
+def test_leaks_and_scores_do_not_depend_on_how_items_are_grouped(spark, sf001, monkeypatch):
+    docs, items = (read_table(spark, sf001, name) for name in ("documents", "benchmark"))
+    long = spark.createDataFrame([(10_000, " ".join(f"word{n}" for n in range(700))), (10_001, None)], "item_id long, text string")
+    items = items.select("item_id", "text").union(long)
+    found = lambda: {(r["doc_id"], r["item_id"]): r["score"] for r in decontaminate.find_leaks(docs, items).collect()}
+    whole = found()
+    monkeypatch.setattr(decontaminate, "INDEX_ITEMS", 20)
+    parts = found()
+    assert whole and parts.keys() == whole.keys()
+    assert all(abs(parts[pair] - score) < 1e-5 for pair, score in whole.items())
+
+
+def test_scores_weigh_words_by_the_whole_benchmark(spark):
+    words = [f"word{n}" for n in range(30)]
+    texts = [" ".join(words), "word29 " * 5 + " ".join(f"long{n}" for n in range(200)), "word29 and word1", "other words"]
+    items = spark.createDataFrame(list(enumerate(texts)), "item_id long, text string")
+    docs = spark.createDataFrame([(1, " ".join(words[:-1]))], "doc_id long, text string")
+    rarity = lambda word: np.log(1 + (4 - n + 0.5) / (n + 0.5)) if (n := sum(word in text.split() for text in texts)) else 0
+    weights = [rarity(word) for word in words]  # each word is there once, so length and count weigh them alike
+    (found,) = decontaminate.find_leaks(docs, items).collect()
+    assert found["item_id"] == 0 and abs(found["score"] - sum(weights[:-1]) / sum(weights)) < 1e-5
+
+
 def test_nearest_equals_comparing_all_vectors(spark, monkeypatch):
     monkeypatch.setattr(nearest, "SHARD_ROWS", 300)
     monkeypatch.setattr(nearest, "BLOCK_ROWS", 20)
