@@ -21,8 +21,12 @@ TELLING_CHARS = 200
 
 def known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drops texts without letters, and longer ones whose language can't be told.  Short texts
-    between two languages stay, since little speaks for either."""
-    found = language_id.identify(docs, language_id.train(docs.where(~language_id.held_out())))
+    between two languages stay, since little speaks for either.  If no text has a known
+    language to learn from, all texts with letters stay."""
+    model = language_id.train(docs.where(~language_id.held_out()))
+    if not model.languages:
+        return docs.where(F.col("text").rlike(r"\p{L}"))
+    found = language_id.identify(docs, model)
     unclear = (F.col("lang_pred") == language_id.UNDETERMINED) | F.col("lang_ambiguous") & (F.length("text") >= TELLING_CHARS)
     return found.where(~unclear).select(docs.columns)
 

@@ -212,6 +212,15 @@ def test_main_text_of_odd_pages(spark):
     assert main_text.extract_pages(pages.where("false"), main_text.learn_costs(pages.where("false"))).count() == 0
 
 
+def test_texts_with_letters_stay_if_no_language_is_known(spark):
+    import corpus_pipeline
+
+    docs = spark.createDataFrame([(1, "a plain text", None), (2, "Текст " * 100, None), (3, "12 34 !", None), (4, "", None), (5, None, None), (None, "é", None)],
+                                 "doc_id long, text string, lang string")
+    kept = corpus_pipeline.known_language(spark, docs, "")
+    assert kept.columns == docs.columns and {r["doc_id"] for r in kept.collect()} == {1, 2, None}
+
+
 def test_pipeline_over_odd_tables(spark, odd):
     import corpus_pipeline
 
