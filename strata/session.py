@@ -99,6 +99,12 @@ def fs_path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(hpath))
 
 
+def is_folder(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` exists and is a folder."""
+    hpath, fs = _hadoop_path(spark, path)
+    return bool(fs.isDirectory(hpath))
+
+
 def list_folder(spark: SparkSession, path: str) -> list[str]:
     """Full paths of what lies directly in ``path``."""
     hpath, fs = _hadoop_path(spark, path)

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from strata.functions.pii import decrypt_columns, encrypt_columns, new_key
 from strata.plans.hotel_weather import SILVER_COLUMNS, gold_metrics, silver_batch
 from strata.sources.tables import read_table
+from strata.streaming import jobs
 from strata.streaming.pipeline import (
     Layout, landed_fields, read_bronze, read_gold, read_silver, run_bronze, run_pipeline, run_silver, run_preview, run_raw_dedup, start_pipeline,
 )
@@ -226,3 +227,13 @@ spark.stop()
     key = bytes(range(40, 72))
     assert "aesEncrypt" in text or "aes_encrypt" in text.lower()
     assert key.hex() not in text.lower() and base64.b64encode(key).decode() not in text and key.decode() not in text
+
+
+def test_streams_read_a_table_of_part_files(spark, sf001, scratch):
+    raw = read_table(spark, sf001, "hotel_weather_raw").limit(300)
+    raw.repartition(3).write.parquet(os.path.join(scratch, "hotel_weather_raw.parquet"))
+    assert jobs.hotel_weather_bronze_ingest(spark, scratch).count() == 300
+    assert jobs.hotel_weather_stream_preview(spark, scratch).count() == 300
+    assert 0 < jobs.hotel_weather_stream_dedup(spark, scratch).count() <= 300
+    assert jobs.hotel_weather_silver_clean(spark, scratch).count() > 0
+    assert jobs.hotel_weather_gold_metrics(spark, scratch).count() > 0
