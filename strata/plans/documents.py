@@ -47,12 +47,13 @@ def _amount(v: Column, key: str = "amount") -> Column:
 
 
 def _whole_document(text: Column) -> Column:
-    """The JSON value that is all of ``text``.  The parser stops after the first value, so
-    the text must also hold up inside an array and inside an object: whatever follows the
-    value breaks one of them."""
+    """The JSON value that is all of ``text``.  The parser stops after the first value, so the
+    text must hold up as the only element of an array.  Only a ``]`` in it could close that
+    array early; such a text must hold up inside an object too."""
     listed = F.try_parse_json(F.concat(F.lit("["), text, F.lit("]")))
     named = F.try_parse_json(F.concat(F.lit('{"document":'), text, F.lit("}")))
-    return F.when(named.isNotNull(), F.try_variant_get(listed, "$[0]", "variant"))
+    alone = F.try_variant_get(listed, "$[1]", "variant").isNull() & (~F.contains(text, F.lit("]")) | named.isNotNull())
+    return F.when(alone, F.try_variant_get(listed, "$[0]", "variant"))
 
 
 def parse_app_logs(logs: DataFrame) -> DataFrame:
@@ -63,7 +64,9 @@ def parse_app_logs(logs: DataFrame) -> DataFrame:
     captures it when the plan is analyzed.
     """
     logs.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
-    parsed = logs.select("log_id", _whole_document(F.col("log_data")).alias("_v"))
+    # As the element of a generated array the document is parsed once; otherwise each filter on a
+    # field would parse it again.
+    parsed = logs.select("log_id", F.explode_outer(F.array(_whole_document(F.col("log_data")))).alias("_v"))
     valid = F.coalesce(_type_of(F.col("_v")).startswith("OBJECT"), F.lit(False))
     v = F.when(valid, F.col("_v"))
     items = _field(v, "items")
@@ -111,7 +114,7 @@ def parse_order_xml(docs: DataFrame) -> DataFrame:
     A document is valid when it is well-formed XML with root ``order``.  Invalid and
     NULL documents give one row with ``valid`` false and NULL fields.
     """
-    options = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": "_corrupt_record"}
+    options = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": "_corrupt_record", "ignoreSurroundingSpaces": "false"}
     # The parser reads one element and ignores what follows, so the root is wrapped in
     # another element, in which a second root or stray text shows.
     root = docs.select("id", F.regexp_replace(F.regexp_replace("order_data", _PROLOG, ""), _EPILOG, "").alias("_root"))
@@ -126,7 +129,7 @@ def parse_order_xml(docs: DataFrame) -> DataFrame:
         "id", "valid", F.when(F.col("valid"), F.trim(F.col("_o.customer"))).alias("customer_raw"),
         F.posexplode_outer(items).alias("_pos", "_item"),
     )
-    price_text = F.trim(F.col("_item._price"))
+    price_text = F.col("_item._price")
     price = F.when(price_text.rlike(UNSIGNED_DECIMAL), price_text.try_cast("decimal(12,2)"))
     return exploded.select(
         "id",

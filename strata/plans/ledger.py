@@ -9,11 +9,17 @@ Rules, applied per user in log order from an opening balance of 0:
 * a NULL amount is rejected; rejected rows change nothing.
 
 A rejection depends on earlier rejections, so a running sum cannot express the
-balance.  The replay is therefore a sequential fold per user, run in parallel over
-users: rows are hash-partitioned by user and sorted within partitions (the sort
-spills to disk), then one ``mapInPandas`` pass streams through each partition in
-Arrow batches, carrying only the current user's balance across batch boundaries.
-Memory stays bounded however many rows one user has.
+balance.  It bounds it, though: a rejection leaves a balance higher than an accepted
+withdrawal would, and no balance is ever negative.  So a balance is at least the running
+sum of all amounts since any earlier row.
+
+The log is cut into ranges of log ids, and each user's rows in a range into chunks.  A chunk
+is summarised by its net change and by the smallest opening balance at which none of its
+withdrawals fails.  If the bound reaches that, the chunk needs no replay: its rows take
+running sums, in as many tasks as there are ranges.  Only the chunks that may open below it
+are replayed row by row, per user and in order, and each other chunk is one step between
+them.  That pass streams through sorted rows and holds one balance, so its memory is bounded
+however many rows a user has.
 """
 
 from __future__ import annotations
@@ -25,44 +31,40 @@ import sys
 
 import pandas as pd
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from strata.plans.documents import APP_LOG_FIELDS_SQL, parse_app_logs
+from strata.session import materialize
 from strata.sources.tables import read_table
 
 # Functions of this module run in Python workers; ship them by value so executors
 # need no installed copy of the package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-REPLAY_SCHEMA = (
-    "log_id long, user string, action string, amount decimal(18,2), "
-    "balance_before decimal(28,2), balance_after decimal(28,2), accepted boolean, status string"
-)
+#: Rows of one user that are summarised together.
+CHUNK_ROWS = 512
+MONEY = "decimal(28,2)"
+STEPS = f"user string, chunk long, log_id long, action string, amount {MONEY}"
 
 
-def _fold(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+def _balances(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """Adds to each row the balance before it.  Rows come by user and in order; those of the
+    action ``chunk`` change the balance by their amount."""
     user, balance = None, Decimal(0)
     for batch in batches:
-        before, after, accepted, status = [], [], [], []
+        before = []
         for u, action, amount in zip(batch["user"], batch["action"], batch["amount"]):
             if u != user:
                 user, balance = u, Decimal(0)
             before.append(balance)
-            if amount is None or (isinstance(amount, float) and amount != amount):
-                ok, why = False, "invalid_amount"
-            elif action == "deposit":
-                ok, why = amount > 0, ("ok" if amount > 0 else "invalid_amount")
-            elif amount > balance:
-                ok, why = False, "insufficient_funds"
-            else:
-                ok, why = True, "ok"
-            if ok:
-                balance = balance + amount if action == "deposit" else balance - amount
-            after.append(balance)
-            accepted.append(ok)
-            status.append(why)
-        yield batch.assign(balance_before=before, balance_after=after, accepted=accepted, status=status)
+            if amount is None:
+                continue
+            if action == "withdraw":
+                balance -= amount if amount <= balance else 0
+            elif action == "chunk" or amount > 0:
+                balance += amount
+        yield batch.assign(balance_before=before)
 
 
 def ledger_events(fields: DataFrame) -> DataFrame:
@@ -72,12 +74,53 @@ def ledger_events(fields: DataFrame) -> DataFrame:
     ).select("log_id", "user", "action", "amount")
 
 
-def replay_ledger(events: DataFrame, partitions: int | None = None) -> DataFrame:
+def summarise_chunks(events: DataFrame, partitions: int | None = None, chunk_rows: int = CHUNK_ROWS) -> DataFrame:
+    """Events with their chunk (the log id that it begins with), the sum of its changes before
+    the row if no withdrawal fails, and whether that is certain."""
+    ranged = materialize(events).repartitionByRange(*([partitions] if partitions else []), "log_id")
+    placed = materialize(ranged.withColumn("range", F.spark_partition_id()))
+    amount = F.coalesce("amount", F.lit(0)).cast(MONEY)
+    change = F.when(F.col("action") == "withdraw", -amount).otherwise(F.greatest(amount, F.lit(0))).cast(MONEY)
+    in_range = Window.partitionBy("user", "range").orderBy("log_id")
+    numbered = placed.withColumns({"change": change, "part": F.floor((F.row_number().over(in_range) - 1) / chunk_rows)})
+    in_chunk = Window.partitionBy("user", "range", "part").orderBy("log_id")
+    earlier = in_chunk.rowsBetween(Window.unboundedPreceding, -1)
+    rows = materialize(numbered.select(
+        *events.columns, "change", F.first("log_id").over(in_chunk).alias("chunk"),
+        F.coalesce(F.sum("change").over(earlier), F.lit(0)).cast(MONEY).alias("moved")))
+
+    needed = F.max(F.when(F.col("action") == "withdraw", F.col("amount") - F.col("moved")))
+    chunks = rows.groupBy("user", "chunk").agg(
+        F.sum("change").alias("net"), needed.alias("needed"), F.min(F.col("moved") + F.col("change")).alias("lowest"))
+    before = Window.partitionBy("user").orderBy("chunk").rowsBetween(Window.unboundedPreceding, -1)
+    opened = chunks.withColumn("opening_sum", F.coalesce(F.sum("net").over(before), F.lit(0)))
+    lowest = F.least(F.min(F.col("opening_sum") + F.col("lowest")).over(before), F.lit(0))
+    certain = F.coalesce(F.col("needed") <= F.col("opening_sum") - lowest, F.col("needed").isNull())
+    chunks = opened.select(F.col("user").alias("of_user"), F.col("chunk").alias("of_chunk"), "net", certain.alias("certain"))
+    return rows.join(chunks, (F.col("user") == F.col("of_user")) & (F.col("chunk") == F.col("of_chunk"))).drop("of_user", "of_chunk")
+
+
+def replay_ledger(events: DataFrame, partitions: int | None = None, chunk_rows: int = CHUNK_ROWS) -> DataFrame:
     """Every counted row with the balance before and after it and its decision."""
-    spark = events.sparkSession
-    n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    ordered = events.repartition(n, "user").sortWithinPartitions("user", "log_id")
-    return ordered.mapInPandas(_fold, REPLAY_SCHEMA)
+    rows = materialize(summarise_chunks(events, partitions, chunk_rows))
+    steps = rows.where("not certain").select("user", "chunk", "log_id", "action", F.col("amount").cast(MONEY)).unionByName(
+        rows.where("certain and log_id = chunk").select("user", "chunk", "log_id", F.lit("chunk").alias("action"), F.col("net").cast(MONEY).alias("amount")))
+    ordered = steps.repartition(*([partitions] if partitions else []), "user").sortWithinPartitions("user", "log_id")
+    walked = materialize(ordered.mapInPandas(_balances, f"{STEPS}, balance_before {MONEY}"))
+
+    replayed = walked.where("action != 'chunk'").select(*events.columns, "balance_before")
+    openings = walked.where("action = 'chunk'").select(F.col("chunk").alias("of_chunk"), F.col("user").alias("of_user"), "balance_before")
+    summed = rows.where("certain").join(openings, (F.col("user") == F.col("of_user")) & (F.col("chunk") == F.col("of_chunk")))
+    summed = summed.select(*events.columns, (F.col("balance_before") + F.col("moved")).alias("balance_before"))
+
+    amount, before = F.col("amount"), F.col("balance_before").cast(MONEY)
+    withdrawal = F.col("action") == "withdraw"
+    status = F.when(amount.isNull() | ~withdrawal & (amount <= 0), "invalid_amount").when(
+        withdrawal & (amount > before), "insufficient_funds").otherwise("ok")
+    after = F.when(F.col("status") != "ok", before).when(withdrawal, before - amount).otherwise(before + amount)
+    return replayed.unionByName(summed).withColumn("status", status).select(
+        "log_id", "user", "action", amount.cast("decimal(18,2)").alias("amount"), before.alias("balance_before"),
+        after.cast(MONEY).alias("balance_after"), (F.col("status") == "ok").alias("accepted"), "status")
 
 
 def closing_balances(replayed: DataFrame) -> DataFrame:

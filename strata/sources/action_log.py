@@ -20,17 +20,8 @@ TIME_FORMAT = "%Y-%m-%d %H:%M:%S.%f"
 
 
 def _one_line(value: Column) -> Column:
-    r"""Line breaks as ``\n`` and ``\r``, and backslashes doubled so that both can be told apart."""
-    for plain, written in (("\\", "\\\\"), ("\n", "\\n"), ("\r", "\\r")):
-        value = F.replace(value, F.lit(plain), F.lit(written))
-    return value
-
-
-def _as_logged(value: Column) -> Column:
-    """Undo ``_one_line``; doubled backslashes wait as a character that texts don't contain."""
-    for written, plain in (("\\\\", "\0"), ("\\n", "\n"), ("\\r", "\r"), ("\0", "\\")):
-        value = F.replace(value, F.lit(written), F.lit(plain))
-    return value
+    """Line breaks as the symbols for them; everything else stands as it is."""
+    return F.translate(value, "\n\r", "\u2424\u240d")
 
 
 def action_lines(fields: DataFrame, run_started: dt.datetime) -> DataFrame:
@@ -53,9 +44,9 @@ def read_action_log(spark: SparkSession, path: str) -> DataFrame:
     parts = F.split(F.col("line"), r" \| ", 3)
     return lines.select(
         "line",
-        _as_logged(parts.getItem(0)).alias("time_text"),
-        _as_logged(F.get(parts, F.lit(1))).alias("user"),
-        _as_logged(F.get(parts, F.lit(2))).alias("action"),
+        parts.getItem(0).alias("time_text"),
+        F.get(parts, F.lit(1)).alias("user"),
+        F.get(parts, F.lit(2)).alias("action"),
     )
 
 

@@ -93,7 +93,7 @@ def _expected_items(doc_id, text):
         p = it.get("price")
         price = None
         if p is not None:
-            t = p.strip()
+            t = p
             if t.replace(".", "", 1).isdigit() and not t.startswith(".") and not t.endswith("."):
                 price = Decimal(t).quantize(Decimal("0.01"))
         out.append((doc_id, True, customer, i, (it.text or "").strip() if it.text is not None else None, price))
@@ -170,13 +170,20 @@ def test_xml_totals_match_python(spark, request, folder):
 
 @pytest.mark.parametrize("text, valid", [
     ('{"user":"a"}', True), (' {"user":"a"}\n', True), ('{"user":"a"} xyz', False), ('{"user":"a"}{"user":"b"}', False),
-    ('{"user":"a"},{"user":"b"}', False), ('{"user":"a"}]', False), ('{"user":"a"}}', False), ('{"user":"a"}] }', False), ("[]", False), ("", False),
+    ('{"user":"a"},{"user":"b"}', False), ('{"user":"a"}]', False), ('{"user":"a"}}', False), ('{"user":"a"}] }', False), ('{"user":"a"},null', False),
+    ('{"user":"a","items":[1]}', True), ('{"user":"a","items":[1]} x', False), ("[]", False), ("", False),
 ])
 def test_only_one_complete_json_object_is_valid(spark, text, valid):  # texts made up for this test
     row = parse_app_logs(spark.createDataFrame([(1, text)], "log_id long, log_data string")).first()
     assert row["valid"] == valid and (row["user"] == "a") == valid
 
 
+def test_a_price_is_digits_only(spark):  # prices made up for this test
+    order = "<order><items>" + "".join(f'<item price="{p}">x</item>' for p in (" 12.50 ", "12.50", "12,50", "+1", "")) + "</items></order>"
+    rows = parse_order_xml(spark.createDataFrame([(1, order)], "id long, order_data string")).orderBy("item_pos").collect()
+    assert [r["price"] for r in rows] == [None, Decimal("12.50"), None, None, None]
+
+
 @pytest.mark.parametrize("text, names", [
     ("<!-- new --><order><items><item>a</item></items></order>", ["a"]),
     ('<?xml version="1.0"?>\n<!DOCTYPE order>\n<order><items><item>a</item></items></order>\n<!-- end -->\n', ["a"]),

@@ -205,12 +205,13 @@ def test_an_empty_batch_is_recorded_but_gives_no_table(spark, sf001, scratch):
         weather_batch.weather_batch_clean(spark, scratch)
 
 
-def test_line_breaks_in_logged_values_are_kept(spark, scratch):
-    user = "a\nb\\n\r\\"  # made up for this test
+def test_a_logged_action_is_one_line_and_otherwise_unchanged(spark, scratch):
+    user = "DOM\\nick\nb\r\\"  # made up for this test
     fields = spark.createDataFrame([(1, True, user, "login", "t")], "log_id long, valid boolean, user string, action string, time_text string")
-    append_action_log(action_lines(fields, dt.datetime(2025, 1, 1)), scratch + "/log")
+    (line,) = append_action_log(action_lines(fields, dt.datetime(2025, 1, 1)), scratch + "/log").collect()
+    assert line["line"] == "t | DOM\\nick\u2424b\u240d\\ | login"
     (row,) = read_action_log(spark, scratch + "/log").collect()
-    assert (row["time_text"], row["user"], row["action"]) == ("t", user, "login")
+    assert (row["time_text"], row["user"], row["action"]) == ("t", "DOM\\nick\u2424b\u240d\\", "login")
 
 
 def test_quarantine_tables_hold_the_rejected_rows(spark, sf001):

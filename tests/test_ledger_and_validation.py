@@ -1,6 +1,7 @@
 """Ledger replay and age validation against straightforward Python versions."""
 
 import json
+import random
 from collections import defaultdict
 from decimal import ROUND_HALF_UP, Decimal
 
@@ -74,6 +75,26 @@ def test_ledger_rules_on_small_history(spark):
     assert got == {"a": (Decimal("20.00"), 3, 3), "b": (Decimal("5.00"), 1, 0)}
 
 
+@pytest.mark.parametrize("chunk_rows", [1, 3, 40])
+def test_chunks_do_not_change_the_replay(spark, chunk_rows):
+    # Made-up account histories for the test: some often lack funds, some never do.
+    draw, rows = random.Random(chunk_rows), []
+    for log_id in range(900):
+        user = draw.choice(["poor", "rich", "rich", "steady"])
+        amount = Decimal(draw.randrange(-500, 20_000 if user == "poor" else 9_000)) / 100 if draw.random() < 0.95 else None
+        deposit = draw.random() < {"poor": 0.4, "rich": 0.8, "steady": 0.55}[user]
+        rows.append((log_id, user, "deposit" if deposit else "withdraw", amount))
+    balances, want = defaultdict(Decimal), []
+    for log_id, user, action, amount in rows:
+        before = balances[user]
+        ok = amount is not None and (amount > 0 if action == "deposit" else amount <= before)
+        balances[user] += 0 if not ok else amount if action == "deposit" else -amount
+        want.append((log_id, before, balances[user], ok))
+    events = spark.createDataFrame(rows, "log_id long, user string, action string, amount decimal(18,2)")
+    replayed = replay_ledger(events, partitions=5, chunk_rows=chunk_rows)
+    assert sorted(tuple(r) for r in replayed.select("log_id", "balance_before", "balance_after", "accepted").collect()) == want
+
+
 def _python_age(text):
     if text is None:
         return None, "not_integer"

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from strata.operators.ordering import global_row_number, rank_by, row_number_within
 from strata.plans.hotel_weather import silver_batch
-from strata.plans.ledger import closing_balances, replay_ledger
+from strata.plans.ledger import closing_balances, replay_ledger, summarise_chunks
 
 
 def _hot(spark, n=6000):
@@ -57,8 +57,11 @@ def test_hot_user_ledger(spark):
         action = "deposit" if i % 2 == 0 else "withdraw"
         rows.append((i, user, action, Decimal(str((i * 37) % 200)) / 2))
     events = spark.createDataFrame(rows, "log_id long, user string, action string, amount decimal(18,2)")
+    chunked = summarise_chunks(events, partitions=4, chunk_rows=20)
+    hot = chunked.filter("user = 'hot'").agg(F.count_if("certain"), F.count_if(~F.col("certain")), F.count_distinct("chunk")).first()
+    assert hot[0] > hot[1] > 0 and hot[2] >= 50  # most of the hot user's rows need no replay
     got = {r["user"]: (r["closing_balance"], r["accepted"], r["rejected"])
-           for r in closing_balances(replay_ledger(events, partitions=4)).collect()}
+           for r in closing_balances(replay_ledger(events, partitions=4, chunk_rows=20)).collect()}
     balances, acc, rej = {}, {}, {}
     for log_id, user, action, amount in rows:
         b = balances.get(user, Decimal(0))
