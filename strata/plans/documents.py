@@ -13,6 +13,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from strata.session import materialize
 from strata.sources.tables import read_table
 
 PLAIN_DECIMAL = r"^[+-]?[0-9]+(\.[0-9]+)?\z"
@@ -56,8 +57,8 @@ def _whole_document(text: Column) -> Column:
     return F.when(alone, F.try_variant_get(listed, "$[0]", "variant"))
 
 
-def parse_app_logs(logs: DataFrame) -> DataFrame:
-    """One row per log row: validity and the typed fields of its JSON object.
+def log_documents(logs: DataFrame) -> DataFrame:
+    """``log_id`` and the JSON value ``_v`` of every log row, NULL if its text isn't one.
 
     A key repeated in one document keeps its last value; the session setting that
     allows this is switched on here, before the plan is built, because parsing
@@ -66,7 +67,12 @@ def parse_app_logs(logs: DataFrame) -> DataFrame:
     logs.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
     # As the element of a generated array the document is parsed once; otherwise each filter on a
     # field would parse it again.
-    parsed = logs.select("log_id", F.explode_outer(F.array(_whole_document(F.col("log_data")))).alias("_v"))
+    return logs.select("log_id", F.explode_outer(F.array(_whole_document(F.col("log_data")))).alias("_v"))
+
+
+def parse_app_logs(logs: DataFrame) -> DataFrame:
+    """One row per log row: validity and the typed fields of its JSON object."""
+    parsed = log_documents(logs)
     valid = F.coalesce(_type_of(F.col("_v")).startswith("OBJECT"), F.lit(False))
     v = F.when(valid, F.col("_v"))
     items = _field(v, "items")
@@ -85,6 +91,42 @@ def parse_app_logs(logs: DataFrame) -> DataFrame:
     )
 
 
+def _whole_number(v: Column) -> Column:
+    """A JSON number without a fraction, if 64 bits hold it; else NULL."""
+    kind, text, number = _type_of(v), F.try_variant_get(v, "$", "string"), F.try_variant_get(v, "$", "double")
+    whole = (number == F.floor(number)) & (number >= -(2.0**63)) & (number < 2.0**63)
+    exact = F.when(text.rlike(r"^-?[0-9]+(\.0*)?\z"), F.substring_index(text, ".", 1).try_cast("long"))
+    return F.when(kind.isin("DOUBLE", "FLOAT"), F.when(whole, number.try_cast("long"))).when(
+        kind.startswith("DECIMAL") | kind.isin(*_NUMERIC_TYPES), exact)
+
+
+def purchase_log_items(logs: DataFrame) -> DataFrame:
+    """One row per element of a document's ``items`` array, with its 1-based position.
+
+    ``item_id`` is NULL for an element that isn't a whole number; its row stays."""
+    listed = log_documents(logs).where(_type_of(F.col("_v")).startswith("OBJECT")).select(
+        "log_id", _string_field(F.col("_v"), "user").alias("user"), _string_field(F.col("_v"), "action").alias("action"),
+        _field(F.col("_v"), "items").alias("_items")).where(_type_of(F.col("_items")).startswith("ARRAY"))
+    items = listed.lateralJoin(logs.sparkSession.tvf.variant_explode(F.col("_items").outer()))
+    return items.select("log_id", "user", "action", (F.col("pos") + 1).cast("int").alias("item_pos"), _whole_number(F.col("value")).alias("item_id"))
+
+
+def items_bought_together(items: DataFrame) -> DataFrame:
+    """For each pair of items, the purchases with both, with either, and the lift: how much more
+    often they meet than they would by chance.  Pairs are formed within each purchase."""
+    bought = items.where("action = 'purchase' and item_id is not null")
+    baskets = bought.groupBy("log_id").agg(F.array_sort(F.collect_set("item_id")).alias("basket"))
+    baskets = materialize(baskets)
+    of_item = baskets.select(F.explode("basket").alias("item")).groupBy("item").count()
+    firsts = baskets.select("basket", F.posexplode("basket").alias("_pos", "item_a"))
+    seconds = firsts.select("item_a", F.explode(F.expr("slice(basket, _pos + 2, size(basket))")).alias("item_b"))
+    pairs = seconds.groupBy("item_a", "item_b").agg(F.count("*").alias("purchases_together"))
+    for side in ("a", "b"):
+        pairs = pairs.join(of_item.select(F.col("item").alias(f"item_{side}"), F.col("count").alias(f"purchases_{side}")), f"item_{side}")
+    lift = F.col("purchases_together") * F.lit(float(baskets.count())) / (F.col("purchases_a").cast("double") * F.col("purchases_b"))
+    return pairs.select("item_a", "item_b", "purchases_together", "purchases_a", "purchases_b", lift.alias("lift"))
+
+
 def app_log_action_counts(fields: DataFrame) -> DataFrame:
     """Per action (NULL included): events, distinct users and total amount."""
     return (
@@ -166,6 +208,14 @@ def app_log_action_counts_from_dir(spark: SparkSession, data_dir: str) -> DataFr
     return app_log_action_counts(app_log_fields_from_dir(spark, data_dir))
 
 
+def purchase_log_items_from_dir(spark: SparkSession, data_dir: str) -> DataFrame:
+    return purchase_log_items(read_table(spark, data_dir, "app_logs"))
+
+
+def items_bought_together_from_dir(spark: SparkSession, data_dir: str) -> DataFrame:
+    return items_bought_together(purchase_log_items_from_dir(spark, data_dir))
+
+
 def order_xml_items_from_dir(spark: SparkSession, data_dir: str) -> DataFrame:
     return parse_order_xml(read_table(spark, data_dir, "orders_xml"))
 
@@ -183,8 +233,8 @@ def _last(key: str) -> str:
     return f"list_reverse(vs)[list_position(list_reverse(ks), '{key}')]"
 
 
-APP_LOG_FIELDS_SQL = f"""
-WITH docs AS (
+#: The last value of each key of every document.
+LOG_VALUES_SQL = f"""docs AS (
   SELECT log_id, TRY_CAST(log_data AS JSON) AS j FROM app_logs
 ), objs AS (
   SELECT log_id, coalesce(json_type(j) = 'OBJECT', false) AS valid,
@@ -195,7 +245,10 @@ WITH docs AS (
   SELECT log_id, valid, {_last("user")} AS user_v, {_last("action")} AS action_v, {_last("device")} AS device_v,
          {_last("time")} AS time_v, {_last("amount")} AS amount_v, {_last("items")} AS items_v
   FROM objs
-)
+)"""
+
+APP_LOG_FIELDS_SQL = f"""
+WITH {LOG_VALUES_SQL}
 SELECT log_id, valid,
   CASE WHEN json_type(user_v) = 'VARCHAR' THEN json_extract_string(user_v, '$') END AS "user",
   CASE WHEN json_type(action_v) = 'VARCHAR' THEN json_extract_string(action_v, '$') END AS action,
@@ -214,3 +267,26 @@ WITH fields AS ({APP_LOG_FIELDS_SQL})
 SELECT action, count(*) AS events, count(DISTINCT "user") AS users, CAST(sum(amount) AS DECIMAL(28,2)) AS amount_total
 FROM fields WHERE valid GROUP BY action
 """
+
+PURCHASE_LOG_ITEMS_SQL = f"""
+WITH {LOG_VALUES_SQL},
+listed AS (
+  SELECT log_id, CASE WHEN json_type(user_v) = 'VARCHAR' THEN json_extract_string(user_v, '$') END AS "user",
+         CASE WHEN json_type(action_v) = 'VARCHAR' THEN json_extract_string(action_v, '$') END AS action,
+         json_extract(items_v, '$[*]') AS listed_items
+  FROM f WHERE json_type(items_v) = 'ARRAY'
+)
+SELECT log_id, "user", action, CAST(pos AS INTEGER) AS item_pos,
+       CASE WHEN json_type(listed_items[pos]) IN ('UBIGINT', 'BIGINT') THEN TRY_CAST(json_extract_string(listed_items[pos], '$') AS BIGINT) END AS item_id
+FROM listed, unnest(range(1, len(listed_items) + 1)) AS positions(pos)
+"""
+
+ITEMS_BOUGHT_TOGETHER_SQL = f"""
+WITH items AS ({PURCHASE_LOG_ITEMS_SQL}),
+bought AS (SELECT DISTINCT log_id, item_id FROM items WHERE action = 'purchase' AND item_id IS NOT NULL),
+sold AS (SELECT item_id, count(*) AS n FROM bought GROUP BY item_id),
+pairs AS (SELECT a.item_id AS item_a, b.item_id AS item_b, count(*) AS n FROM bought a JOIN bought b USING (log_id) WHERE a.item_id < b.item_id GROUP BY ALL)
+SELECT item_a, item_b, pairs.n AS purchases_together, a.n AS purchases_a, b.n AS purchases_b,
+       pairs.n * (SELECT count(DISTINCT log_id) FROM bought) / (CAST(a.n AS DOUBLE) * b.n) AS lift
+FROM pairs JOIN sold a ON a.item_id = item_a JOIN sold b ON b.item_id = item_b
+"""

@@ -6,7 +6,7 @@ The same column logic serves the batch plans here and the streaming jobs in
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from strata.functions.text import blank_to_null, iso_date, trim_spaces
@@ -43,6 +43,11 @@ def rescued_fields(df: DataFrame, extra: list[str] | tuple[str, ...]) -> DataFra
     return df.withColumn("_rescued_data", F.nullif(blob, F.lit("{}"))).drop(*extra)
 
 
+def rescued_number(field: str) -> Column:
+    """The number that ``_rescued_data`` keeps for a field; NULL where it has none."""
+    return F.get_json_object(F.col("_rescued_data"), f"$.{field}").try_cast("double")
+
+
 def clean_reports(df: DataFrame) -> DataFrame:
     """Trim, parse the date, cast temperatures, blank PII to NULL (no rows dropped)."""
     cleaned = {c: trim_spaces(F.col(c)) for c in TRIMMED if c in df.columns}
@@ -229,8 +234,7 @@ def precip_daily(silver: DataFrame) -> DataFrame:
     number back out of that JSON text.  Days whose reports carry no precipitation
     have NULL statistics and zero reporting rows.
     """
-    precip = F.get_json_object(F.col("_rescued_data"), "$.precip_mm").cast("double")
-    return silver.withColumn("_precip", precip).groupBy("country", "city", "wthr_date").agg(
+    return silver.withColumn("_precip", rescued_number("precip_mm")).groupBy("country", "city", "wthr_date").agg(
         F.count("_precip").alias("reports_with_precip"),
         F.avg("_precip").alias("avg_precip_mm"),
         F.max("_precip").alias("max_precip_mm"),

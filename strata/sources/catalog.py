@@ -55,6 +55,15 @@ def register_file_table(spark: SparkSession, name: str, path: str) -> str:
     return name
 
 
+def point_table(spark: SparkSession, name: str, folder: str) -> str:
+    """Make ``folder`` the data of table ``name``; the files that it had before stay."""
+    if spark.catalog.tableExists(name):
+        spark.sql(f"ALTER TABLE {quote(name)} SET LOCATION '{folder}'")
+        spark.catalog.refreshTable(name)
+        return name
+    return register_file_table(spark, name, folder)
+
+
 def copy_table(df: DataFrame, name: str) -> str:
     """A managed copy of ``df`` that later jobs may replace or append to."""
     df.write.mode("errorifexists").format("parquet").saveAsTable(name)
@@ -74,12 +83,7 @@ def commit_table(df: DataFrame, name: str, violations: DataFrame | None = None)
         raise ConstraintViolation(f"refusing to replace {name}: the new state violates its constraints")
     folder = f"{new_run_folder(spark, 'tables')}/{name.rpartition('.')[2]}"
     df.write.parquet(folder)
-    if spark.catalog.tableExists(name):
-        spark.sql(f"ALTER TABLE {quote(name)} SET LOCATION '{folder}'")
-        spark.catalog.refreshTable(name)
-    else:
-        register_file_table(spark, name, folder)
-    return name
+    return point_table(spark, name, folder)
 
 
 def append_table(df: DataFrame, name: str) -> str:

@@ -62,6 +62,8 @@ CASES = {
     "customer_age_validation": (validation.customer_age_validation_job, validation.CUSTOMER_AGE_VALIDATION_SQL),
     "app_log_fields": (documents.app_log_fields_from_dir, documents.APP_LOG_FIELDS_SQL),
     "app_log_action_counts": (documents.app_log_action_counts_from_dir, documents.APP_LOG_ACTION_COUNTS_SQL),
+    "purchase_log_items": (documents.purchase_log_items_from_dir, documents.PURCHASE_LOG_ITEMS_SQL),
+    "items_bought_together": (documents.items_bought_together_from_dir, documents.ITEMS_BOUGHT_TOGETHER_SQL),
     "wallet_ledger_balances": (ledger.wallet_ledger_balances, ledger.WALLET_LEDGER_BALANCES_SQL),
     "withdrawal_funds_check": (ledger.withdrawal_funds_check, ledger.WITHDRAWAL_FUNDS_CHECK_SQL),
     "weather_quality_gates": (weather_batch.weather_quality_gates, weather_batch.WEATHER_QUALITY_GATES_SQL),

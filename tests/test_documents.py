@@ -7,7 +7,7 @@ from decimal import ROUND_HALF_UP, Decimal
 import pyarrow.parquet as pq
 import pytest
 
-from strata.plans.documents import app_log_fields_from_dir, order_xml_items_from_dir, parse_app_logs, parse_order_xml
+from strata.plans.documents import app_log_fields_from_dir, order_xml_items_from_dir, parse_app_logs, parse_order_xml, purchase_log_items
 
 
 def _expected_fields(log_id, text):
@@ -195,3 +195,14 @@ def test_only_one_order_element_is_valid(spark, text, names):  # texts made up f
     rows = parse_order_xml(spark.createDataFrame([(1, text)], "id long, order_data string")).collect()
     assert [r["valid"] for r in rows] == [names is not None] * len(names or [1])
     assert [r["item_name"] for r in rows] == (names or [None])
+
+
+def test_items_that_are_not_whole_numbers_keep_their_rows(spark):
+    # Log documents made up for this test.
+    listed = '[1, 2.0, 2.5, 3e2, "4", null, {"a": 1}, [5], 9223372036854775807, 9223372036854775808, 1e30, -6, 1, true]'
+    rows = [(1, '{"user": "a", "action": "view", "items": ' + listed + "}"), (2, '{"items": [9], "items": [7, 8]}'), (3, '{"items": []}'),
+            (4, '{"items": {"a": 1}}'), (5, '{"items": 3}'), (6, "[[1]]"), (7, None)]
+    items = purchase_log_items(spark.createDataFrame(rows, "log_id long, log_data string")).orderBy("log_id", "item_pos").collect()
+    assert [r["item_id"] for r in items if r["log_id"] == 1] == [
+        1, 2, None, 300, None, None, None, None, 2**63 - 1, None, None, -6, 1, None]
+    assert [tuple(r) for r in items if r["log_id"] != 1] == [(2, None, None, 1, 7), (2, None, None, 2, 8)]

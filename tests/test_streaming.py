@@ -9,13 +9,14 @@ import time
 import pytest
 from pyspark.sql import functions as F
 
-from strata.functions.pii import decrypt_columns, encrypt_columns, new_key
-from strata.plans.hotel_weather import SILVER_COLUMNS, gold_metrics, silver_batch
+from strata.functions.pii import KeyRing, decrypt, decrypt_columns, encrypt_columns, new_key
+from strata.plans.hotel_weather import DECLARED_COLUMNS, SILVER_COLUMNS, gold_metrics, silver_batch
 from strata.sources.tables import read_table
 from strata.streaming import jobs
 from strata.streaming.pipeline import (
-    Layout, landed_fields, read_bronze, read_gold, read_silver, run_bronze, run_pipeline, run_silver, run_preview, run_raw_dedup, start_pipeline,
+    Layout, landed_fields, read_bronze, read_decrypted, read_gold, read_silver, run_bronze, run_pipeline, run_silver, run_preview, run_raw_dedup, start_pipeline,
 )
+from strata.streaming.state_audit import audit_silver_state
 from tests.compare import norm
 
 
@@ -140,9 +141,11 @@ def test_continuous_queries_pick_up_new_files(spark, raw, scratch):
     try:
         for q in queries:
             q.processAllAvailable()
+        halfway = spark.table("gold.hotel_weather_daily").count()
         raw.filter(micros >= cut).write.mode("append").parquet(landing)
         for q in queries:
             q.processAllAvailable()
+        assert spark.table("gold.hotel_weather_daily").count() == read_gold(spark, layout).count() > halfway > 0
     finally:
         for q in queries:
             q.stop()
@@ -180,11 +183,61 @@ def test_files_with_old_timestamps_are_read(spark, raw, scratch):
     assert read_bronze(spark, layout).count() == rows.count()
 
 
-def test_conflicting_types_of_an_undeclared_field_stop_the_stream(spark, raw, scratch):
-    landing = _landing(spark, raw.limit(50), scratch, 1)
-    raw.limit(5).withColumn("precip_mm", F.lit("much")).write.parquet(os.path.join(landing, "text"))
-    with pytest.raises(Exception, match="MERGE"):
-        run_bronze(spark, os.path.join(landing, "*"), Layout(os.path.join(scratch, "out")), new_key()).awaitTermination()
+def test_fields_with_two_types_and_odd_file_names_lose_no_value(spark, raw, scratch):
+    rows = raw.limit(40).withColumn("precip_mm", F.lit(2.5))
+    landing, layout, key = os.path.join(scratch, "landing"), Layout(os.path.join(scratch, "out")), new_key()
+    os.makedirs(landing)
+    other = raw.limit(40).withColumns({"precip_mm": F.lit("much"), "avg_tmpr_c": F.lit("NaN"), "name": F.lit(7)})
+    for part in range(3):  # files of both kinds in turn
+        for name, kind in ((f"reports [{part}] {{a,b}} 50%", rows), (f"reports [{part}]? text", other)):
+            folder = os.path.join(scratch, name)
+            kind.coalesce(1).write.parquet(folder)
+            (file,) = [f for f in os.listdir(folder) if f.endswith(".parquet")]
+            os.rename(os.path.join(folder, file), os.path.join(landing, f"{name}.parquet"))
+    run_bronze(spark, landing, layout, key).awaitTermination()
+    bronze = read_bronze(spark, layout)
+    rescued = F.from_json("_rescued_data", "map<string,string>")
+    found = bronze.select("name", "avg_tmpr_c", rescued["precip_mm"].alias("precip"), rescued["avg_tmpr_c"].alias("celsius"),
+                          decrypt(rescued["name"], key).alias("number")).collect()
+    text = [r for r in found if r["precip"] == "much"]
+    assert len(found) == 240 and len(text) == 120
+    assert {(r["name"], r["avg_tmpr_c"], r["celsius"], r["number"]) for r in text} == {(None, None, "NaN", "7")}
+    assert {(r["precip"], r["celsius"], r["number"]) for r in found if r not in text} == {("2.5", None, None)}
+
+
+def test_streams_go_on_while_the_key_changes(spark, raw, scratch):
+    rows, old, new = raw.limit(400), new_key(), new_key()
+    landing, layout = os.path.join(scratch, "landing"), Layout(os.path.join(scratch, "out"))
+    both = KeyRing({"k1": old, "k2": new}, "k2")
+    half = F.pmod(F.hash("id", "received_at"), F.lit(2)) == 0
+    rows.where(half).write.parquet(landing)
+    run_bronze(spark, landing, layout, old).awaitTermination()
+    rows.where(~half).write.mode("append").parquet(landing)
+    run_bronze(spark, landing, layout, both).awaitTermination()
+    with pytest.raises(Exception, match="no key with the id k1"):
+        run_silver(spark, layout, KeyRing({"k2": new}, "k2")).awaitTermination()
+    run_silver(spark, layout, both).awaitTermination()
+    silver = read_decrypted(spark, layout, both, "silver")
+    assert _rows(silver, ["id", "wthr_date", "name"]) == _rows(silver_batch(rows), ["id", "wthr_date", "name"])
+    assert {r["key_id"] for r in silver.collect()} == {"k2"}
+    stored = read_decrypted(spark, layout, both)
+    assert _rows(stored, DECLARED_COLUMNS) == _rows(rows, DECLARED_COLUMNS)
+    assert stored.groupBy("key_id").count().count() == 2
+
+
+def test_hotel_days_that_only_state_or_silver_hold_are_found(spark, raw, scratch):
+    rows, key, layout = raw.limit(500), new_key(), Layout(os.path.join(scratch, "out"))
+    landing = _landing(spark, rows, scratch)
+    for _ in range(2):  # a restart changes nothing
+        run_bronze(spark, landing, layout, key, max_files=1).awaitTermination()
+        run_silver(spark, layout, key).awaitTermination()
+    assert audit_silver_state(spark, layout).count() == 0
+    silver = read_silver(spark, layout)
+    lost = silver.orderBy("id", "wthr_date").first()
+    kept = silver.where((F.col("id") != lost["id"]) | (F.col("wthr_date") != lost["wthr_date"]))
+    twice = kept.limit(1).withColumn("id", F.lit("planted"))
+    found = audit_silver_state(spark, layout, kept.union(twice).union(twice)).collect()
+    assert sorted((r["id"], r["finding"]) for r in found) == sorted([(lost["id"], "missing_in_silver"), ("planted", "unknown_to_stream")])
 
 
 def test_a_field_that_first_lands_while_the_stream_runs_is_rescued(spark, raw, scratch):
