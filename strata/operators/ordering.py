@@ -75,15 +75,16 @@ def _null_safe_join(left: DataFrame, right: DataFrame, keys: Sequence[str], how:
     return left.join(renamed, cond, how).drop(*[f"_jk_{k}" for k in keys])
 
 
-def rank_by(df: DataFrame, order: Sequence[SortKey], name: str = "rank") -> DataFrame:
+def rank_by(df: DataFrame, order: Sequence[SortKey], name: str = "rank", stored: bool = False) -> DataFrame:
     """SQL ``rank()`` over the whole table: 1 + rows strictly before, ties share.
 
     Rows are first aggregated per distinct key value (partial aggregation absorbs hot
     values), the distinct values are ranked in parallel, and the result is joined
     back on the key (null-safe); adaptive execution splits a skewed key on the big
-    side and broadcasts the value table when its measured size is small.
+    side and broadcasts the value table when its measured size is small.  The rows are read
+    twice, so they are checkpointed unless they are ``stored``, a plain scan of a table.
     """
-    df = materialize(df)
+    df = df if stored else materialize(df)
     keys = [k for k, _, _ in order]
     per_value = df.groupBy(*keys).agg(F.count(F.lit(1)).alias("_peers"))
     ranked = running_totals(per_value, order, {"_upto": F.col("_peers")})

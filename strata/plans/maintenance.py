@@ -17,8 +17,8 @@ from pyspark.sql import functions as F
 from strata.operators.ordering import global_row_number
 from strata.plans.staff import EMPLOYEE_COLUMNS, apply_raise, bonus_factor, overflowing_raises
 from strata.session import materialize
-from strata.sources.catalog import append_table, commit_table, copy_table, run_namespace
-from strata.sources.tables import read_table
+from strata.sources.catalog import append_table, commit_table, copy_table, register_file_table, run_namespace
+from strata.sources.tables import read_table, table_path
 
 PRODUCT_COLUMNS = ("product_id", "product_name", "price", "stock")
 
@@ -121,11 +121,9 @@ def insert_with_defaults(
 # ---------------------------------------------------------------- registered jobs
 
 
-def _staged(spark: SparkSession, data_dir: str, purpose: str, tables: list[str]) -> str:
-    ns = run_namespace(spark, purpose)
-    for t in tables:
-        copy_table(read_table(spark, data_dir, t), f"{ns}.{t}")
-    return ns
+def _registered(spark: SparkSession, data_dir: str, purpose: str, table: str) -> str:
+    """The landed table in a namespace of its own.  A commit writes elsewhere, so nothing is copied."""
+    return register_file_table(spark, f"{run_namespace(spark, purpose)}.{table}", table_path(data_dir, table))
 
 
 def raise_job(spark: SparkSession, table: str, factor: Decimal, dept_id: int | None) -> DataFrame:
@@ -136,25 +134,21 @@ def raise_job(spark: SparkSession, table: str, factor: Decimal, dept_id: int | N
 
 
 def dept_raise_update(spark: SparkSession, data_dir: str, dept_id: int = 2, factor: Decimal = Decimal("1.10")) -> DataFrame:
-    ns = _staged(spark, data_dir, "dept_raise", ["employees"])
-    return raise_job(spark, f"{ns}.employees", factor, dept_id)
+    return raise_job(spark, _registered(spark, data_dir, "dept_raise", "employees"), factor, dept_id)
 
 
 def give_bonus_percent(spark: SparkSession, data_dir: str, percent: Decimal = Decimal("5")) -> DataFrame:
-    ns = _staged(spark, data_dir, "bonus", ["employees"])
-    return raise_job(spark, f"{ns}.employees", bonus_factor(percent), None)
+    return raise_job(spark, _registered(spark, data_dir, "bonus", "employees"), bonus_factor(percent), None)
 
 
 def product_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
-    ns = _staged(spark, data_dir, "upsert", ["products"])
-    merged = merge_product_feed(spark.table(f"{ns}.products"), read_table(spark, data_dir, "product_updates"))
-    commit_table(merged, f"{ns}.products")
-    return spark.table(f"{ns}.products")
+    table = _registered(spark, data_dir, "upsert", "products")
+    commit_table(merge_product_feed(spark.table(table), read_table(spark, data_dir, "product_updates")), table)
+    return spark.table(table)
 
 
 def product_insert_new(spark: SparkSession, data_dir: str) -> DataFrame:
-    ns = _staged(spark, data_dir, "insert", ["products"])
-    table = f"{ns}.products"
+    table = copy_table(read_table(spark, data_dir, "products"), f"{run_namespace(spark, 'insert')}.products")
     rows = new_products(spark.table(table), read_table(spark, data_dir, "product_updates"))
     # The new ids depend on the table being appended to, so they are materialized
     # (reliable checkpoint) before the append adds files to it.

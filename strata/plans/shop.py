@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from strata.functions.text import underscore_date
@@ -195,13 +195,17 @@ def unpaid_orders(orders: DataFrame, payments: DataFrame) -> DataFrame:
     return standardize_order_date(orders).join(paid, "order_id", "left_anti").select("order_id", "customer_id", "order_date")
 
 
+def amount_due() -> Column:
+    """What an order costs; NULL if its quantity or price is unknown."""
+    return (F.col("quantity") * F.col("unit_price")).cast("decimal(20,2)")
+
+
 def order_payment_reconciliation(orders: DataFrame, payments: DataFrame) -> DataFrame:
     """Amount due per order against the exact sum paid; payments are aggregated before the join."""
     per_order = payments.filter(F.col("order_id").isNotNull()).groupBy("order_id").agg(
         F.count(F.lit(1)).alias("payments"), F.sum("amount").alias("paid")
     )
-    due = (F.col("quantity") * F.col("unit_price")).cast("decimal(20,2)")
-    joined = orders.select("order_id", due.alias("due")).join(per_order, "order_id", "left")
+    joined = orders.select("order_id", amount_due().alias("due")).join(per_order, "order_id", "left")
     payments_n = F.coalesce("payments", F.lit(0)).cast("long")
     paid = F.coalesce("paid", F.lit(0)).cast("decimal(20,2)")
     status = (

@@ -22,7 +22,7 @@ def employee_departments(employees: DataFrame, departments: DataFrame) -> DataFr
 
 def salary_rank(employees: DataFrame) -> DataFrame:
     """``rank()`` by salary descending, NULL salaries first (all share rank 1)."""
-    ranked = rank_by(employees.select("emp_id", "emp_name", "salary"), [("salary", False, True)], "rank")
+    ranked = rank_by(employees.select("emp_id", "emp_name", "salary"), [("salary", False, True)], "rank", stored=True)
     return ranked.select("emp_id", "emp_name", "salary", "rank")
 
 
