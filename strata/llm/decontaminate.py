@@ -134,8 +134,8 @@ class ItemIndex:
 
 def item_words(text: str | None) -> tuple[list[str], list[str]]:
     """The words of an item's question and of its answer."""
-    question, _, answer = (text or "").strip().rpartition("\n")
-    return tuple([w for w in (NO_WORD.sub("", w) for w in part.lower().split()) if w] for part in (question, answer))
+    question, _, answer = pc.utf8_lower(pa.scalar(text or "")).as_py().strip().rpartition("\n")  # as in documents
+    return tuple([w for w in (NO_WORD.sub("", w) for w in part.split()) if w] for part in (question, answer))
 
 
 def build_indexes(items: list[tuple[int, str | None]], whole: Statistics) -> list[ItemIndex]:

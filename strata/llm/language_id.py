@@ -4,7 +4,8 @@ Every language has a codeword of +1 and -1.  One binary classifier per position,
 hashed lower-case byte trigrams, predicts on which side a text lies.  The language whose
 codeword has the smallest loss wins; a position weighs as much for a language as its
 classifier was right on that language's sample.  A text whose two best languages are
-nearly as good as each other is flagged as ambiguous.
+nearly as good as each other is flagged as ambiguous.  What a text's mean evidence is worth
+is learned from the sample, as one scale for each position, and is the same for every length.
 
 The classifiers learn from about ``SAMPLE`` whole texts of each language, chosen by a
 hash of their ids.  Only ``text`` enters a prediction, and always whole.  Null texts and
@@ -15,12 +16,12 @@ to learn from.  Repeated and null ids stay as they are; other columns are ignore
 from __future__ import annotations
 
 import math
-import re
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+import regex
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -33,12 +34,10 @@ SAMPLE = 3_000
 #: Tasks that count the sample; each returns one row per language.
 COUNTING_TASKS = 12
 BUCKETS = 1 << 14
-#: Trigrams beyond which more text makes a prediction no surer.
-SURE_AFTER = 200
 #: Difference in score below which two languages cannot be told apart.
 AMBIGUOUS = 0.2
 UNDETERMINED = "und"
-LETTER = re.compile(r"[^\W\d_]")
+LETTER = regex.compile(r"\p{L}")
 LOWER = np.arange(256, dtype=np.uint32)
 LOWER[ord("A") : ord("Z") + 1] += 32
 
@@ -75,14 +74,15 @@ class Model:
     weights: np.ndarray
     #: How far each language trusts each position.
     trust: np.ndarray
+    #: What the mean evidence at each position is worth.
+    scale: np.ndarray
 
     def evidence(self, texts: pa.StringArray) -> np.ndarray:
         """One row per text, one column per position: positive for the side of +1."""
         found, starts = trigrams(texts)
         inside = np.maximum(np.diff(starts) - 2, 1)
         sums = [np.add.reduceat(weights[found], starts[:-1]) for weights in self.weights]
-        mean = np.array(sums).reshape(len(self.weights), len(texts)).T / inside[:, None]
-        return mean * np.minimum(inside, SURE_AFTER)[:, None]
+        return np.array(sums).reshape(len(self.weights), len(texts)).T / inside[:, None] * self.scale
 
     def scores(self, texts: pa.StringArray) -> np.ndarray:
         """Probability-like score of each language for each text."""
@@ -98,7 +98,7 @@ def train(docs: DataFrame, sample: int = SAMPLE) -> Model:
     sizes = {row["lang"]: row["count"] for row in known.groupBy("lang").count().collect()}
     languages = sorted(sizes)
     if not languages:
-        return Model([], np.empty((0, 0)), np.empty((0, BUCKETS + 1)), np.empty((0, 0)))
+        return Model([], np.empty((0, 0)), np.empty((0, BUCKETS + 1)), np.empty((0, 0)), np.empty(0))
     share = F.create_map(*(F.lit(x) for lang in languages for x in (lang, sample / sizes[lang])))
     draw = F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000)) / 1_000_000
     chosen = known.where(draw < share[F.col("lang")]).select("lang", "text").repartition(COUNTING_TASKS)
@@ -121,18 +121,24 @@ def train(docs: DataFrame, sample: int = SAMPLE) -> Model:
     sides = [np.log(shares[code > 0].mean(axis=0) / shares[code < 0].mean(axis=0)) for code in codes.T]
     weights = np.zeros((codes.shape[1], BUCKETS + 1), np.float32)
     weights[:, :BUCKETS] = np.array(sides).reshape(-1, BUCKETS)
-    model = Model(languages, codes, weights, np.ones(codes.shape))
+    model = Model(languages, codes, weights, np.ones(codes.shape), np.ones(codes.shape[1]))
 
     def judge(batches):
         for part in bounded_slices(batches, "text"):
             row = [languages.index(lang) for lang in part.column("lang").to_pylist()]
-            right = (model.evidence(part.column("text")) * codes[row] > 0).astype(float)
-            yield pa.RecordBatch.from_arrays([part.column("lang"), pa.array(list(right), pa.list_(pa.float64()))], ["lang", "right"])
-
-    positions = [F.avg(F.col("right")[n]) for n in range(codes.shape[1])]
-    if positions:
-        for lang, *right in chosen.mapInArrow(judge, "lang string, right array<double>").groupBy("lang").agg(*positions).collect():
-            model.trust[languages.index(lang)] = np.maximum(right, 0.01) / np.mean(np.maximum(right, 0.01))
+            margins = model.evidence(part.column("text")) * codes[row]  # above 0 where the classifier is right
+            yield pa.RecordBatch.from_arrays([part.column("lang"), pa.array(list(margins), pa.list_(pa.float64()))], ["lang", "margins"])
+
+    margins = [F.col("margins")[n] for n in range(codes.shape[1])]
+    if margins:
+        measured = [f(m) for m in margins for f in (lambda m: F.avg((m > 0).cast("double")), F.avg, F.var_pop)]
+        judged = chosen.mapInArrow(judge, "lang string, margins array<double>").groupBy("lang").agg(*measured).collect()
+        found = np.array([row[1:] for row in judged], float).reshape(len(judged), -1, 3)
+        for row, right in zip(judged, np.maximum(found[:, :, 0], 0.01)):
+            model.trust[languages.index(row["lang"])] = right / right.mean()
+        # Log-odds of two normal distributions that lie on either side of 0.
+        mean, spread = found[:, :, 1].mean(axis=0), found[:, :, 2].mean(axis=0)
+        model.scale = np.clip(2 * np.maximum(mean, 0) / np.maximum(spread, 1e-9), 1, 1e4)
     return model
 
 

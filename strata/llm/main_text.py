@@ -3,7 +3,8 @@
 A page is read as a sequence of words and tags.  Words score 1.  Tags cost something:
 little if they mostly stand inside articles, more if they mostly stand outside.  The
 costs come from pages whose authors marked the article with ``<article>`` or ``<main>``; within
-such an element every tag costs little.
+such an element every tag costs little.  On a page without such an element tags cost a tenth, since
+nothing there says which of them are the article's.
 One linear scan finds the contiguous part with the highest sum, and its blocks make the
 text.  Menus, site headers, footers, sidebars, notices, adverts, forms and reader
 comments never add words, whether they lie inside that part or outside.
@@ -33,6 +34,8 @@ SAMPLE = 5_000
 LEAST_COST, OUTSIDE_COST = 0.05, 4.0
 #: Cost of entering or leaving an article.
 BORDER_COST = 10.0
+#: What is left of the costs on a page without an article.
+UNMARKED = 0.1
 
 ATTRIBUTES = r"""(?:[^>"']++|"[^"]*+"|'[^']*+')*+"""
 TOKEN = re.compile(
@@ -51,9 +54,13 @@ ARTICLE = frozenset(["article", "main"])
 ASIDE_TAGS = frozenset("nav footer aside form button dialog menu".split())
 ASIDE_WORDS = frozenset(
     "ad ads advert advertisement advertising banner breadcrumb breadcrumbs comment comments consent cookie cookies "
-    "disqus footer menu modal nav navbar navigation newsletter notice pagination popup promo recommended related "
+    "disqus footer menu modal nav navbar navigation newsletter notice pagination popup promo "
     "share sharing sidebar signup social sponsor sponsored subscribe toolbar widget".split())
 NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*("[^"]*"|'[^']*'|[^\s>]+)""", re.I)
+#: Words that mark lists of other pages only together with what is listed.
+LISTS, LISTED = frozenset(["related", "recommended", "popular"]), frozenset(
+    "article articles content items links list news pages posts products reading stories videos".split())
+MARKED = re.compile(r"<(?:article|main)\b", re.I)
 HIDDEN = re.compile(r"""\shidden(?=[\s=/]|$)|aria-hidden\s*=\s*["']?true|display\s*:\s*none""", re.I)
 
 
@@ -63,7 +70,8 @@ def stands_aside(tag: str, attributes: str, in_article: bool) -> bool:
     if not attributes or tag in ("html", "body", *ARTICLE) and "comment" not in attributes.lower():
         return False
     words = {w for value in NAMES.findall(attributes) for w in re.split(r"[^a-z]+", value.lower())}
-    return bool(words & ASIDE_WORDS) and not words & {"has", "with", "no"} or bool(HIDDEN.search(attributes))
+    listing = words & LISTS and (words & LISTED or words <= LISTS)
+    return bool(listing or words & ASIDE_WORDS) and not words & {"has", "with", "no"} or bool(HIDDEN.search(attributes))
 
 
 def read_page(html: str):
@@ -100,11 +108,12 @@ def extract(html: str | None, costs: dict[str, float]) -> str:
     blocks: list[list[str]] = [[]]
     total = best = 0.0
     start, chosen = 0, (0, 0)
+    weight = 1.0 if MARKED.search(html or "") else UNMARKED
     for tag, text, in_article, new_block in read_page(html or ""):
         if new_block and blocks[-1]:
             blocks.append([])
         if tag:
-            cost = BORDER_COST if tag in ARTICLE else costs.get(tag, OUTSIDE_COST / 2)
+            cost = BORDER_COST if tag in ARTICLE else weight * costs.get(tag, OUTSIDE_COST / 2)
             total -= min(cost, LEAST_COST) if in_article and tag not in ARTICLE else cost
             if tag in ("br", "td", "th"):
                 blocks[-1].append(" ")

@@ -7,7 +7,7 @@ stops below its k-th best score.  It first searches one shard; that k-th best sc
 with it to all others, which mostly need few of their leaves.
 
 Scores are inner products of ``floor(scale * x)``, so they are whole numbers and free of
-rounding.  Vectors that are null, empty or hold null, NaN or infinite values take no part.
+rounding.  Beyond 64 bits they count as the nearest number that fits.  Vectors that are null, empty or hold null, NaN or infinite values take no part.
 Vectors meet only those of their own length.  Of several rows with one id the best score
 counts, and a query never returns its own id.  Other columns are ignored.
 """
@@ -30,6 +30,7 @@ from strata.sources.tables import read_table
 #: each block of queries, so blocks are large.
 SHARD_ROWS, BLOCK_ROWS, LEAF_ROWS = 8_192, 4_096, 256
 FOUND = "query_id long, vec_id long, score long"
+LONG = (-(2**63), 2**63 - 1)
 
 
 class Tree:
@@ -58,19 +59,22 @@ class Tree:
 
     def search(self, queries: np.ndarray, own_ids: list[int], k: int, floors: list[float]):
         """For each query the ids and scores of its ``k`` best rows that reach its floor."""
+        if object in (queries.dtype, self.vectors.dtype):  # whole numbers beyond what 8-byte floats hold exactly
+            queries, self.vectors, self.low, self.high = map(unbounded, (queries, self.vectors, self.low, self.high))
         bounds = np.maximum(queries, 0) @ self.high.T + np.minimum(queries, 0) @ self.low.T
         for query, own, bound, floor in zip(queries, own_ids, bounds.tolist(), floors):
-            ids, scores, last = np.empty(0, np.int64), np.empty(0), math.inf
+            ids, scores, last = np.empty(0, np.int64), np.empty(0, query.dtype), math.inf
             waiting = [(-bound[0], 0)]
             while waiting and -waiting[0][0] >= floor:
                 _, node = heapq.heappop(waiting)
-                if bound[node] == floor and self.least_id[node] > last:
+                if bound[node] == floor < LONG[1] and self.least_id[node] > last:
                     continue  # could only tie with larger ids
                 for child in self.children[node]:
                     heapq.heappush(waiting, (-bound[child], child))
                 if not self.children[node]:
                     a, b = self.ends[node]
                     new = self.vectors[a:b] @ query
+                    new = np.clip(new, *LONG) if new.dtype == object else new
                     fit = (new >= floor) & (self.ids[a:b] != own)
                     ids, scores = np.concatenate([ids, self.ids[a:b][fit]]), np.concatenate([scores, new[fit]])
                     best = np.lexsort((ids, -scores))
@@ -81,11 +85,17 @@ class Tree:
             yield ids, scores
 
 
+def unbounded(values: np.ndarray) -> np.ndarray:
+    """The same whole numbers as Python integers."""
+    return values if values.dtype == object else np.array([[int(x) for x in row] for row in values], object)
+
+
 def whole_numbers(vectors: pd.Series, scale: int) -> np.ndarray:
-    values = np.floor(np.stack(vectors.to_numpy()).astype(np.float64) * scale)
-    if np.abs(values).max(initial=0) ** 2 * values.shape[1] >= 2**53:
-        raise ValueError("components are too large for exact scores")
-    return values
+    """``floor(scale * x)`` of every component: floats if all products of such vectors are exact."""
+    values = np.stack(vectors.to_numpy()).astype(np.float64)
+    if np.abs(values).max(initial=0) * scale < math.sqrt(2**53 / values.shape[1]) - 1:
+        return np.floor(values * scale)
+    return np.array([[int(x) * scale if abs(x) > 2**53 else math.floor(x * scale) for x in row] for row in values.tolist()], object)
 
 
 def nearest(queries: DataFrame, vectors: DataFrame, k: int = 20, scale: int = 64) -> DataFrame:
@@ -124,8 +134,9 @@ def nearest(queries: DataFrame, vectors: DataFrame, k: int = 20, scale: int = 64
     queries = queries.withColumn("block", deal(2, blocks))
     home = deal(3, shards)
     first = materialize(searched(queries.withColumn("shard", home).withColumn("floor", F.lit(float("-inf")))))
-    floors = first.groupBy("query_id").agg(F.count("*").alias("n"), F.min("score").cast("double").alias("least")).select(
-        F.col("query_id").alias("vec_id"), F.expr(f"if(n >= {k}, least, double('-infinity'))").alias("floor"))
+    floors = first.groupBy("query_id").agg(F.count("*").alias("n"), F.min("score").alias("least")).select(
+        F.col("query_id").alias("vec_id"), F.expr(
+            f"if(n >= {k}, if(abs(double(least)) < {2**53}, least, least - abs(double(least)) / {2**50}), double('-infinity'))").alias("floor"))
     others = queries.join(floors, "vec_id", "left").fillna(float("-inf"), ["floor"]).withColumn(
         "shard", F.explode(F.sequence(F.lit(0), F.lit(shards - 1)))).where(F.col("shard") != home)
     best = first.unionByName(searched(others)).groupBy("query_id", "vec_id").agg(F.max("score").alias("score"))

@@ -1,8 +1,9 @@
 """Personal data in texts, replaced by pseudonyms of the same format.
 
-Card numbers (with a right check digit), telephone numbers with a country code, IPv4
-addresses, calendar dates from 1900 to 2099 and the names in e-mail addresses are
-found, and each is exchanged for another valid value of its kind: as many digits in the
+Card numbers (with a right check digit), telephone numbers with a country code or written as
+in North America, IPv4 addresses, calendar dates from 1900 to 2099, social security numbers,
+international bank account numbers (with right check digits) and the names in e-mail addresses
+are found, and each is exchanged for another valid value of its kind: as many digits in the
 same places, a right check digit, a date that exists.  Numbers that fail the check are
 left alone.  Values may stand side by side: a card number is looked for in all groups of
 digits that follow each other, and a telephone number ends where another value begins.
@@ -31,22 +32,25 @@ from pyspark.sql import functions as F
 from strata.llm.arrow_batches import bounded_slices
 from strata.sources.tables import read_table
 
-KINDS = ("card", "phone", "address", "date", "email")
+KINDS = ("card", "phone", "address", "date", "email", "social", "account")
 FIRST_DAY, LAST_DAY = date(1900, 1, 1).toordinal(), date(2099, 12, 31).toordinal()
 
 OCTET = r"(?:[01]?\d?\d|2[0-4]\d|25[0-5])"
 MONTH, DAY = r"(?:0[1-9]|1[0-2])", r"(?:0[1-9]|[12]\d|3[01])"
-#: A space or hyphen inside a number: no address, date or e-mail name begins after it.
+#: A space or hyphen inside a number: no other value begins after it.
 GAP = rf"""[ -](?!(?:{OCTET}(?:\.{OCTET}){{3}}(?!\.\d)|(?:19|20)\d\d-{MONTH}-{DAY}
-    |{DAY}[.]{MONTH}[.](?:19|20)\d\d|(?:{DAY}/{MONTH}|{MONTH}/{DAY})/(?:19|20)\d\d)(?!\w)|[\w.+-]{{1,64}}@)"""
+    |{DAY}[.]{MONTH}[.](?:19|20)\d\d|(?:{DAY}/{MONTH}|{MONTH}/{DAY})/(?:19|20)\d\d
+    |\d\d\d-\d\d-\d{{4}}(?!-)|[2-9]\d\d[-.][2-9]\d\d[-.]\d{{4}}(?!-))(?:(?!\w)|(?=T\d\d:))|[\w.+-]{{1,64}}@)"""
 #: Starts with a plain set of characters, over which the search for the next number is fast.
-#: ``cards`` are groups of digits, some of which may be card numbers.
-NUMBER = re.compile(rf"""[+\d](?<!\w[+\d])(?:
-    (?<=\+)(?P<phone>\d{{1,3}}[ .-]?(?:\(\d{{1,4}}\)[ .-]?)?\d{{2,4}}(?:(?:[.]|{GAP})?\d{{2,4}}){{1,4}})
+#: ``cards`` are groups of digits, some of which may be card numbers; none begins with minutes.
+NUMBER = re.compile(rf"""[+\d](?<!\w[+\d])(?<!\d:\d)(?:
+    (?P<social>(?:(?<=[1-578])|(?<=0)(?!00)|(?<=6)(?!66))\d\d-(?!00)\d\d-(?!0000)\d{{4}}(?![\w-]))
+    |(?<=[2-9])(?P<local>\d\d(?:\)[ ]?|[-.])[2-9]\d\d[-.]\d{{4}}(?![\w-]))
+    |(?<=\+)(?P<phone>\d{{1,3}}[ .-]?(?:\(\d{{1,4}}\)[ .-]?)?\d{{2,4}}(?:(?:[.]|{GAP})?\d{{2,4}}){{1,4}})
     |(?<=\d)(?:(?P<address>\d{{0,2}}(?:\.\d{{1,3}}){{3}}(?!\.\d))
         |(?P<date>\d{{3}}-\d\d-\d\d|\d[.]\d\d[.]\d{{4}}|\d/\d\d/\d{{4}})
         |(?P<cards>(?:(?:{GAP})?\d){{12,}}))
-    )(?!\w)""", re.X)
+    )(?:(?!\w)|(?<=-\d\d)(?=T\d\d:\d\d))""", re.X)
 GROUP = re.compile(r"\d+")
 CARD_DIGITS = range(13, 20)
 DOUBLED = (0, 2, 4, 6, 8, 1, 3, 5, 7, 9)
@@ -54,6 +58,10 @@ DOUBLED = (0, 2, 4, 6, 8, 1, 3, 5, 7, 9)
 ISSUED = re.compile(r"4\d{12}(?:\d{3})?|(?:5[1-5]|2[2-7]|35|6\d)\d{14}|3[47]\d{13}|3[0689]\d{12}")
 #: Digits of a telephone number with its country code, if a card number follows.
 PHONE_DIGITS = range(7, 16)
+#: An international bank account number: country, check digits, account.
+ACCOUNT = re.compile(r"(?<!\w)[A-Z]{2}\d\d(?:[ ]?[A-Z\d]{4}){2,7}(?:[ ]?[A-Z\d]{1,3})?(?!\w)")
+#: Letters of an e-mail name that are exchanged together.
+NAME_LETTERS = 64
 EMAIL = re.compile(r"(?<![\w.+-])([\w.+-]+)@(?=[\w-]+(?:\.[\w-]+)+)")
 
 
@@ -68,8 +76,9 @@ class Permutation:
     def _rounds(self, value: int, half: int, kind: str, order) -> int:
         left, right = value >> half, value & ((1 << half) - 1)
         for n in order:
-            text = f"{kind}:{half}:{n}:{right}".encode()
-            mixed = int.from_bytes(blake2b(text, key=self.key, digest_size=16).digest()) & ((1 << half) - 1)
+            size = (half + 7) // 8  # at most 64 bytes, what the hash gives
+            text = f"{kind}:{half}:{n}:".encode() + right.to_bytes(size)
+            mixed = int.from_bytes(blake2b(text, key=self.key, digest_size=size).digest()) & ((1 << half) - 1)
             left, right = right, left ^ mixed
         return right << half | left  # halves change places, so the rounds undone in reverse give the value back
 
@@ -139,6 +148,21 @@ def filled(pattern: str, digits: str) -> str:
     return "".join(next(new) if c.isdigit() else c for c in pattern)
 
 
+def valid_social(digits: str) -> bool:
+    """Whether a social security number can have been issued."""
+    return digits[:3] not in ("000", "666") and digits[0] != "9" and digits[3:5] != "00" and digits[5:] != "0000"
+
+
+def valid_local(digits: str) -> bool:
+    """Whether area and exchange of a North American telephone number begin as they must."""
+    return digits[0] in "23456789" and digits[3] in "23456789"
+
+
+def account_remainder(account: str) -> int:
+    """1 for right check digits: the number modulo 97, country and check last, letters as 10 to 35."""
+    return int("".join(str(int(c, 36)) for c in account[4:] + account[:4])) % 97
+
+
 class Pseudonymiser:
     def __init__(self, key: bytes):
         self.order = Permutation(key)
@@ -156,6 +180,11 @@ class Pseudonymiser:
             code = len(re.match(r"\+(\d{1,3}?)(?=[ .(-]|\d{7})", found + "0000000")[1])
             size = len(digits) - code
             return filled(found, digits[:code] + f"{self.order.next(int(digits[code:]), 10**size, kind):0{size}}")
+        if kind in ("social", "local"):
+            valid, new = valid_social if kind == "social" else valid_local, digits
+            while not valid(new := f"{self.order.next(int(new), 10**len(digits), kind):0{len(digits)}}"):
+                pass
+            return filled(found, new)
         if kind == "address":
             parts = [int(part) for part in found.split(".")]
             if max(parts) > 255:
@@ -185,16 +214,35 @@ class Pseudonymiser:
             return new.isoformat()
         return new.strftime("%m/%d/%Y" if month_first else f"%d{separator}%m{separator}%Y")
 
+    def account(self, found: str) -> str | None:
+        """Another account of the same country in the same format, or None if the check digits are wrong."""
+        plain = found.replace(" ", "")
+        if len(plain) < 15 or account_remainder(plain) != 1:
+            return None
+        own = self.characters(plain[4:].lower(), f"account{plain[:2]}").upper()
+        new = iter(f"{plain[:2]}{98 - account_remainder(plain[:2] + '00' + own):02}{own}")
+        return "".join(c if c == " " else next(new) for c in found)
+
     def name(self, found: str) -> str:
-        """Letters for letters and digits for digits; capitals don't tell addresses apart."""
+        """Letters for letters and digits for digits; capitals don't tell addresses apart.
+
+        A long name is exchanged in parts, each depending on those before it."""
+        found, before, new = found.lower(), blake2b(), []
+        for start in range(0, len(found), NAME_LETTERS):
+            part = found[start : start + NAME_LETTERS]
+            new.append(self.characters(part, f"email{len(found)}:{before.hexdigest() if start else ''}"))
+            before.update(part.encode(errors="surrogatepass"))
+        return "".join(new)
+
+    def characters(self, found: str, kind: str) -> str:
         value, size = 0, 1
-        for c in found.lower():
+        for c in found:
             base = 10 if c.isdigit() else 26 if c.isalpha() else 1
             own = int(c) if base == 10 and c.isdecimal() else ord(c) - 97 if "a" <= c <= "z" else ord(c) % base
             value, size = value * base + own, size * base
         if size == 1:
             return found
-        value, new = self.order.next(value, size, f"email{len(found)}"), []
+        value, new = self.order.next(value, size, f"{kind}:{len(found)}"), []
         for c in reversed(found):
             base = 10 if c.isdigit() else 26 if c.isalpha() else 1
             value, own = divmod(value, base)
@@ -203,12 +251,26 @@ class Pseudonymiser:
 
     def replace(self, text: str) -> tuple[str, Counter]:
         seen: Counter = Counter()
-        parts, done = [], 0
 
         def name(match: re.Match) -> str:
             seen["email"] += 1
             return self.name(match[1]) + "@"
 
+        parts, done = [], 0
+        for match in ACCOUNT.finditer(text):
+            ends = [match.end(), *(match.start() + n for n, c in enumerate(match[0]) if c == " ")]
+            for end in sorted(ends, reverse=True):  # a group of the next value may follow
+                if new := self.account(text[match.start() : end]):
+                    seen["account"] += 1
+                    parts += [self.numbers(text[done : match.start()], seen), new]
+                    done = end
+                    break
+        text = "".join([*parts, self.numbers(text[done:], seen)])
+        return (EMAIL.sub(name, text) if "@" in text else text), seen
+
+    def numbers(self, text: str, seen: Counter) -> str:
+        """``text`` with all numbers and dates replaced, and counted in ``seen``."""
+        parts, done = [], 0
         while match := NUMBER.search(text, done):
             kind, (start, end) = match.lastgroup, match.span()
             places = [(start, end)]
@@ -219,13 +281,12 @@ class Pseudonymiser:
             for a, b in places:
                 new = self.number(kind, text[a:b])
                 if new is not None:
-                    seen[kind] += 1
+                    seen["phone" if kind == "local" else kind] += 1
                     parts += [text[done:a], new]
                     done = b
             parts.append(text[done:end])
             done = end
-        text = "".join(parts) + text[done:]
-        return (EMAIL.sub(name, text) if "@" in text else text), seen
+        return "".join(parts) + text[done:]
 
 
 def pseudonymise(docs: DataFrame, key: bytes) -> DataFrame:

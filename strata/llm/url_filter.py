@@ -41,7 +41,7 @@ HEADER = np.dtype([("digest", "<u8"), ("start", "<i8"), ("length", "<i4"), ("blo
 
 
 def rule_file(rules: Iterable[tuple[str, str, str]]) -> bytes:
-    """Count of rules, their sorted digests with places, the path lengths, the strings."""
+    """Counts of rules, path lengths and labels of the longest host; path lengths; sorted digests with places; the strings."""
     verdicts = {(host + path, len(host)): verdict for host, path, verdict in rules}
     keys = sorted(verdicts, key=lambda key: xxhash.xxh64_intdigest(key[0]))
     strings = [f"{size}:{text}".encode() for text, size in keys]
@@ -51,7 +51,8 @@ def rule_file(rules: Iterable[tuple[str, str, str]]) -> bytes:
     table["start"] = np.cumsum(table["length"]) - table["length"]
     table["blocks"] = [verdicts[key] == "block" for key in keys]
     paths = np.array(sorted({len(text) - size for text, size in keys}), "<i8")
-    return np.array([len(keys), len(paths)], "<i8").tobytes() + paths.tobytes() + table.tobytes() + b"".join(strings)
+    labels = max((text[:size].count(".") + 1 for text, size in keys), default=0)
+    return np.array([len(keys), len(paths), labels], "<i8").tobytes() + paths.tobytes() + table.tobytes() + b"".join(strings)
 
 
 class RuleTable:
@@ -59,9 +60,9 @@ class RuleTable:
 
     def __init__(self, path: str):
         data = np.memmap(path, np.uint8, "r")
-        count, lengths = data[:16].view("<i8").tolist()
-        self.path_lengths = data[16 : 16 + 8 * lengths].view("<i8").tolist()
-        at = 16 + 8 * lengths
+        count, lengths, self.labels = data[:24].view("<i8").tolist()
+        self.path_lengths = data[24 : 24 + 8 * lengths].view("<i8").tolist()
+        at = 24 + 8 * lengths
         self.table = data[at : at + count * HEADER.itemsize].view(HEADER)
         self.digests = np.ascontiguousarray(self.table["digest"])
         self.strings = data[at + count * HEADER.itemsize :]
@@ -70,8 +71,8 @@ class RuleTable:
         """The rule that counts for each URL, or None, and its verdict."""
         rows, probes = [], []
         for row, (host, path) in enumerate(zip(hosts, paths)):
-            labels = host.split(".")
-            ends = [".".join(labels[n:]) for n in range(len(labels))] if host else []
+            labels = host.rsplit(".", self.labels)[-self.labels :] if host and self.labels else []  # no rule has a longer host
+            ends = [".".join(labels[n:]) for n in range(len(labels))]
             for length in self.path_lengths:
                 if length <= len(path):
                     probes += [(end, path[:length]) for end in ends]

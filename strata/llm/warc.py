@@ -18,6 +18,7 @@ from __future__ import annotations
 
 import base64
 import gzip
+import math
 import hashlib
 from collections.abc import Iterator
 
@@ -147,7 +148,10 @@ def read_records(index: DataFrame, folder: str, payloads: bool = True) -> DataFr
                     [pa.array([r[name] for r in found], kinds.get(name, pa.int64())) for name in names], names)
 
     places = index.select("file", "offset", "length")
-    near = places.repartition("file", F.floor(F.col("offset") / SPLIT_BYTES)).sortWithinPartitions("file", "offset")
+    total = places.agg(F.coalesce(F.sum("length"), F.lit(0))).first()[0]
+    # Spark would size the tasks by the index, which is small; the archives behind it are not.
+    tasks = max(math.ceil(total / SPLIT_BYTES), index.sparkSession.sparkContext.defaultParallelism)
+    near = places.repartition(tasks, "file", F.floor(F.col("offset") / SPLIT_BYTES)).sortWithinPartitions("file", "offset")
     schema = "page_id long, payload_bytes long, payload_digest string, record_type string, refers_to long"
     return near.mapInArrow(run, schema + ", payload binary" * payloads)
 

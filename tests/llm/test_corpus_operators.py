@@ -1,6 +1,7 @@
 """Operators that compare documents, vectors and pages with each other, and the pipeline."""
 
 import collections
+import math
 import random
 import re
 
@@ -230,3 +231,52 @@ def test_pipeline_over_odd_tables(spark, odd):
         assert kept.columns == docs.columns and 0 < kept.count() <= docs.count()
         docs = kept
     assert corpus_pipeline.run(spark, odd).where("not exact").count() == 0
+
+
+def test_exact_scores_of_very_large_components(spark):
+    draw = random.Random(4)
+    for size in (1e5, 1e8, 1e150):
+        rows = [(n, [draw.gauss(0, size if n % 3 else 1) for _ in range(8)]) for n in range(60)]
+        table = spark.createDataFrame(rows, "vec_id long, embedding array<double>")
+        whole = {n: [int(x) * 64 if abs(x) > 2**53 else math.floor(x * 64) for x in v] for n, v in rows}
+        clip = lambda x: max(min(x, 2**63 - 1), -(2**63))
+        wanted = {(q, rank, n, -score) for q in range(0, 60, 20) for rank, (score, n) in enumerate(sorted(
+            (-clip(sum(a * b for a, b in zip(whole[q], v))), n) for n, v in whole.items() if n != q)[:20], 1)}
+        assert {tuple(r) for r in nearest.nearest(table.where("vec_id % 20 = 0"), table).collect()} == wanted
+
+
+def test_hosts_with_many_labels(spark):
+    hosts = ["a." * 20_000 + "net", "net", "x.www.example.com", "www.example.com", "example.com", ""]  # made up for this test
+    pages = spark.createDataFrame([(n, f"http://{host}/es/en/") for n, host in enumerate(hosts)], "page_id long, url string")
+    assert [r["rule"] for r in url_filter.judge_urls(pages).orderBy("page_id").collect()] == ["net/es/", "net/es/", "com/", "com/", "com/", None]
+
+
+def test_items_are_found_whatever_the_case_of_their_letters(spark):
+    item = "\u039f \u039b\u039f\u0393\u039f\u03a3 \u03a4\u0397\u03a3 \u03a0\u039f\u039b\u0395\u03a9\u03a3 \u0395\u0399\u039d\u0391\u0399 \u039a\u0391\u039b\u039f\u03a3"
+    table = lambda name, texts: spark.createDataFrame(list(enumerate(texts)), f"{name} long, text string")
+    found = decontaminate.find_leaks(table("doc_id", [f"so {item} it is", "something else"]), table("item_id", [item]))
+    assert [(r["doc_id"], r["item_id"]) for r in found.collect()] == [(0, 0)]
+
+
+@pytest.mark.parametrize("body, text", [
+    ("".join(f"<div>these are six words number {n}</div>" for n in range(10)), "\n".join(f"these are six words number {n}" for n in range(10))),
+    ("<div>An opening of a few plain words.</div><ul><li>one thing</li><li>another thing</li></ul><div>And a closing line after it.</div>",
+     "An opening of a few plain words.\none thing\nanother thing\nAnd a closing line after it."),
+    ("<article><p>The main part of it.</p><section class='related-work'><p>Others did this before us.</p></section>"
+     "<div class='related-posts'><p>Read this next</p></div></article>", "The main part of it.\nOthers did this before us."),
+])
+def test_articles_come_out_whole(body, text):  # pages made up for this test, with costs as pages with menus teach them
+    costs = dict.fromkeys(["div", "ul", "li", "a", "section"], 4.0) | {"p": 0.1}
+    assert main_text.extract(f"<html><body><nav><a>Home</a></nav>{body}<footer>Imprint and more</footer></body></html>", costs) == text
+
+
+def test_pipeline_keeps_all_columns_and_takes_an_empty_table(spark, scratch):
+    import corpus_pipeline
+
+    rows = [(n, f"the cat and the dog number {n} " * 5, "en", n, f"own {n}") for n in range(8)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string, _id long, lang_pred string")
+    assert sorted(corpus_pipeline.known_language(spark, docs, "").collect()) == sorted(docs.collect())
+    assert near_duplicates.keep_one(docs.union(docs)).count() <= 8 and near_duplicates.keep_one(docs).columns == docs.columns
+    docs.select("doc_id", "text", "lang").where("false").write.parquet(f"{scratch}/documents.parquet")
+    spark.createDataFrame([(1, "an item")], "item_id long, text string").write.parquet(f"{scratch}/benchmark.parquet")
+    assert corpus_pipeline.run(spark, scratch).count() == 0

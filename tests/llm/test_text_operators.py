@@ -112,7 +112,8 @@ def test_values_side_by_side_are_replaced_as_if_alone():
     own = pseudonyms.Pseudonymiser(b"key")
     values = [  # made up for this test
         "4111 1111 1111 1111", "5500-0000-0000-0004", "3782 822463 10005", "4111111111111111", "+1 (843) 555-7672", "+44 20 7946 0958", "+498912345678",
-        "170.106.47.218", "8.8.8.8", "2024-03-05", "05.03.2024", "12/25/2001", "25/12/2001", "12ann.lee@example.com", "ann7@example.com"]
+        "170.106.47.218", "8.8.8.8", "2024-03-05", "05.03.2024", "12/25/2001", "25/12/2001", "12ann.lee@example.com", "ann7@example.com",
+        "(843) 555-7672", "212-555-0123", "123-45-6789", "DE89 3704 0044 0532 0130 00", "GB82WEST12345698765432", "2024-03-05T10:30"]
     for first in values:
         for second in values:
             (a, seen), (b, more) = own.replace(first), own.replace(second)
@@ -125,6 +126,25 @@ def test_values_side_by_side_are_replaced_as_if_alone():
         assert own.replace(text)[0] == text
 
 
+def test_account_numbers_get_right_check_digits():
+    own = pseudonyms.Pseudonymiser(b"key")
+    for account in ("DE89 3704 0044 0532 0130 00", "GB82 WEST 1234 5698 7654 32", "NO9386011117947"):  # published examples
+        new, seen = own.replace(f"to {account}, soon")
+        assert seen == {"account": 1} and new != f"to {account}, soon" and [c == " " for c in new] == [c == " " for c in f"to {account}, soon"]
+        assert pseudonyms.account_remainder(new[3:-6].replace(" ", "")) == 1
+    for text in ("DE88 3704 0044 0532 0130 00", "000-12-3456", "666-12-3456", "999-12-3456", "123-00-4567", "123-45-0000", "112-555-0123"):  # made up
+        assert own.replace(text) == (text, {})
+
+
+def test_e_mail_names_of_any_length_keep_nothing():
+    own = pseudonyms.Pseudonymiser(b"key")
+    for length in (1, 2, 63, 64, 65, 120, 1_000, 10_000):  # names made up for this test
+        names = ["ab3"[n % 3 :] + ("abcdefghij0123456789" * 600)[n : n + length] for n in range(3)]
+        names = [name[:length] for name in names]
+        new = [own.name(name) for name in names]
+        assert all(len(a) == len(b) and a != b and a[:20] != b[:20] for a, b in zip(names, new)) and len(set(new)) == len(set(names))
+
+
 def test_pseudonyms_are_a_permutation_without_fixed_points():
     order = pseudonyms.Permutation(hashlib.sha256(b"test").digest())
     for size in (2, 10, 1000):
@@ -141,3 +161,11 @@ def test_dates_keep_their_order_of_day_and_month():
     assert len({new[day] for day in real}) == len(real) and all(new[day] != day for day in real)
     assert all((int(day[:2]) > 12) == (int(new[day][:2]) > 12) for day in real)
     assert own.number("date", "2001-12-25")[:4] == own.number("date", "25.12.2001")[-4:] == new["12/25/2001"][-4:]
+
+
+def test_number_signs_have_no_language(spark):
+    known = [(n, text, lang) for n, (text, lang) in enumerate([("the cat and the dog", "en"), ("der Hund und die Katze", "de")] * 20)]
+    model = language_id.train(spark.createDataFrame(known, "doc_id long, text string, lang string"))
+    found = language_id.identify(documents(spark, ["\u00bd \u00b2 \u2460", "\u2167 12", None, "der die das und", "a"]).coalesce(1), model).collect()
+    assert [r["lang_pred"] for r in found][:4] == ["und", "und", "und", "de"]
+    assert [r["lang_score"] for r in found][:3] == [0, 0, 0] and found[4]["lang_ambiguous"]
