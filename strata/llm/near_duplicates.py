@@ -243,10 +243,11 @@ def remaining_links(shared: DataFrame, texts: DataFrame, groups: DataFrame, simi
 
 def keep_one(docs: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
     """``docs`` with one row of each group: the one with the smallest ``doc_id``."""
-    nothing = F.lit(-(2**63))
-    own = docs.select(F.struct("*").alias("row"), F.unhex(F.md5(F.coalesce("text", F.lit("")))).alias("_key"), F.coalesce(F.col("doc_id").cast("long"), nothing).alias("_id"))
-    leads = duplicate_groups(docs, similarity).where("leads").select(F.col("key").alias("_key"), F.coalesce("first_id", nothing).alias("_id"))
-    return own.join(leads, ["_key", "_id"], "left_semi").dropDuplicates(["_key", "_id"]).select("row.*")
+    nothing, longest = F.lit(-(2**63)), max(map(len, docs.columns))
+    names = [f"{name:_<{longest + 1}}" for name in ("_key", "_id")]  # longer than any column, so new
+    own = docs.select("*", F.unhex(F.md5(F.coalesce("text", F.lit("")))).alias(names[0]), F.coalesce(F.col("doc_id").cast("long"), nothing).alias(names[1]))
+    leads = duplicate_groups(docs, similarity).where("leads").select(F.col("key").alias(names[0]), F.coalesce("first_id", nothing).alias(names[1]))
+    return own.join(leads, names, "left_semi").dropDuplicates(names).drop(*names)
 
 
 def document_groups(spark: SparkSession, sf_dir: str) -> DataFrame:
