@@ -4,9 +4,11 @@ Test items make an inverted index with BM25 weights, each item's weights divided
 sum, so that a score is the share of the item that a passage covers.  How rare a word is and
 how long items are is counted over the whole benchmark.  Items are kept in
 blocks with the highest weight of each word in each block.  Every document is cut into
-overlapping passages, long enough to hold any item whole.  A passage is a query: blocks
-whose highest weights cannot add up to the threshold are skipped (block-max WAND), and
-every item of the others that reaches it is retrieved.  A retrieved item counts if the
+overlapping passages, long enough to hold any item whole.  A passage is a query (block-max
+WAND): an item can reach the threshold only with one of its pivots, its rarest words that
+together weigh more than the rest may lack.  Postings lead from the pivots in a passage to
+the blocks to look at.  Those whose highest weights cannot add up to the threshold are skipped,
+and every item of the others that reaches it is retrieved.  A retrieved item counts if the
 passage has its runs of five words, those of the question and of the answer (what follows
 the last line break) taken together, to a share of ``OVERLAP`` or more.
 
@@ -27,7 +29,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from strata.llm.arrow_batches import bounded_slices, offsets
+from strata.llm.arrow_batches import bounded_slices, offsets, ranges
 from strata.llm.words import SHINGLE_WORDS, numbered_words
 from strata.session import materialize
 from strata.sources.tables import read_table
@@ -36,8 +38,10 @@ from strata.sources.tables import read_table
 THRESHOLD, OVERLAP = 0.6, 0.8
 K1, B = 1.2, 0.75
 BLOCK_ITEMS = 16
-#: Items whose index is sent to the executors at once; more items take more passes.
-INDEX_ITEMS = 20_000
+#: Items, and characters in them, whose index is sent to the executors at once; more take more passes.
+INDEX_ITEMS, INDEX_CHARS = 20_000, 20_000_000
+#: Weights are 4-byte floats, so a sum may be off by this much.
+ROUNDING = 1e-4
 NO_WORD = re.compile(r"\W+")
 SLICE_BYTES = 1_000_000
 
@@ -51,6 +55,12 @@ class Statistics:
     items_with: dict[str, int]
 
 
+def grouped(keys: np.ndarray, values: np.ndarray) -> tuple[np.ndarray, list[np.ndarray]]:
+    """The distinct ones of sorted keys, and the values of each."""
+    distinct, first = np.unique(keys, return_index=True)
+    return distinct, np.split(values, first[1:])
+
+
 class ItemIndex:
     """Items of similar length: none is longer than ``stride`` words."""
 
@@ -71,6 +81,13 @@ class ItemIndex:
             for n, weight in postings[term]:
                 weights[n // BLOCK_ITEMS][term][n % BLOCK_ITEMS] = rarity * weight
         self.blocks = [self.block(weights[n]) for n in range(len(weights))]
+        items_with = np.array([0] + [whole.items_with[word] for word in self.terms])
+        pivots = [self.pivots(terms, table[1:], items_with) for terms, table, _ in self.blocks]
+        term = np.concatenate([np.empty(0, np.int64), *pivots])
+        order = np.argsort(term, kind="stable")
+        self.pivot_blocks = np.repeat(np.arange(len(pivots)), [len(own) for own in pivots])[order]
+        self.pivot_counts = np.bincount(term, minlength=len(self.terms) + 1)
+        self.pivot_starts = offsets(self.pivot_counts)[:-1]
 
     @staticmethod
     def block(weights: dict[int, np.ndarray]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -79,6 +96,14 @@ class ItemIndex:
         table /= np.maximum(table.sum(axis=0), 1e-9)
         return np.array(list(weights), np.int64), table, table.max(axis=1)
 
+    @staticmethod
+    def pivots(terms: np.ndarray, shares: np.ndarray, items_with: np.ndarray) -> np.ndarray:
+        """The terms of a block of which a passage must have one, or no item reaches the threshold."""
+        order = np.argsort(items_with[terms], kind="stable")
+        own = shares[order]
+        before = np.cumsum(own, axis=0) - own
+        return terms[order][((own > 0) & (before <= 1 - THRESHOLD + ROUNDING)).any(axis=1)]
+
     def number(self, words: list[str]) -> np.ndarray:
         """Number of each word's term; -1 for words of no item, 0 for what isn't a word."""
         plain = (NO_WORD.sub("", w) for w in words)
@@ -113,17 +138,21 @@ class ItemIndex:
         queries, sizes = query[starts], np.diff(np.append(starts, len(query)))
         found: dict[tuple[int, int], tuple[float, ...]] = {}
         places = np.zeros(size, np.int64)
-        for block, (terms, weights, highest) in enumerate(self.blocks):
+        met = self.pivot_blocks[ranges(self.pivot_starts[term], self.pivot_counts[term])]
+        asked = np.repeat(np.repeat(np.arange(len(queries)), sizes), self.pivot_counts[term])
+        met, asked = np.divmod(np.unique(met * len(queries) + asked), len(queries))
+        for block, near in zip(*grouped(met, asked)):
+            terms, weights, highest = self.blocks[block]
             places[terms] = np.arange(1, len(terms) + 1)
-            place = places[term]
+            place = places[term[ranges(starts[near], sizes[near])]]
             places[terms] = 0
-            able = np.add.reduceat(highest[place], starts) >= THRESHOLD
+            able = np.add.reduceat(highest[place], offsets(sizes[near])[:-1]) >= THRESHOLD
             if not able.any():
                 continue
-            own = np.repeat(able, sizes)
-            scores = np.add.reduceat(weights[place[own]], offsets(sizes[able])[:-1])
+            own, near = np.repeat(able, sizes[near]), near[able]
+            scores = np.add.reduceat(weights[place[own]], offsets(sizes[near])[:-1])
             for row, column in zip(*np.nonzero(scores >= THRESHOLD)):
-                number, item = queries[able][row], block * BLOCK_ITEMS + int(column)
+                number, item = queries[near[row]], int(block) * BLOCK_ITEMS + int(column)
                 doc = int(np.searchsorted(first + blocks, number, "right"))
                 start = begins[doc] + (number - first[doc]) * self.stride
                 shares = self.overlap(item, words[start : min(start + 2 * self.stride, begins[doc + 1])])
@@ -149,8 +178,9 @@ def build_indexes(items: list[tuple[int, str | None]], whole: Statistics) -> lis
 
 
 def item_indexes(benchmark: DataFrame):
-    """Indexes of all items, in groups of about ``INDEX_ITEMS``, each small enough to be sent to the executors."""
-    groups = -(-max(benchmark.count(), 1) // INDEX_ITEMS)
+    """Indexes of all items, in groups of about ``INDEX_ITEMS`` or ``INDEX_CHARS``, each small enough to be sent to the executors."""
+    items, chars = benchmark.agg(F.count("*"), F.coalesce(F.sum(F.length("text")), F.lit(0))).first()
+    groups = max(-(-items // INDEX_ITEMS), -(-chars // INDEX_CHARS), 1)
     group = F.pmod(F.xxhash64("item_id", "text"), F.lit(groups)).cast("int")
     items = benchmark.select("item_id", "text", group.alias("part")).distinct()
 

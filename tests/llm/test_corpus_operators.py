@@ -6,6 +6,7 @@ import random
 import re
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -126,6 +127,19 @@ def test_leaks_and_scores_do_not_depend_on_how_items_are_grouped(spark, sf001, m
     assert all(abs(parts[pair] - score) < 1e-5 for pair, score in whole.items())
 
 
+def test_pivot_words_lead_to_every_block_that_can_reach_the_threshold(monkeypatch):
+    rng = np.random.default_rng(3)
+    texts = [" ".join(f"w{n}" for n in rng.zipf(1.3, rng.integers(1, 40)) % 300) for _ in range(400)]
+    words = [sum(decontaminate.item_words(text), []) for text in texts]
+    whole = decontaminate.Statistics(400, sum(map(len, words)) / 400, collections.Counter(w for own in words for w in set(own)))
+    docs = pa.array([" ".join(w for w in text.split() if rng.random() < 0.9) + " and more" for text in texts] + [""])
+    search = lambda: [index.leaks(docs) for index in decontaminate.build_indexes(list(enumerate(texts)), whole)]
+    monkeypatch.setattr(decontaminate, "OVERLAP", 0.0)  # all that reach the threshold
+    found = search()
+    monkeypatch.setattr(decontaminate.ItemIndex, "pivots", staticmethod(lambda terms, shares, items_with: terms))
+    assert found == search() and len(found[0]) > 400
+
+
 def test_scores_weigh_words_by_the_whole_benchmark(spark):
     words = [f"word{n}" for n in range(30)]
     texts = [" ".join(words), "word29 " * 5 + " ".join(f"long{n}" for n in range(200)), "word29 and word1", "other words"]
