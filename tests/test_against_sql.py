@@ -3,7 +3,7 @@
 import pytest
 
 from strata.plans import hotel_weather as hw
-from strata.plans import receivables, shop_database
+from strata.plans import app_sessions, product_history, receivables, retention, shop_database
 from strata.plans import customer_merge, documents, hiring, ledger, maintenance, quality, shop, staff, validation, weather_batch
 from strata.plans.catalog_jobs import sales_summary_view
 from strata.streaming.jobs import hotel_weather_stream_dedup
@@ -66,6 +66,9 @@ CASES = {
     "purchase_log_items": (documents.purchase_log_items_from_dir, documents.PURCHASE_LOG_ITEMS_SQL),
     "items_bought_together": (documents.items_bought_together_from_dir, documents.ITEMS_BOUGHT_TOGETHER_SQL),
     "shop_database_load": (shop_database.shop_database_load, shop_database.SHOP_DATABASE_LOAD_SQL),
+    "app_user_sessions": (app_sessions.app_user_sessions, app_sessions.APP_USER_SESSIONS_SQL),
+    "product_history": (product_history.product_history, product_history.PRODUCT_HISTORY_SQL),
+    "customer_cohort_retention": (retention.customer_cohort_retention, retention.CUSTOMER_COHORT_RETENTION_SQL),
     "receivables_aging": (receivables.receivables_aging_from_dir, receivables.RECEIVABLES_AGING_SQL),
     "wallet_ledger_balances": (ledger.wallet_ledger_balances, ledger.WALLET_LEDGER_BALANCES_SQL),
     "withdrawal_funds_check": (ledger.withdrawal_funds_check, ledger.WITHDRAWAL_FUNDS_CHECK_SQL),
