@@ -41,6 +41,8 @@ PLACES = BANDS * BAND_PLACES
 BLOCK_SHINGLES = 300_000
 #: Parts into which the rows of one bucket or of one document's links are dealt; bits of a long.
 PARTS = 64
+#: Text handled at once; the arrays for it take about forty times as much memory.
+SLICE_BYTES = 1_000_000
 STEP = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -89,7 +91,7 @@ def band_keys(earliest: np.ndarray) -> np.ndarray:
 
 
 def sketch(batches):
-    for part in bounded_slices(batches, "text"):
+    for part in bounded_slices(batches, "text", SLICE_BYTES):
         found, each = text_shingles(part.column("text"))
         some = each > 0
         keys = np.zeros((0, BANDS), np.int64)
@@ -125,7 +127,7 @@ def confirmed(similarity: float):
     """Keeps the pairs whose texts are similar enough."""
 
     def run(batches):
-        for part in bounded_slices(batches, "text"):
+        for part in bounded_slices(batches, "text", SLICE_BYTES):
             both = pa.concat_arrays([part.column("text"), part.column("centre_text")])
             found, sizes = text_shingles(both)
             pair = np.tile(np.arange(part.num_rows), 2)
