@@ -1,6 +1,9 @@
 """Streaming: the streams equal the batch plans, across restarts and batch boundaries."""
 
 import base64
+import contextlib
+import glob
+import io
 import os
 import subprocess
 import sys
@@ -12,9 +15,9 @@ from pyspark.sql import functions as F
 from strata.functions.pii import KeyRing, decrypt, decrypt_columns, encrypt_columns, new_key
 from strata.plans.hotel_weather import DECLARED_COLUMNS, SILVER_COLUMNS, gold_metrics, silver_batch
 from strata.sources.tables import read_table
-from strata.streaming import jobs
+from strata.streaming import jobs, pipeline
 from strata.streaming.pipeline import (
-    Layout, landed_fields, read_bronze, read_decrypted, read_gold, read_silver, run_bronze, run_pipeline, run_silver, run_preview, run_raw_dedup, start_pipeline,
+    Layout, landed_fields, silver_stream, read_bronze, read_decrypted, read_gold, read_silver, run_bronze, run_pipeline, run_silver, run_preview, run_raw_dedup, start_pipeline,
 )
 from strata.streaming.state_audit import audit_silver_state
 from tests.compare import norm
@@ -290,3 +293,20 @@ def test_streams_read_a_table_of_part_files(spark, sf001, scratch):
     assert 0 < jobs.hotel_weather_stream_dedup(spark, scratch).count() <= 300
     assert jobs.hotel_weather_silver_clean(spark, scratch).count() > 0
     assert jobs.hotel_weather_gold_metrics(spark, scratch).count() > 0
+
+
+@pytest.mark.parametrize("counted", [False, True])
+def test_silver_decrypts_each_value_once(spark, scratch, counted):
+    with contextlib.redirect_stdout(io.StringIO()) as plan:
+        silver_stream(spark, Layout(scratch), new_key(), counted).explain()
+    assert [plan.getvalue().count(f"ExpressionImplUtils.aes{step}crypt") for step in ("De", "En")] == [2, 2]
+
+
+def test_bronze_deals_landed_files_out_to_many_tasks(spark, raw, scratch, monkeypatch):
+    monkeypatch.setattr(pipeline, "BYTES_PER_TASK", "1k")
+    before, layout = spark.conf.get("spark.sql.files.maxPartitionBytes"), Layout(f"{scratch}/deploy")
+    raw.repartition(9).write.parquet(f"{scratch}/landing")
+    run_bronze(spark, f"{scratch}/landing", layout, new_key()).awaitTermination()
+    assert len(glob.glob(f"{layout.table('bronze')}/batch-*/*.parquet")) >= 9
+    assert read_bronze(spark, layout).count() == raw.count()
+    assert spark.conf.get("spark.sql.files.maxPartitionBytes") == before
