@@ -9,6 +9,7 @@ import subprocess
 import sys
 import time
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
@@ -302,6 +303,18 @@ def test_silver_decrypts_each_value_once(spark, scratch, counted):
     assert [plan.getvalue().count(f"ExpressionImplUtils.aes{step}crypt") for step in ("De", "En")] == [2, 2]
 
 
+def test_ciphertexts_are_stored_compactly(spark, raw, scratch):
+    key, layout = new_key(), Layout(f"{scratch}/deploy")
+    run_bronze(spark, land_in_parts(raw, f"{scratch}/landing"), layout, key).awaitTermination()
+    run_silver(spark, layout, key).awaitTermination()
+    for layer in ("bronze", "silver"):
+        files = glob.glob(f"{layout.table(layer)}/batch-*/*.parquet")
+        assert {pq.ParquetFile(f).metadata.row_group(0).column(1).compression for f in files} == {"ZSTD"}
+    kept = spark.read.format("statestore").load(layout.checkpoint("silver")).schema["value"].dataType
+    first = next(f.dataType for f in kept if f.dataType.typeName() == "struct")
+    assert first["name"].dataType.typeName() == "binary"
+
+
 def test_bronze_deals_landed_files_out_to_many_tasks(spark, raw, scratch, monkeypatch):
     monkeypatch.setattr(pipeline, "BYTES_PER_TASK", "1k")
     before, layout = spark.conf.get("spark.sql.files.maxPartitionBytes"), Layout(f"{scratch}/deploy")
