@@ -312,7 +312,7 @@ def test_ciphertexts_are_stored_compactly(spark, raw, scratch):
         assert {pq.ParquetFile(f).metadata.row_group(0).column(1).compression for f in files} == {"ZSTD"}
     kept = spark.read.format("statestore").load(layout.checkpoint("silver")).schema["value"].dataType
     first = next(f.dataType for f in kept if f.dataType.typeName() == "struct")
-    assert first["name"].dataType.typeName() == "binary"
+    assert "id" not in first.names and first["name"].dataType.typeName() == "binary"
 
 
 def test_bronze_deals_landed_files_out_to_many_tasks(spark, raw, scratch, monkeypatch):
