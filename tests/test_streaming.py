@@ -315,6 +315,16 @@ def test_ciphertexts_are_stored_compactly(spark, raw, scratch):
     assert "id" not in first.names and first["name"].dataType.typeName() == "binary"
 
 
+def test_state_is_written_without_counting_its_rows(spark, raw, scratch):
+    key, layout = new_key(), Layout(f"{scratch}/deploy")
+    run_bronze(spark, land_in_parts(raw, f"{scratch}/landing"), layout, key).awaitTermination()
+    silver = run_silver(spark, layout, key)
+    silver.awaitTermination()
+    state = next(p for p in silver.recentProgress if p.numInputRows).stateOperators[0]
+    assert state.numRowsUpdated > 0 and state.numRowsTotal <= 0
+    assert read_silver(spark, layout).count() == state.numRowsUpdated
+
+
 def test_bronze_deals_landed_files_out_to_many_tasks(spark, raw, scratch, monkeypatch):
     monkeypatch.setattr(pipeline, "BYTES_PER_TASK", "1k")
     before, layout = spark.conf.get("spark.sql.files.maxPartitionBytes"), Layout(f"{scratch}/deploy")
